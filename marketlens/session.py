@@ -61,12 +61,16 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def lake_dir(spark: SparkSession) -> str:
-    """Where feature tables are written: ``marketlens.lake.dir`` or a folder
-    beside the checkpoints."""
+    """Where feature tables are written: ``marketlens.lake.dir`` if set, else
+    a folder under ``spark.checkpoint.dir``, else under the session's
+    warehouse folder."""
     found = spark.conf.get(LAKE_DIR_KEY, None)
     if found:
         return found.rstrip("/")
-    return f"{shared_dir(spark)}/marketlens-lake"
+    shared = shared_dir(spark, required=False)
+    if shared:
+        return f"{shared}/marketlens-lake"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens-lake"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
