@@ -84,11 +84,18 @@ def order_item_totals(catalog, corrected: bool = False) -> DataFrame:
                     else F.sum("order_item_id"))
     return items.groupBy("order_id").agg(
         items_figure.cast("bigint").alias("number_of_items"),
-        F.count_distinct("seller_id").alias("number_of_sellers"),
+        distinct_sellers().alias("number_of_sellers"),
         F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue"),
         F.coalesce(money_sum("freight_value"), F.lit(0.0)).alias("freight_value"))
 
 
+def distinct_sellers() -> F.Column:
+    """Distinct non-null sellers of an order's lines. Spark plans it as a
+    two-level aggregate (by order and seller, then by order), so even an
+    order holding a large share of all lines is split across tasks."""
+    return F.count_distinct("seller_id")
+
+
 def order_item_count(catalog, corrected: bool = False) -> DataFrame:
     """number_of_items per order with at least one line."""
     items = catalog["order_items"].where(F.col("order_id").isNotNull())
@@ -99,8 +106,7 @@ def order_item_count(catalog, corrected: bool = False) -> DataFrame:
 def order_seller_count(catalog) -> DataFrame:
     """Distinct non-null sellers per order."""
     items = catalog["order_items"].where(F.col("order_id").isNotNull())
-    return items.groupBy("order_id").agg(
-        F.count_distinct("seller_id").alias("number_of_sellers"))
+    return items.groupBy("order_id").agg(distinct_sellers().alias("number_of_sellers"))
 
 
 def order_revenue_freight(catalog) -> DataFrame:

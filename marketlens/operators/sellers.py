@@ -136,33 +136,63 @@ def seller_review_score(catalog) -> DataFrame:
         (F.col("five_star") / F.col("review_row_count")).alias("share_of_five_stars"))
 
 
-def seller_sales_profile(catalog) -> DataFrame:
-    """Tenure, volume and delivered-order durations in one aggregate over the
-    lines joined to their orders (the shared part of the training table)."""
-    rows = _lines_with_orders(catalog)
+def _seller_order_blocks(catalog) -> DataFrame:
+    """One row per (order, seller): stored lines, summed line numbers, price
+    in cents, and distinct lines (re-sent copies once)."""
+    lines = _lines(catalog).where(F.col("order_id").isNotNull())
+    return lines.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("order_item_id").alias("item_sum"),
+        F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents"),
+        F.count_distinct("order_item_id").alias("n_distinct"))
+
+
+def seller_training(catalog) -> DataFrame:
+    """Per-seller training table: sellers with at least one line, with
+    tenure, volume, review block, location and delivered-order durations;
+    nulls kept.
+
+    Lines are first reduced to one row per (order, seller); that block meets
+    the per-order facts (status and stamps, review counts) in one join on
+    order_id, and one aggregate per seller finishes every figure. Line
+    weights are carried as counts, so a seller's mean over its lines is a
+    weighted mean over its orders, and the line-by-review fan-out is never
+    built. A hot seller is combined map-side by the final aggregate.
+    """
+    orders = catalog["shop_orders"].select(
+        "order_id", "order_status", "order_purchase_timestamp",
+        "order_delivered_carrier_date", "order_delivered_customer_date",
+        "order_estimated_delivery_date")
+    reviews = _review_counts_per_order(catalog["order_reviews"])
+    rows = (_seller_order_blocks(catalog).join(orders, "order_id")
+            .join(reviews, "order_id", "left"))
     delivered = F.col("order_status") == DELIVERED
+    weighted = []
+    for name, expr in _durations().items():
+        counted = delivered & expr.isNotNull()
+        weighted.append(F.try_divide(
+            F.sum(F.when(counted, expr * F.col("n_lines"))),
+            F.sum(F.when(counted, F.col("n_lines")))).alias(name))
+    lines_x = F.col("n_distinct")
     agg = rows.groupBy("seller_id").agg(
         F.min("order_purchase_timestamp").alias("first_order"),
         F.max("order_purchase_timestamp").alias("last_order"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("order_item_id").cast("bigint").alias("total_items_sold"),
-        F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue"),
-        *[F.avg(F.when(delivered, expr)).alias(name) for name, expr in _durations().items()])
-    return agg.select(
-        "seller_id", "first_order", "last_order",
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("item_sum").cast("bigint").alias("total_items_sold"),
+        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+        F.sum(lines_x * F.coalesce("n_one", F.lit(0))).cast("bigint").alias("one_star"),
+        F.sum(lines_x * F.coalesce("n_five", F.lit(0))).cast("bigint").alias("five_star"),
+        F.try_divide(F.sum(lines_x * F.col("score_sum")).cast("double"),
+                     F.sum(lines_x * F.col("score_n"))).alias("review_score"),
+        F.sum(lines_x * F.coalesce("n_reviews", F.lit(1))).cast("bigint")
+        .alias("review_row_count"),
+        *weighted)
+    table = agg.select(
+        "*",
         months_active("last_order", "first_order").alias("months_active"),
-        "order_count", "total_items_sold", "revenue",
         F.try_divide(F.col("total_items_sold").cast("double"), F.col("order_count"))
         .alias("items_per_order"),
         F.try_divide(F.col("revenue"), F.col("order_count")).alias("revenue_per_order"),
-        *DURATION_COLUMNS)
-
-
-def seller_training(catalog) -> DataFrame:
-    """Per-seller training table: sellers with at least one line, left-joined
-    to the review block and location; nulls kept."""
-    profile = seller_sales_profile(catalog)
-    table = (profile
-             .join(seller_review_score(catalog), "seller_id", "left")
-             .join(seller_features(catalog), "seller_id", "left"))
-    return table.select(*TRAINING_COLUMNS)
+        (F.col("one_star") / F.col("review_row_count")).alias("share_of_one_stars"),
+        (F.col("five_star") / F.col("review_row_count")).alias("share_of_five_stars"))
+    return table.join(seller_features(catalog), "seller_id", "left").select(*TRAINING_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (approx, geo, orders, products, reports, reviews,
                                   sellers, stats, what_if)
-from marketlens.session import lake_dir
+from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 
 NUMERIC_TRAINING_COLUMNS = [
@@ -29,6 +29,20 @@ def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Compute ``df`` once for a job that reads it many times (an iterative
+    fit, several aggregates): a reliable checkpoint into the shared folder,
+    or a written table when no checkpoint folder is set."""
+    if shared_dir(spark, required=False):
+        return df.checkpoint(eager=True)
+    return write_table(df, spark, name)
+
+
+def _training_for_fits(spark: SparkSession, source_dir: str, with_distance: bool = False):
+    table = orders.order_training(load_catalog(spark, source_dir), with_distance=with_distance)
+    return materialize(table, spark, "order_features_for_fits")
+
+
 # Geo
 
 def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,31 +258,31 @@ def category_median_price_approx(spark: SparkSession, source_dir: str) -> DataFr
 # Statistics and what-if
 
 def feature_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = orders.order_training(load_catalog(spark, source_dir))
+    training = _training_for_fits(spark, source_dir)
     return stats.ols_regression(training, "review_score", ["wait_time"])
 
 
 def feature_regression_multi(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = orders.order_training(load_catalog(spark, source_dir), with_distance=True)
+    training = _training_for_fits(spark, source_dir, with_distance=True)
     return stats.ols_regression(
         training, "review_score",
         ["wait_time", "delay_vs_expected", "number_of_sellers", "distance_km"])
 
 
 def one_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = orders.order_training(load_catalog(spark, source_dir))
+    training = _training_for_fits(spark, source_dir)
     return stats.logistic_regression(training, "dim_is_one_star",
                                      ["wait_time", "delay_vs_expected"])
 
 
 def five_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = orders.order_training(load_catalog(spark, source_dir))
+    training = _training_for_fits(spark, source_dir)
     return stats.logistic_regression(training, "dim_is_five_star",
                                      ["wait_time", "delay_vs_expected"])
 
 
 def feature_summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = orders.order_training(load_catalog(spark, source_dir))
+    training = _training_for_fits(spark, source_dir)
     return stats.summary_statistics(training, NUMERIC_TRAINING_COLUMNS)
 
 
