@@ -1,16 +1,3 @@
 """Feature operators: each takes a catalog (or DataFrames) and returns a lazy
 DataFrame with a documented grain."""
 
-from importlib import resources
-
-
-def query_sql(name: str) -> str:
-    """SQL (DuckDB dialect, tables as views under their names) that states
-    what the query ``name`` returns; used to check the Spark jobs."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def sql_query_names() -> list[str]:
-    """Names of the queries that have such SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))

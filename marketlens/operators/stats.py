@@ -84,26 +84,16 @@ def _covers(pos) -> F.Column:
     return (F.col("start") <= pos) & (pos <= F.col("end"))
 
 
-def exact_quantiles(table: DataFrame, columns: list[str],
-                    quantiles=(0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
-    """Exact linear-interpolation quantiles per column: the value at position
-    q*(n-1) of the ascending column, counted from 0, interpolated between its
-    two neighbours. Returns (column_name, q, value).
-
-    No column is ever sorted on one task. A quantile sketch (rank error at
-    most n/accuracy) gives a value bracket [lo, hi] that surely holds both
-    neighbours; rows below the bracket are only counted, and rows inside are
-    reduced to (value, count) before a running count places each distinct
-    value at its positions. A bracket holds about 4n/accuracy distinct
-    values, and ties collapse to one row, so flags and small integers stay
-    cheap. Columns of at most 4*accuracy rows are bracketed whole.
-    """
-    cells = _long_form(table, columns).where(F.col("value").isNotNull())
+def _sketch_and_quantiles(cells: DataFrame, quantiles, accuracy: int, extra=()):
+    """(sketch, quantiles): the per-column sketch row (n, probes and any
+    ``extra`` aggregates) and the exact (column_name, q, value) rows."""
+    cells = cells.where(F.col("value").isNotNull())
     eps = 2.0 / accuracy
     probes = sorted({min(max(p, 0.0), 1.0) for q in quantiles for p in (q - eps, q + eps)})
     sketch = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", probes, accuracy).alias("probe"))
+        F.percentile_approx("value", probes, accuracy).alias("probe"),
+        *extra)
     whole = F.col("n") <= F.lit(4 * accuracy)
     per_q = []
     for q in quantiles:
@@ -115,50 +105,69 @@ def exact_quantiles(table: DataFrame, columns: list[str],
             .otherwise(lo).alias("lo"),
             F.when(whole | F.lit(q + eps >= 1), F.lit(None).cast("double"))
             .otherwise(hi).alias("hi")))
-    # One row per (column, quantile): a few dozen rows, broadcast by size.
+    # One row per (column, quantile): a few dozen rows, broadcast.
     bounds = F.broadcast(sketch.select("column_name", "n", F.inline(F.array(*per_q))))
     tagged = cells.join(bounds, "column_name")
     below = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
-    inside = ((F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
-              & (F.col("hi").isNull() | (F.col("value") <= F.col("hi"))))
+    inside = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
+    # Rows below the bracket collapse into one null-valued group that sorts
+    # first, so a running count over the groups gives every value's first
+    # position directly.
     keys = ["column_name", "q"]
-    offsets = tagged.groupBy(*keys).agg(F.first("n").alias("n"),
-                                        F.count_if(below).alias("offset"))
-    counts = (tagged.where(inside).groupBy("column_name", "q", "value")
-              .agg(F.count(F.lit(1)).alias("c")))
-    earlier = (Window.partitionBy(*keys).orderBy("value")
+    counts = (tagged.where(below | inside)
+              .select(*keys, "n", F.when(below, F.lit(None).cast("double"))
+                      .otherwise(F.col("value")).alias("value"))
+              .groupBy(*keys, "value")
+              .agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("c")))
+    earlier = (Window.partitionBy(*keys).orderBy(F.col("value").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (counts.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
-              .join(offsets, keys)
-              .withColumn("start", F.col("offset") + F.col("before"))
-              .withColumn("end", F.col("start") + F.col("c") - 1))
+    placed = (counts.withColumn("start", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+              .withColumn("end", F.col("start") + F.col("c") - 1)
+              .where(F.col("value").isNotNull()))
     target = F.col("q") * (F.col("n") - 1)
     low_pos, high_pos = F.floor(target), F.ceil(target)
     picked = placed.groupBy(*keys).agg(
         F.max(F.when(_covers(low_pos), F.col("value"))).alias("low_value"),
         F.max(F.when(_covers(high_pos), F.col("value"))).alias("high_value"),
         F.first(target - F.floor(target)).alias("frac"))
-    return picked.select(
+    values = picked.select(
         "column_name", "q",
         (F.col("low_value") + (F.col("high_value") - F.col("low_value")) * F.col("frac"))
         .alias("value"))
+    return sketch, values
+
+
+def exact_quantiles(table: DataFrame, columns: list[str],
+                    quantiles=(0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
+    """Exact linear-interpolation quantiles per column: the value at position
+    q*(n-1) of the ascending column, counted from 0, interpolated between its
+    two neighbours. Returns (column_name, q, value).
+
+    No column is ever sorted on one task. A quantile sketch (rank error at
+    most n/accuracy) gives a value bracket [lo, hi] that surely holds both
+    neighbours; rows below the bracket are only counted, and rows inside are
+    reduced to (value, count) before a running count places each distinct
+    value at its positions. A bracket holds about 4n/accuracy distinct
+    values, and ties collapse to one row, so flags and small integers stay
+    cheap. Columns of at most 4*accuracy rows are bracketed whole.
+    """
+    _, values = _sketch_and_quantiles(_long_form(table, columns), quantiles, accuracy)
+    return values
 
 
-def summary_statistics(table: DataFrame, columns: list[str]) -> DataFrame:
+def summary_statistics(table: DataFrame, columns: list[str],
+                       accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each
-    numeric column; all figures doubles except the count."""
-    cells = _long_form(table, columns)
-    basic = cells.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quartiles = (exact_quantiles(table, columns)
-                 .groupBy("column_name")
-                 .agg(*[F.first(F.when(F.col("q") == q, F.col("value")), ignorenulls=True)
-                        .alias(name) for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]))
-    return basic.join(quartiles, "column_name", "left").select(
+    numeric column; all figures doubles except the count. Basic figures ride
+    on the sketch aggregate, so the table is grouped twice in all."""
+    sketch, values = _sketch_and_quantiles(
+        _long_form(table, columns), (0.25, 0.5, 0.75), accuracy,
+        extra=(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+               F.min("value").alias("min"), F.max("value").alias("max")))
+    quartiles = values.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+          for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    return sketch.join(quartiles, "column_name", "left").select(
         "column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 

@@ -14,6 +14,8 @@ from marketlens.operators import (approx, geo, orders, products, reports, review
                                   sellers, stats, what_if)
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
+from marketlens.sources.csv_export import export_csv_catalog
+from marketlens.sources.validation import validate_catalog
 
 NUMERIC_TRAINING_COLUMNS = [
     "wait_time", "expected_wait_time", "delay_vs_expected", "dim_is_five_star",
@@ -293,3 +295,21 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profit_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
     return what_if.profit_what_if(sellers.seller_training(load_catalog(spark, source_dir)))
+
+
+# Sources
+
+def catalog_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the nine tables as CSV folders under ``<lake>/csv_export``,
+    replacing an earlier export; one row per table with the rows written."""
+    summary = export_csv_catalog(spark, load_catalog(spark, source_dir),
+                                 f"{lake_dir(spark)}/csv_export")
+    return materialize(summary, spark, "csv_export_summary")
+
+
+def raw_table_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per (table, rule); quarantine and clean tables are written
+    under ``<lake>/validation``."""
+    counts = validate_catalog(spark, load_catalog(spark, source_dir),
+                              f"{lake_dir(spark)}/validation")
+    return materialize(counts, spark, "validation_counts")

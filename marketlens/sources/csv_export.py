@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.concurrent import run_each
 from marketlens.sources.row_index import with_row_index
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -40,11 +41,14 @@ def export_csv_catalog(spark: SparkSession, catalog: Mapping[str, DataFrame], ou
     """Write every table to ``<out_dir>/<name>.csv`` and return one row per
     table with the rows written."""
     skip = set(without_index)
-    summaries = []
-    for name, df in catalog.items():
+
+    def export(name: str) -> DataFrame:
+        df = catalog[name]
         export_table(df, f"{out_dir.rstrip('/')}/{name}.csv", with_index=name not in skip)
-        summaries.append(df.agg(F.count(F.lit(1)).alias("rows_written"))
-                         .select(F.lit(name).alias("table_name"), "rows_written"))
+        return (df.agg(F.count(F.lit(1)).alias("rows_written"))
+                .select(F.lit(name).alias("table_name"), "rows_written"))
+
+    summaries = run_each(export, list(catalog))
     result = summaries[0]
     for other in summaries[1:]:
         result = result.unionByName(other)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources.catalog import Catalog
+from marketlens.sources.concurrent import run_each
 from marketlens.sources.files import list_folder
 from marketlens.sources.schemas import TABLE_SCHEMAS
 
@@ -69,11 +70,12 @@ def scan_csv_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(tables)
 
 
-def catalog_summary(catalog) -> DataFrame:
-    """One row per table: name, rows, and columns other than row_ordinal."""
+def catalog_summary(catalog, count_index: bool = False) -> DataFrame:
+    """One row per table: name, rows, and columns (row_ordinal counted only
+    with ``count_index``)."""
     parts = []
     for name, df in catalog.items():
-        width = len([c for c in df.columns if c != INDEX_COLUMN])
+        width = len([c for c in df.columns if count_index or c != INDEX_COLUMN])
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
                              F.lit(width).cast("int").alias("column_count")))
@@ -86,9 +88,17 @@ def catalog_summary(catalog) -> DataFrame:
 def load_csv_folder_to_lake(spark: SparkSession, folder: str, lake: str) -> DataFrame:
     """Scan the CSV folder, write each table as ``<lake>/<name>.parquet`` and
     return the summary of the written tables."""
-    written = {}
-    for name, df in scan_csv_catalog(spark, folder).items():
+    return write_catalog(spark, scan_csv_catalog(spark, folder), lake)
+
+
+def write_catalog(spark: SparkSession, catalog, lake: str,
+                  count_index: bool = False) -> DataFrame:
+    """Write every table as ``<lake>/<name>.parquet`` and return the summary
+    of the written tables."""
+    def write(name: str) -> DataFrame:
         path = f"{lake.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return catalog_summary(Catalog(written))
+        catalog[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    names = list(catalog)
+    return catalog_summary(Catalog(dict(zip(names, run_each(write, names)))), count_index)

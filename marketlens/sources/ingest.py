@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.catalog import Catalog
-from marketlens.sources.csv_scan import catalog_summary
+from marketlens.sources.csv_scan import write_catalog
 
 
 def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:
@@ -22,12 +22,7 @@ def list_catalog_tables(spark: SparkSession, database: str) -> list[str]:
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], lake: str) -> DataFrame:
-    written = {}
-    for name, df in tables.items():
-        path = f"{lake.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return catalog_summary(Catalog(written))
+    return write_catalog(spark, Catalog(tables), lake, count_index=True)
 
 
 def ingest_catalog(spark: SparkSession, database: str, lake: str) -> DataFrame:

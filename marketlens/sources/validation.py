@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.catalog import load_catalog
+from marketlens.sources.concurrent import run_each
 
 RULES = ("null_key", "repeated_row", "orphan", "bad_value", "time_order")
 ROW_RULES = ("null_key", "orphan", "bad_value", "time_order")
@@ -109,8 +110,8 @@ def validate_catalog(spark: SparkSession, catalog, out_dir: str) -> DataFrame:
     rule, the row as JSON, occurrences) and ``<out>/clean/<table>`` (rows
     breaking no rule, one copy of repeated rows)."""
     out_dir = out_dir.rstrip("/")
-    counts, quarantine = [], []
-    for name in catalog:
+
+    def check(name: str):
         columns = catalog[name].columns
         tagged_path = f"{out_dir}/tagged/{name}"
         tag_rows(catalog, name).write.mode("overwrite").parquet(tagged_path)
@@ -121,7 +122,7 @@ def validate_catalog(spark: SparkSession, catalog, out_dir: str) -> DataFrame:
         # Identical rows carry identical flags, so every count comes from the
         # grouped rows: stored rows are the summed copies, distinct rows the
         # groups.
-        counts.append(groups.agg(
+        count = (groups.agg(
             *[F.sum(F.when(F.col(r), F.col("copies")).otherwise(F.lit(0))).alias(r)
               for r in ROW_RULES],
             F.sum("copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
@@ -130,15 +131,20 @@ def validate_catalog(spark: SparkSession, catalog, out_dir: str) -> DataFrame:
                     F.coalesce(F.col("_rows") - F.col("_distinct"), F.lit(0))
                     .cast("bigint").alias("repeated_row")))
         row_json = F.to_json(F.struct(*columns))
-        for rule in ROW_RULES:
-            quarantine.append(tagged.where(F.col(rule)).select(
-                F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                row_json.alias("record"), F.lit(1).cast("bigint").alias("occurrences")))
-        quarantine.append(groups.where(F.col("copies") > 1).select(
+        held = [tagged.where(F.col(rule)).select(
+            F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+            row_json.alias("record"), F.lit(1).cast("bigint").alias("occurrences"))
+            for rule in ROW_RULES]
+        held.append(groups.where(F.col("copies") > 1).select(
             F.lit(name).alias("table_name"), F.lit("repeated_row").alias("rule"),
             row_json.alias("record"), (F.col("copies") - 1).alias("occurrences")))
         clean = groups.where(~_any([F.col(r) for r in ROW_RULES])).select(*columns)
         clean.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+        return count, held
+
+    results = run_each(check, list(catalog))
+    counts = [count for count, _ in results]
+    quarantine = [frame for _, held in results for frame in held]
     union_all(quarantine).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     wide = union_all(counts)
     stacked = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations"))

@@ -4,8 +4,8 @@ DuckDB running that statement over the same Parquet tables."""
 import duckdb
 import pytest
 
-from marketlens.operators import query_sql, sql_query_names
 from marketlens.plans import jobs
+from marketlens.statements import statement, statement_names
 from marketlens.sources.schemas import TABLE_NAMES
 from marketlens.testing.compare import compare_frames
 
@@ -23,8 +23,8 @@ def con(sf001):
     return _duckdb_over(sf001)
 
 
-@pytest.mark.parametrize("name", sql_query_names())
+@pytest.mark.parametrize("name", statement_names())
 def test_query_matches_sql(spark, sf001, con, name):
     got = getattr(jobs, name)(spark, sf001).toPandas()
-    want = con.sql(query_sql(name)).df()
+    want = con.sql(statement(name)).df()
     assert compare_frames(got, want, rel=1e-7, abs_tol=1e-7) == []
