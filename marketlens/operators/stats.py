@@ -177,14 +177,19 @@ def pairwise_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
     names = sorted(columns)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     doubles = table.select(*[F.col(c).cast("double").alias(c) for c in names])
-    agg = doubles.agg(*[F.corr(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
+    # covariance / (deviation x deviation) with try_divide: a constant column
+    # gives null instead of a division error.
+    correlation = [F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+                   for a, b in pairs]
+    agg = doubles.agg(*[c.alias(f"c{i}") for i, c in enumerate(correlation)])
     cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                F.col(f"c{i}").alias("correlation"))
                       for i, (a, b) in enumerate(pairs)])
     out = agg.select(F.inline(cells))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("correlation")))
     return out.select("column_a", "column_b",
-                      F.when(F.isnan("correlation"), F.lit(None).cast("double"))
-                      .otherwise(F.col("correlation")).alias("correlation"))
+                      F.when(F.col("correlation").isNull() | F.isnan("correlation"),
+                             F.lit(None).cast("double")).otherwise(bounded).alias("correlation"))
 
 
 def student_t_two_sided(t: float, dof: int) -> float:
