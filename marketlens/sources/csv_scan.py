@@ -5,7 +5,7 @@ are loaded, each under its stem; an entry may be a file or a folder of part
 files. Fields are read as text, the null tokens below are nulled in every
 column, then known columns are cast to their declared types by header name;
 unknown columns pass through as text. The unnamed leading index column
-becomes ``row_ordinal``.
+becomes ``row_ordinal``, unless the table has a row_ordinal of its own.
 """
 
 from __future__ import annotations
@@ -51,10 +51,15 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     declared = {f.name: f.dataType for f in TABLE_SCHEMAS.get(name, T.StructType()).fields}
     declared.setdefault(INDEX_COLUMN, T.LongType())
+    has_own_ordinal = INDEX_COLUMN in raw.columns
     columns = []
     for position, column in enumerate(raw.columns):
         target = column
         if position == 0 and column in ("", "_c0"):
+            if has_own_ordinal:
+                # The table keeps its own row_ordinal; the export position
+                # adds nothing to it.
+                continue
             target = INDEX_COLUMN
         kind = declared.get(target, T.StringType())
         columns.append(_typed(column, kind).alias(target))

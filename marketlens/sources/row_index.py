@@ -18,6 +18,8 @@ _POS = "_pos"
 
 
 def _file_positions(df: DataFrame) -> DataFrame | None:
+    if not df.inputFiles():
+        return None
     try:
         return df.select("*", F.col("_metadata.file_path").alias(_UNIT),
                          F.col("_metadata.row_index").alias(_POS))
