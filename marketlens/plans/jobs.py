@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (approx, geo, orders, products, reports, reviews,
-                                  sellers, stats, what_if)
+from marketlens.operators import (approx, geo, model, orders, payments, products, reports,
+                                  reviews, sellers, stats, what_if)
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 from marketlens.sources.csv_export import export_csv_catalog
@@ -293,6 +293,16 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.pairwise_correlations(training, NUMERIC_TRAINING_COLUMNS)
 
 
+def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review-score forest over the delivered-order training table with
+    distance; predictions for every order, held-out ones flagged."""
+    return model.review_score_model(_training_for_fits(spark, source_dir, with_distance=True))
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.order_payment_reconciliation(load_catalog(spark, source_dir))
+
+
 def profit_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
     return what_if.profit_what_if(sellers.seller_training(load_catalog(spark, source_dir)))
 
