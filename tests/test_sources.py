@@ -143,3 +143,24 @@ def test_validation_counts_and_outputs(spark):
     assert clean.count() == 7
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.where("table_name = 'order_items'").count() == 4
+
+
+def test_export_then_scan_returns_the_source_rows(spark, sf0001):
+    from marketlens.sources.catalog import load_catalog
+    from marketlens.sources.csv_scan import NULL_TOKENS
+    from marketlens.testing.compare import compare_frames
+
+    source = load_catalog(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="roundtrip-")
+    export_csv_catalog(spark, source, folder)
+    scanned = scan_csv_catalog(spark, folder)
+    for name in source:
+        df = source[name]
+        expected = df.select(*[
+            F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c))
+            .alias(c) if dict(df.dtypes)[c] == "string" else F.col(c) for c in df.columns])
+        got = scanned[name].select(*df.columns)
+        assert compare_frames(got.toPandas(), expected.toPandas(), rel=0, abs_tol=0) == [], name
+        if name != "order_reviews":
+            ordinals = sorted(r[0] for r in scanned[name].select("row_ordinal").collect())
+            assert ordinals == list(range(df.count()))
