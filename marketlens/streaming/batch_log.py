@@ -19,9 +19,13 @@ BATCH = "batch"
 DELETED = "deleted"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows, replacing an earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one batch's rows, replacing an earlier attempt of that batch,
+    optionally partitioned inside the batch folder."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:

@@ -4,11 +4,15 @@ reviews arrive in batches.
 Each batch is applied once, identified by its id:
 
 1. the batch's rows are added to the received tables (``received/<table>``,
-   one folder per batch, replaced if the batch is re-run after a stop);
-2. the order ids the batch touches are collected from its three tables;
+   one folder per batch, replaced if the batch is re-run after a stop),
+   partitioned by a hash bucket of order_id;
+2. the order ids the batch touches, with their buckets, are collected from
+   its three tables;
 3. the training features of just those orders are recomputed from all rows
-   received so far (the received tables are semi-joined to the touched ids,
-   so the work follows the batch, not the history);
+   received so far: the received tables are semi-joined to the touched ids
+   on (bucket, order_id), so dynamic partition pruning skips every bucket
+   the batch does not touch and a small batch reads a small part of the
+   history;
 4. the recomputed rows are upserted into the feature log by order_id, and
    touched orders that no longer qualify are written as deletions;
 5. a commit marker records the batch. A batch already committed is skipped,
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.orders import TRAINING_COLUMNS, order_training
 from marketlens.sources.catalog import Catalog
@@ -32,13 +37,22 @@ from marketlens.streaming.batch_log import (DELETED, batch_ids, read_latest, rea
 
 TABLES = ("shop_orders", "order_items", "order_reviews")
 
+# Buckets of order_id in the received tables: a batch touching k orders reads
+# at most k of them.
+BUCKETS = 256
+
+
+def order_bucket(buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias("bucket")
+
 
 class OrderFeatureTable:
     """The order training table under ``root``, updated batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
@@ -46,9 +60,16 @@ class OrderFeatureTable:
     def committed(self) -> list[int]:
         return batch_ids(self.spark, self._path("commits"))
 
+    def _received_log(self, name: str) -> DataFrame:
+        """Every received row of a table, with its batch and bucket; the
+        declared schema also covers a table that has received nothing yet."""
+        schema = T.StructType(TABLE_SCHEMAS[name].fields + [
+            T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+        return read_log(self.spark, self._path(f"received/{name}"), schema)
+
     def _received(self, name: str, touched: DataFrame) -> DataFrame:
-        rows = read_log(self.spark, self._path(f"received/{name}"), None)
-        rows = rows.join(touched, "order_id", "left_semi")
+        rows = self._received_log(name)
+        rows = rows.join(touched, ["bucket", "order_id"], "left_semi")
         if name == "shop_orders":
             latest = F.max_by(F.struct(*[c for c in TABLE_SCHEMAS[name].names
                                           if c != "order_id"]), "batch")
@@ -63,18 +84,17 @@ class OrderFeatureTable:
         batch = {"shop_orders": shop_orders, "order_items": order_items,
                  "order_reviews": order_reviews}
         for name in TABLES:
-            frame = batch[name].select(*TABLE_SCHEMAS[name].names)
-            write_batch(frame, self._path(f"received/{name}"), batch_id)
+            frame = batch[name].select(*TABLE_SCHEMAS[name].names, order_bucket(self.buckets))
+            write_batch(frame, self._path(f"received/{name}"), batch_id, partition_by="bucket")
         touched = None
         for name in TABLES:
-            ids = (read_log(self.spark, self._path(f"received/{name}"))
-                   .where(F.col("batch") == batch_id).select("order_id")
+            ids = (self._received_log(name).where(F.col("batch") == batch_id).select("bucket", "order_id")
                    .where(F.col("order_id").isNotNull()))
             touched = ids if touched is None else touched.unionByName(ids)
         touched = touched.distinct()
         catalog = Catalog({name: self._received(name, touched) for name in TABLES})
         features = order_training(catalog)
-        changes = (touched.join(features, "order_id", "left")
+        changes = (touched.select("order_id").join(features, "order_id", "left")
                    .select(*TRAINING_COLUMNS,
                            F.col("wait_time").isNull().alias(DELETED)))
         write_batch(changes, self._path("features"), batch_id)
