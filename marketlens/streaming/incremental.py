@@ -39,7 +39,7 @@ TABLES = ("shop_orders", "order_items", "order_reviews")
 
 # Buckets of order_id in the received tables: a batch touching k orders reads
 # at most k of them.
-BUCKETS = 256
+BUCKETS = 64
 
 
 def order_bucket(buckets: int = BUCKETS) -> F.Column:
@@ -84,7 +84,10 @@ class OrderFeatureTable:
         batch = {"shop_orders": shop_orders, "order_items": order_items,
                  "order_reviews": order_reviews}
         for name in TABLES:
-            frame = batch[name].select(*TABLE_SCHEMAS[name].names, order_bucket(self.buckets))
+            # Rebalancing on the bucket writes about one file per bucket;
+            # adaptive execution splits a bucket that holds a hot order.
+            frame = (batch[name].select(*TABLE_SCHEMAS[name].names, order_bucket(self.buckets))
+                     .hint("rebalance", "bucket"))
             write_batch(frame, self._path(f"received/{name}"), batch_id, partition_by="bucket")
         touched = None
         for name in TABLES:
