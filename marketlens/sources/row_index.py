@@ -5,7 +5,8 @@ scan exposes both as metadata, rows are counted per file, each file gets the
 running count of the files before it as offset, and the index is offset plus
 the row's position in its file. For any other DataFrame the same is done per
 partition with the partition id and the position inside the partition. The
-offsets table has one row per file or partition and is broadcast.
+offsets table has one row per file or partition; the planner broadcasts it
+when its measured size allows.
 """
 
 from __future__ import annotations
@@ -44,5 +45,5 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     before = Window.orderBy(_UNIT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_UNIT, F.coalesce(F.sum("_rows").over(before), F.lit(0))
                             .alias("_offset"))
-    indexed = positioned.join(F.broadcast(offsets), _UNIT)
+    indexed = positioned.join(offsets, _UNIT)
     return indexed.select((F.col("_offset") + F.col(_POS)).alias(name), *df.columns)
