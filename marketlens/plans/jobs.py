@@ -284,7 +284,9 @@ def five_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    training = _training_for_fits(spark, source_dir)
+    # Two passes (sketch, then bracket) over one plan: Spark reuses the
+    # training table's shuffles, so no checkpoint is needed here.
+    training = orders.order_training(load_catalog(spark, source_dir))
     return stats.summary_statistics(training, NUMERIC_TRAINING_COLUMNS)
 
 
