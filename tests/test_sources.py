@@ -5,10 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
-from marketlens.sources.catalog import Catalog
 from marketlens.sources.csv_export import export_csv_catalog, export_table
 from marketlens.sources.csv_scan import load_csv_folder_to_lake, scan_csv_catalog
 from marketlens.sources.ingest import ingest_catalog
