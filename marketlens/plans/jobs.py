@@ -28,7 +28,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     the written copy."""
     path = f"{lake_dir(spark)}/{name}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
