@@ -1,9 +1,11 @@
 """Seller features: one row per seller_id.
 
-Tenure, sales volume and delivery durations come from one aggregate over the
-lines joined to their orders; the review block has a different grain (line x
-review of its order) and is pre-aggregated per order before it meets the
-lines, so no line-by-review fan-out is ever materialised.
+Each standalone block (durations, tenure, quantities, review scores) is one
+aggregate per seller. The training table fuses them: lines are reduced to one
+row per (order, seller), joined once to the per-order facts, and finished by
+a single aggregate per seller. The review block, whose grain is line x
+review of its order, always meets the lines as per-order review counts, so
+no line-by-review fan-out is ever materialised.
 """
 
 from __future__ import annotations
