@@ -8,6 +8,7 @@ temporary folder unless the caller asks for one (as tests do).
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,32 @@ RECOMMENDED_CONF = {
 
 LAKE_DIR_KEY = "marketlens.lake.dir"
 
+# Shuffle partition counts beyond this strain the driver's bookkeeping of map
+# outputs; adaptive execution coalesces from here down.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Scan and shuffle sizing for a run over ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
+    task's data fits in executor memory and sorts spill rarely. The shuffle
+    starts with at least two waves of tasks and at most
+    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces small
+    partitions and splits skewed ones around the same target size.
+    """
+    partitions = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
+    partitions = min(partitions, MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
                   shuffle_partitions: int | None = None,

@@ -58,3 +58,12 @@ def test_what_if_null_share_always_kept(spark):
     got = {r.cutoff: tuple(r)[1:] for r in
            what_if.profit_what_if(entities, cutoffs=(0.0, 0.5)).collect()}
     assert got == {0.0: (1, 5.0, -10.0), 0.5: (2, 5.0, -10.0)}
+
+
+def test_sizing_conf_bounds():
+    from marketlens.session import MAX_SHUFFLE_PARTITIONS, sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = sizing_conf(100 * 1024 ** 4, total_cores=8000)
+    assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert int(sizing_conf(1024 ** 4, total_cores=100)["spark.sql.shuffle.partitions"]) == 4096
