@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import review_text, star_flag
 from marketlens.sources.schemas import ORDER_REVIEWS
 from marketlens.streaming.batch_log import read_latest, read_log, write_batch
+from marketlens.streaming.runner import start
 
 
 def _review_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -21,15 +22,6 @@ def _review_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def _run(query_writer, checkpoint: str, available_now: bool):
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
 def first_review_state(reviews: DataFrame) -> DataFrame:
     """Per order, the review fields of the row with the smallest row_ordinal
     seen so far. The state per order is one struct; a later-arriving row with
@@ -59,7 +51,7 @@ def run_first_review_stream(spark: SparkSession, landing: str, checkpoint: str,
         write_batch(_first_review_rows(batch), output, batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert)
-    return _run(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def first_reviews_table(spark: SparkSession, output: str) -> DataFrame:
@@ -89,7 +81,7 @@ def run_daily_review_stream(spark: SparkSession, landing: str, checkpoint: str,
         write_batch(partial, output, batch_id)
 
     writer = reviews.writeStream.outputMode("append").foreachBatch(add_partials)
-    return _run(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def daily_reviews_table(spark: SparkSession, output: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.schemas import ORDER_ITEMS
 from marketlens.streaming.batch_log import read_latest, write_batch
+from marketlens.streaming.runner import start
 
 
 def seller_order_state(items: DataFrame) -> DataFrame:
@@ -31,13 +32,8 @@ def run_seller_sales_stream(spark: SparkSession, landing: str, checkpoint: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output, batch_id)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert)
+    return start(writer, checkpoint, available_now)
 
 
 def seller_sales_table(spark: SparkSession, output: str) -> DataFrame:
