@@ -104,3 +104,21 @@ def test_incremental_removes_orders_that_stop_qualifying(spark):
     empty_items = catalog["order_items"].limit(0)
     table.apply(1, empty_orders, empty_items, late)
     assert {r.order_id for r in table.current().collect()} == {"o1"}
+
+
+def test_incremental_batch_stopped_before_commit_is_redone(spark):
+    from marketlens.streaming.batch_log import write_batch
+    from marketlens.streaming.incremental import order_bucket
+
+    catalog = edge_catalog(spark)
+    want = orders.order_training(catalog).toPandas()
+    table = OrderFeatureTable(spark, tempfile.mkdtemp(prefix="incremental-"))
+    # A run that stopped after writing some received rows of batch 0 (a
+    # partial line table) and before its commit.
+    partial = catalog["order_items"].limit(2).select(
+        *TABLE_SCHEMAS["order_items"].names, order_bucket(table.buckets))
+    write_batch(partial, f"{table.root}/received/order_items", 0, partition_by="bucket")
+    assert table.committed() == []
+    assert table.apply(0, catalog["shop_orders"], catalog["order_items"],
+                       catalog["order_reviews"])
+    assert compare_frames(table.current().toPandas(), want) == []
