@@ -41,6 +41,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def _training_for_fits(spark: SparkSession, source_dir: str, with_distance: bool = False):
+    """The order training table, computed once for iterative fits."""
     table = orders.order_training(load_catalog(spark, source_dir), with_distance=with_distance)
     return materialize(table, spark, "order_features_for_fits")
 
@@ -48,44 +49,54 @@ def _training_for_fits(spark: SparkSession, source_dir: str, with_distance: bool
 # Geo
 
 def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean latitude and longitude of every point of each zip prefix."""
     return geo.zip_centroids(load_catalog(spark, source_dir)["geolocation"])
 
 
 def item_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller-to-customer great-circle km per order line whose two prefixes are located."""
     return geo.item_distances(load_catalog(spark, source_dir))
 
 
 # Orders
 
 def order_timedeltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wait, promised wait and floored lateness in days of each delivered order."""
     return orders.order_timedeltas(load_catalog(spark, source_dir), is_delivered=True)
 
 
 def order_timedeltas_all_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wait, promised wait and floored lateness in days of every order."""
     return orders.order_timedeltas(load_catalog(spark, source_dir), is_delivered=False)
 
 
 def order_first_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reviewed order's first review with star flags and text."""
     return orders.order_reviews(load_catalog(spark, source_dir))
 
 
 def order_item_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of line numbers per order (the training tables' item figure)."""
     return orders.order_item_count(load_catalog(spark, source_dir))
 
 
 def order_item_count_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lines per order, a re-sent copy counted once."""
     return orders.order_item_count(load_catalog(spark, source_dir), corrected=True)
 
 
 def order_seller_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sellers per order."""
     return orders.order_seller_count(load_catalog(spark, source_dir))
 
 
 def order_revenue_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summed price and freight per order."""
     return orders.order_revenue_freight(load_catalog(spark, source_dir))
 
 
 def order_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean seller-to-customer km over each order's located lines."""
     return orders.order_distance(load_catalog(spark, source_dir))
 
 
@@ -96,11 +107,14 @@ def order_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_training_all_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order training table over every status, written as ``order_features_all_status``."""
     table = orders.order_training(load_catalog(spark, source_dir), is_delivered=False)
     return write_table(table, spark, "order_features_all_status")
 
 
 def order_training_with_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered-order training table plus mean distance, written as
+    ``order_features_with_distance``."""
     table = orders.order_training(load_catalog(spark, source_dir), with_distance=True)
     return write_table(table, spark, "order_features_with_distance")
 
@@ -108,30 +122,37 @@ def order_training_with_distance(spark: SparkSession, source_dir: str) -> DataFr
 # Sellers
 
 def seller_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City and state of every seller as stored."""
     return sellers.seller_features(load_catalog(spark, source_dir))
 
 
 def seller_timedeltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-weighted mean durations per seller over delivered orders."""
     return sellers.seller_timedeltas(load_catalog(spark, source_dir), is_delivered=True)
 
 
 def seller_timedeltas_all_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-weighted mean durations per seller over every order."""
     return sellers.seller_timedeltas(load_catalog(spark, source_dir), is_delivered=False)
 
 
 def seller_active_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last sale per seller and the months between them."""
     return sellers.seller_active_dates(load_catalog(spark, source_dir))
 
 
 def seller_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, item figure, revenue and both per order, per seller."""
     return sellers.seller_quantities(load_catalog(spark, source_dir))
 
 
 def seller_quantities_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller quantities with re-sent lines counted once and true line counts."""
     return sellers.seller_quantities(load_catalog(spark, source_dir), corrected=True)
 
 
 def seller_review_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star counts, mean score and shares per seller over line x review rows."""
     return sellers.seller_review_score(load_catalog(spark, source_dir))
 
 
@@ -144,22 +165,27 @@ def seller_training(spark: SparkSession, source_dir: str) -> DataFrame:
 # Products and categories
 
 def product_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """English category, mass and volume of every product."""
     return products.product_listing(load_catalog(spark, source_dir))
 
 
 def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, mean price and orders x mean price per product."""
     return products.product_sales(load_catalog(spark, source_dir))
 
 
 def product_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sales over distinct lines, revenue as the sum of prices."""
     return products.product_sales(load_catalog(spark, source_dir), corrected=True)
 
 
 def product_review_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-review star shares and mean score per product."""
     return products.product_review_features(load_catalog(spark, source_dir))
 
 
 def product_wait_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean wait of the delivered orders holding each product."""
     return products.product_wait_time(load_catalog(spark, source_dir))
 
 
@@ -176,16 +202,19 @@ def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category summary over distinct lines with revenue as the sum of prices."""
     return products.category_summary(load_catalog(spark, source_dir), corrected=True)
 
 
 # Reviews
 
 def review_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (review, message length, score)."""
     return reviews.review_length(load_catalog(spark, source_dir))
 
 
 def review_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (review, order, English category) reachable from the lines."""
     return reviews.review_categories(load_catalog(spark, source_dir))
 
 
@@ -196,75 +225,91 @@ def review_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_review_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewed rows, mean message length and mean score per category."""
     return reviews.category_review_length(load_catalog(spark, source_dir))
 
 
 def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and share per first-review score."""
     return reviews.review_score_distribution(load_catalog(spark, source_dir))
 
 
 # Reports
 
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, deliveries, revenue, wait and first-review score per purchase month."""
     return reports.monthly_kpis(load_catalog(spark, source_dir))
 
 
 def seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders per seller and month, with the running revenue."""
     return reports.seller_monthly_revenue(load_catalog(spark, source_dir))
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the highest revenue, ties kept."""
     return reports.top_sellers_by_revenue(load_catalog(spark, source_dir))
 
 
 def top_categories_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three categories with the highest line revenue per month, ties kept."""
     return reports.top_categories_per_month(load_catalog(spark, source_dir))
 
 
 def delivery_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wait and lateness per (seller state, customer state)."""
     return reports.delivery_route_performance(load_catalog(spark, source_dir))
 
 
 def late_delivery_review_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review outcomes of late against on-time delivered orders."""
     training = orders.order_training(load_catalog(spark, source_dir))
     return reports.late_delivery_review_impact(training)
 
 
 def wait_time_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wait, lateness and score per 100 km distance band."""
     training = orders.order_training(load_catalog(spark, source_dir), with_distance=True)
     return reports.wait_time_by_distance_band(training)
 
 
 def seller_distance_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Located lines and their mean, minimum and maximum km per seller."""
     return reports.seller_distance_profile(geo.item_distances(load_catalog(spark, source_dir)))
 
 
 def seller_state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller training figures per seller state."""
     return reports.seller_state_summary(sellers.seller_training(load_catalog(spark, source_dir)))
 
 
 # Approximate aggregates
 
 def wait_time_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched 10th, 50th and 90th wait percentiles per customer state."""
     return approx.wait_time_percentiles_approx(load_catalog(spark, source_dir))
 
 
 def distinct_buyers_per_seller_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched distinct persons buying from each seller."""
     return approx.distinct_buyers_per_seller_approx(load_catalog(spark, source_dir))
 
 
 def category_median_price_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched median line price per English category."""
     return approx.category_median_price_approx(load_catalog(spark, source_dir))
 
 
 # Statistics and what-if
 
 def feature_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least squares of review score on wait time, with errors, t and p."""
     training = _training_for_fits(spark, source_dir)
     return stats.ols_regression(training, "review_score", ["wait_time"])
 
 
 def feature_regression_multi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least squares of review score on wait, delay, sellers and distance."""
     training = _training_for_fits(spark, source_dir, with_distance=True)
     return stats.ols_regression(
         training, "review_score",
@@ -272,12 +317,14 @@ def feature_regression_multi(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logit of the one-star flag on wait and floored delay."""
     training = _training_for_fits(spark, source_dir)
     return stats.logistic_regression(training, "dim_is_one_star",
                                      ["wait_time", "delay_vs_expected"])
 
 
 def five_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logit of the five-star flag on wait and floored delay."""
     training = _training_for_fits(spark, source_dir)
     return stats.logistic_regression(training, "dim_is_five_star",
                                      ["wait_time", "delay_vs_expected"])
@@ -286,11 +333,13 @@ def five_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     # Two passes (sketch, then bracket) over one plan: Spark reuses the
     # training table's shuffles, so no checkpoint is needed here.
+    """Count, mean, deviation, extremes and exact quartiles of the numeric training columns."""
     training = orders.order_training(load_catalog(spark, source_dir))
     return stats.summary_statistics(training, NUMERIC_TRAINING_COLUMNS)
 
 
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric training columns."""
     training = orders.order_training(load_catalog(spark, source_dir))
     return stats.pairwise_correlations(training, NUMERIC_TRAINING_COLUMNS)
 
@@ -302,10 +351,12 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid total against price plus freight per order."""
     return payments.order_payment_reconciliation(load_catalog(spark, source_dir))
 
 
 def profit_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue kept per one-star-share cutoff if sellers above it left."""
     return what_if.profit_what_if(sellers.seller_training(load_catalog(spark, source_dir)))
 
 
