@@ -2,12 +2,15 @@
 
 Each job takes a session and the folder holding the marketplace tables as
 ``<name>.parquet`` and returns a lazy DataFrame. Jobs that build a feature
-table also write it to the lake folder (``marketlens.session.lake_dir``) and
-return the written table, which cuts the lineage for later readers.
-"""
+table also write it under the lake folder (``marketlens.session.lake_dir``),
+in a subfolder per source (``output_dir``), and return the written table,
+which cuts the lineage for later readers."""
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (approx, geo, model, orders, payments, products, reports,
@@ -23,27 +26,36 @@ NUMERIC_TRAINING_COLUMNS = [
     "revenue", "freight_value"]
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write a result table to the lake, replacing an earlier run, and return
-    the written copy."""
-    path = f"{lake_dir(spark)}/{name}"
+def output_dir(spark: SparkSession, source_dir: str) -> str:
+    """The lake folder for results built from ``source_dir``: its base name
+    plus a short digest of the full path, so results of different sources
+    never replace each other while reruns over one source do."""
+    source = source_dir.rstrip("/")
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:8]
+    return f"{lake_dir(spark)}/{posixpath.basename(source) or 'root'}-{digest}"
+
+
+def write_table(df: DataFrame, spark: SparkSession, name: str, source_dir: str) -> DataFrame:
+    """Write a result table built from ``source_dir`` to the lake, replacing
+    an earlier run over the same source, and return the written copy."""
+    path = f"{output_dir(spark, source_dir)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession, name: str, source_dir: str) -> DataFrame:
     """Compute ``df`` once for a job that reads it many times (an iterative
     fit, several aggregates): a reliable checkpoint into the shared folder,
     or a written table when no checkpoint folder is set."""
     if shared_dir(spark, required=False):
         return df.checkpoint(eager=True)
-    return write_table(df, spark, name)
+    return write_table(df, spark, name, source_dir)
 
 
 def _training_for_fits(spark: SparkSession, source_dir: str, with_distance: bool = False):
     """The order training table, computed once for iterative fits."""
     table = orders.order_training(load_catalog(spark, source_dir), with_distance=with_distance)
-    return materialize(table, spark, "order_features_for_fits")
+    return materialize(table, spark, "order_features_for_fits", source_dir)
 
 
 # Geo
@@ -103,20 +115,20 @@ def order_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered-order training table, written as ``order_features``."""
     table = orders.order_training(load_catalog(spark, source_dir))
-    return write_table(table, spark, "order_features")
+    return write_table(table, spark, "order_features", source_dir)
 
 
 def order_training_all_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order training table over every status, written as ``order_features_all_status``."""
     table = orders.order_training(load_catalog(spark, source_dir), is_delivered=False)
-    return write_table(table, spark, "order_features_all_status")
+    return write_table(table, spark, "order_features_all_status", source_dir)
 
 
 def order_training_with_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered-order training table plus mean distance, written as
     ``order_features_with_distance``."""
     table = orders.order_training(load_catalog(spark, source_dir), with_distance=True)
-    return write_table(table, spark, "order_features_with_distance")
+    return write_table(table, spark, "order_features_with_distance", source_dir)
 
 
 # Sellers
@@ -159,7 +171,7 @@ def seller_review_score(spark: SparkSession, source_dir: str) -> DataFrame:
 def seller_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-seller training table, written as ``seller_features``."""
     table = sellers.seller_training(load_catalog(spark, source_dir))
-    return write_table(table, spark, "seller_features")
+    return write_table(table, spark, "seller_features", source_dir)
 
 
 # Products and categories
@@ -192,13 +204,13 @@ def product_wait_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product training table, written as ``product_features``."""
     table = products.product_training(load_catalog(spark, source_dir))
-    return write_table(table, spark, "product_features")
+    return write_table(table, spark, "product_features", source_dir)
 
 
 def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-category summary, written as ``category_features``."""
     table = products.category_summary(load_catalog(spark, source_dir))
-    return write_table(table, spark, "category_features")
+    return write_table(table, spark, "category_features", source_dir)
 
 
 def category_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +233,7 @@ def review_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review table, written as ``review_features``."""
     table = reviews.review_training(load_catalog(spark, source_dir))
-    return write_table(table, spark, "review_features")
+    return write_table(table, spark, "review_features", source_dir)
 
 
 def category_review_length(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,16 +375,16 @@ def profit_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
 # Sources
 
 def catalog_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the nine tables as CSV folders under ``<lake>/csv_export``,
+    """Export the nine tables as CSV folders under ``<output>/csv_export``,
     replacing an earlier export; one row per table with the rows written."""
     summary = export_csv_catalog(spark, load_catalog(spark, source_dir),
-                                 f"{lake_dir(spark)}/csv_export")
-    return materialize(summary, spark, "csv_export_summary")
+                                 f"{output_dir(spark, source_dir)}/csv_export")
+    return materialize(summary, spark, "csv_export_summary", source_dir)
 
 
 def raw_table_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations per (table, rule); quarantine and clean tables are written
-    under ``<lake>/validation``."""
+    under ``<output>/validation``."""
     counts = validate_catalog(spark, load_catalog(spark, source_dir),
-                              f"{lake_dir(spark)}/validation")
-    return materialize(counts, spark, "validation_counts")
+                              f"{output_dir(spark, source_dir)}/validation")
+    return materialize(counts, spark, "validation_counts", source_dir)

@@ -64,3 +64,15 @@ def test_same_result_after_repartition(cat, build):
                                   for name in ("order_items", "order_reviews", "shop_orders")})
     assert compare_frames(build(shuffled).toPandas(), build(cat).toPandas(),
                           rel=1e-9, abs_tol=1e-9) == []
+
+
+def test_results_of_different_sources_do_not_share_a_folder(spark, sf001, sf0001):
+    from marketlens.plans import jobs
+
+    assert jobs.output_dir(spark, sf001) != jobs.output_dir(spark, sf0001)
+    assert jobs.output_dir(spark, sf001) == jobs.output_dir(spark, sf001 + "/")
+    small = jobs.order_training(spark, sf0001)
+    large = jobs.order_training(spark, sf001)
+    assert small.count() < large.count()
+    assert small.inputFiles()[0].startswith("file:" + jobs.output_dir(spark, sf0001)) or \
+        jobs.output_dir(spark, sf0001) in small.inputFiles()[0]
