@@ -163,3 +163,15 @@ def test_distinct_buyers_within_tolerance(spark, sf001):
     assert set(got) == set(exact)
     for seller, n in exact.items():
         assert abs(got[seller] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_multi_regression_matches_numpy(spark, sf001):
+    terms = ["wait_time", "delay_vs_expected", "number_of_sellers", "distance_km"]
+    table = orders.order_training(load_catalog(spark, sf001), with_distance=True).toPandas()
+    got = {r.term: r for r in jobs.feature_regression_multi(spark, sf001).collect()}
+    beta, se, t, p = _ols_brute(table.review_score.to_numpy(float), table[terms].to_numpy(float))
+    for i, term in enumerate(["intercept"] + terms):
+        assert math.isclose(got[term].coefficient, beta[i], rel_tol=1e-7, abs_tol=1e-10)
+        assert math.isclose(got[term].std_error, se[i], rel_tol=1e-6)
+        assert (got[term].p_value < 1e-12 and p[i] < 1e-12) or math.isclose(
+            got[term].p_value, p[i], rel_tol=1e-4, abs_tol=1e-12)
