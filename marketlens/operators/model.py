@@ -13,13 +13,15 @@ FEATURES = ["wait_time", "expected_wait_time", "delay_vs_expected", "number_of_i
 
 
 def review_score_model(training: DataFrame, features=FEATURES, held_out: float = 0.2,
-                       seed: int = 42, num_trees: int = 20, max_depth: int = 5) -> DataFrame:
+                       seed: int = 42, num_trees: int = 20, max_depth: int = 5,
+                       model_path: str | None = None) -> DataFrame:
     """(order_id, review_score, predicted_score, is_held_out) for every order
     of ``training``; the forest is fitted on the orders not held out.
 
     The split is a seeded random sample, so it is repeatable for a fixed
-    input. Trees are grown in parallel over the partitions; the fitted model
-    scores rows with JVM code, so prediction stays inside the plan.
+    input. With ``model_path`` the fitted forest is saved there. Trees are
+    grown in parallel over the partitions; the fitted model scores rows with
+    JVM code, so prediction stays inside the plan.
     """
     rows = training.select("order_id", F.col("review_score").cast("double").alias("label"),
                            *[F.col(c).cast("double").alias(c) for c in features]).dropna()
@@ -28,6 +30,9 @@ def review_score_model(training: DataFrame, features=FEATURES, held_out: float =
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                    featuresCol="features", labelCol="label")
     model = forest.fit(fit_rows)
+    if model_path:
+        # Saved for scoring new orders with RandomForestRegressionModel.load.
+        model.write().overwrite().save(model_path)
     scored = (model.transform(fit_rows).withColumn("is_held_out", F.lit(False))
               .unionByName(model.transform(test_rows).withColumn("is_held_out", F.lit(True))))
     return scored.select("order_id", F.col("label").cast("int").alias("review_score"),

@@ -358,8 +358,10 @@ def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review-score forest over the delivered-order training table with
-    distance; predictions for every order, held-out ones flagged."""
-    return model.review_score_model(_training_for_fits(spark, source_dir, with_distance=True))
+    distance; predictions for every order, held-out ones flagged. The fitted
+    forest is saved as ``<output>/review_score_model``."""
+    return model.review_score_model(_training_for_fits(spark, source_dir, with_distance=True),
+                                    model_path=f"{output_dir(spark, source_dir)}/review_score_model")
 
 
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def _first_review_rows(state: DataFrame) -> DataFrame:
 
 
 def run_first_review_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                            files_per_batch: int | None = None, available_now: bool = True):
+                            files_per_batch: int | None = None, available_now: bool = True,
+                            processing_time: str | None = None):
     """Keep ``output`` (a batch log keyed by order_id) holding each order's
     first review with star flags and text. Returns the streaming query."""
     state = first_review_state(_review_stream(spark, landing, files_per_batch))
@@ -51,7 +52,7 @@ def run_first_review_stream(spark: SparkSession, landing: str, checkpoint: str,
         write_batch(_first_review_rows(batch), output, batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def first_reviews_table(spark: SparkSession, output: str) -> DataFrame:
@@ -61,7 +62,8 @@ def first_reviews_table(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_daily_review_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                            files_per_batch: int | None = None, available_now: bool = True):
+                            files_per_batch: int | None = None, available_now: bool = True,
+                            processing_time: str | None = None):
     """Per creation day, partial review counts of each micro-batch.
 
     Rows sharing a row_ordinal are copies: the stream drops repeats with
@@ -81,7 +83,7 @@ def run_daily_review_stream(spark: SparkSession, landing: str, checkpoint: str,
         write_batch(partial, output, batch_id)
 
     writer = reviews.writeStream.outputMode("append").foreachBatch(add_partials)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def daily_reviews_table(spark: SparkSession, output: str) -> DataFrame:

@@ -21,7 +21,8 @@ def seller_order_state(items: DataFrame) -> DataFrame:
 
 
 def run_seller_sales_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                            files_per_batch: int | None = None, available_now: bool = True):
+                            files_per_batch: int | None = None, available_now: bool = True,
+                            processing_time: str | None = None):
     """Keep ``output`` (a batch log keyed by seller and order) current as
     order lines arrive. Returns the streaming query."""
     reader = spark.readStream.schema(ORDER_ITEMS)
@@ -33,7 +34,7 @@ def run_seller_sales_stream(spark: SparkSession, landing: str, checkpoint: str,
         write_batch(batch, output, batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def seller_sales_table(spark: SparkSession, output: str) -> DataFrame:

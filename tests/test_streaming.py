@@ -122,3 +122,19 @@ def test_incremental_batch_stopped_before_commit_is_redone(spark):
     assert table.apply(0, catalog["shop_orders"], catalog["order_items"],
                        catalog["order_reviews"])
     assert compare_frames(table.current().toPandas(), want) == []
+
+
+def test_stream_keeps_running_on_a_processing_time_trigger(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, checkpoint, output = f"{root}/in", f"{root}/ckpt", f"{root}/out"
+    _land(spark, [_review("a", "o1", 4, "x", 1, 1)], "order_reviews", landing)
+    query = run_first_review_stream(spark, landing, checkpoint, output, available_now=False,
+                                    processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _land(spark, [_review("b", "o2", 1, None, 1, 2)], "order_reviews", landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.order_id: r.review_score for r in first_reviews_table(spark, output).collect()}
+    assert got == {"o1": 4, "o2": 1}
