@@ -24,7 +24,8 @@ def monthly_kpis(catalog) -> DataFrame:
     order_id.
     """
     revenue = (catalog["order_items"].where(F.col("order_id").isNotNull())
-               .groupBy("order_id").agg(money_sum("price").alias("order_revenue")))
+               .groupBy("order_id")
+               .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
     scores = first_reviews(catalog["order_reviews"]).select("order_id", "review_score")
     orders = catalog["shop_orders"].select(
         "order_id", _purchase_month(),
@@ -35,7 +36,7 @@ def monthly_kpis(catalog) -> DataFrame:
     return rows.groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("is_delivered").alias("delivered_orders"),
-        F.coalesce(F.sum("order_revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
         F.avg(F.when(F.col("is_delivered"), F.col("wait_time"))).alias("mean_wait_time"),
         F.avg("review_score").alias("mean_review_score"))
 
@@ -48,12 +49,23 @@ def _lines_by_month(catalog) -> DataFrame:
 
 def seller_monthly_revenue(catalog) -> DataFrame:
     """Revenue and orders per (seller, purchase month) with the seller's
-    running revenue. The running total is a window over the seller's monthly
-    rows, which are at most one per month."""
-    monthly = (_lines_by_month(catalog).where(F.col("seller_id").isNotNull())
+    running revenue.
+
+    Lines are summed per (order, seller) first, so the join to the orders
+    reads one row per pair, and since an order has one month, the orders of
+    a (seller, month) are simply its pairs: no distinct count is needed. The
+    running total is a window over the seller's monthly rows, at most one
+    per month.
+    """
+    pairs = (catalog["order_items"]
+             .where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+             .groupBy("order_id", "seller_id")
+             .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+    orders = catalog["shop_orders"].select("order_id", _purchase_month())
+    monthly = (pairs.join(orders, "order_id")
                .groupBy("seller_id", "purchase_month")
-               .agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue"),
-                    F.count_distinct("order_id").alias("orders")))
+               .agg(F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+                    F.count(F.lit(1)).alias("orders")))
     running = (Window.partitionBy("seller_id").orderBy("purchase_month")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return monthly.select("seller_id", "purchase_month", "revenue", "orders",
@@ -92,12 +104,20 @@ def top_sellers_by_revenue(catalog, k: int = 10) -> DataFrame:
 
 def top_categories_per_month(catalog, k: int = 3) -> DataFrame:
     """Per purchase month, the English categories of rank k or better by line
-    revenue, ties kept. The rank window is per month over at most one row
-    per category."""
-    lines = _lines_by_month(catalog).join(english_categories(catalog), "product_id")
-    revenue = (lines.where(F.col("category").isNotNull())
+    revenue, ties kept.
+
+    Lines are first summed per (month, product) in cents, so the join to the
+    category dictionary reads one row per pair instead of one per line, and a
+    hot product is combined map-side. The rank window is per month over at
+    most one row per category.
+    """
+    per_product = (_lines_by_month(catalog).where(F.col("product_id").isNotNull())
+                   .groupBy("purchase_month", "product_id")
+                   .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+    categories = english_categories(catalog).where(F.col("category").isNotNull())
+    revenue = (per_product.join(categories, "product_id")
                .groupBy("purchase_month", "category")
-               .agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue")))
+               .agg(F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue")))
     by_month = Window.partitionBy("purchase_month").orderBy(F.col("revenue").desc())
     return (revenue.withColumn("category_rank", F.rank().over(by_month).cast("int"))
             .where(F.col("category_rank") <= k))
