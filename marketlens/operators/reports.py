@@ -124,7 +124,12 @@ def top_categories_per_month(catalog, k: int = 3) -> DataFrame:
 
 
 def delivery_route_performance(catalog) -> DataFrame:
-    """Wait and lateness of delivered lines per (seller state, customer state)."""
+    """Wait and lateness of delivered lines per (seller state, customer state).
+
+    Lines are counted per (order, seller) before meeting the orders and
+    sellers, and the per-line means are weighted by those counts, so the
+    joins read one row per pair instead of one per line.
+    """
     orders = (catalog["shop_orders"]
               .where((F.col("order_status") == DELIVERED)
                      & F.col("order_delivered_customer_date").isNotNull())
@@ -132,17 +137,19 @@ def delivery_route_performance(catalog) -> DataFrame:
                       days_between("order_delivered_customer_date",
                                    "order_purchase_timestamp").alias("wait_time"),
                       (F.col("order_delivered_customer_date")
-                       > F.col("order_estimated_delivery_date")).alias("is_late")))
+                       > F.col("order_estimated_delivery_date")).cast("int").alias("is_late")))
     orders = orders.join(catalog["customers"].select("customer_id", "customer_state"),
                          "customer_id")
-    lines = (catalog["order_items"].select("order_id", "seller_id")
+    pairs = (catalog["order_items"].where(F.col("order_id").isNotNull())
+             .groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n_lines"))
              .join(catalog["sellers"].select("seller_id", "seller_state"), "seller_id"))
-    rows = lines.join(orders, "order_id")
+    rows = pairs.join(orders, "order_id")
+    lines = F.sum("n_lines")
     return rows.groupBy("seller_state", "customer_state").agg(
-        F.count(F.lit(1)).alias("item_rows"),
+        lines.alias("item_rows"),
         F.count_distinct("order_id").alias("orders"),
-        F.avg("wait_time").alias("mean_wait_time"),
-        F.avg(F.col("is_late").cast("double")).alias("late_share"))
+        (F.sum(F.col("wait_time") * F.col("n_lines")) / lines).alias("mean_wait_time"),
+        (F.sum(F.col("is_late") * F.col("n_lines")) / lines).alias("late_share"))
 
 
 def late_delivery_review_impact(training: DataFrame) -> DataFrame:
