@@ -36,6 +36,33 @@ def _order_customer_points(catalog, centroids: DataFrame) -> DataFrame:
             .join(located, "customer_id").drop("customer_id"))
 
 
+def _seller_points(catalog, centroids: DataFrame) -> DataFrame:
+    sellers = catalog["sellers"].select(
+        "seller_id", F.col("seller_zip_code_prefix").alias("zip"))
+    return sellers.join(
+        centroids.select(F.col("geolocation_zip_code_prefix").alias("zip"),
+                         F.col("geolocation_lat").alias("seller_lat"),
+                         F.col("geolocation_lng").alias("seller_lng")),
+        "zip").drop("zip")
+
+
+def pair_distances(catalog, centroids: DataFrame | None = None) -> DataFrame:
+    """(order_id, seller_id, n_lines, distance_km): every line of one
+    (order, seller) pair travels the same distance, so lines are counted per
+    pair first and the joins to the located points read one row per pair.
+    Means and counts over lines are then weighted by ``n_lines``."""
+    if centroids is None:
+        centroids = zip_centroids(catalog["geolocation"])
+    pairs = (catalog["order_items"]
+             .where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+             .groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n_lines")))
+    located = (pairs.join(_seller_points(catalog, centroids), "seller_id")
+               .join(_order_customer_points(catalog, centroids), "order_id"))
+    return located.select("order_id", "seller_id", "n_lines",
+                          haversine_km("seller_lat", "seller_lng",
+                                       "customer_lat", "customer_lng").alias("distance_km"))
+
+
 def item_distances(catalog, centroids: DataFrame | None = None) -> DataFrame:
     """Great-circle km from the seller's zip centroid to the order customer's
     zip centroid, one row per stored order line of any status.
@@ -46,15 +73,8 @@ def item_distances(catalog, centroids: DataFrame | None = None) -> DataFrame:
     """
     if centroids is None:
         centroids = zip_centroids(catalog["geolocation"])
-    sellers = catalog["sellers"].select(
-        "seller_id", F.col("seller_zip_code_prefix").alias("zip"))
-    seller_points = sellers.join(
-        centroids.select(F.col("geolocation_zip_code_prefix").alias("zip"),
-                         F.col("geolocation_lat").alias("seller_lat"),
-                         F.col("geolocation_lng").alias("seller_lng")),
-        "zip").drop("zip")
     lines = (catalog["order_items"].select("order_id", "order_item_id", "seller_id")
-             .join(seller_points, "seller_id"))
+             .join(_seller_points(catalog, centroids), "seller_id"))
     return (lines.join(_order_customer_points(catalog, centroids), "order_id")
             .select("order_id", "order_item_id", "seller_id",
                     haversine_km("seller_lat", "seller_lng",

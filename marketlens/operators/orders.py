@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import (days_between, floor_at_zero, money_sum, review_text,
                                   star_flag)
-from marketlens.operators.geo import item_distances
+from marketlens.operators.geo import pair_distances
 
 DELIVERED = "delivered"
 
@@ -118,10 +118,12 @@ def order_revenue_freight(catalog) -> DataFrame:
 
 
 def order_distance(catalog, distances: DataFrame | None = None) -> DataFrame:
-    """Mean seller-to-customer km over each order's located lines."""
+    """Mean seller-to-customer km over each order's located lines, from the
+    per-(order, seller) distances weighted by their line counts."""
     if distances is None:
-        distances = item_distances(catalog)
-    return distances.groupBy("order_id").agg(F.avg("distance_km").alias("distance_km"))
+        distances = pair_distances(catalog)
+    return distances.groupBy("order_id").agg(
+        (F.sum(F.col("distance_km") * F.col("n_lines")) / F.sum("n_lines")).alias("distance_km"))
 
 
 def order_training(catalog, is_delivered: bool = True,

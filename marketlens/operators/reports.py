@@ -176,10 +176,12 @@ def wait_time_by_distance_band(training_with_distance: DataFrame,
 
 
 def seller_distance_profile(distances: DataFrame) -> DataFrame:
-    """Located lines and their mean, shortest and longest km per seller."""
+    """Located lines and their mean, shortest and longest km per seller, from
+    per-(order, seller) distances weighted by their line counts."""
+    lines = F.sum("n_lines")
     return distances.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("located_items"),
-        F.avg("distance_km").alias("mean_km"),
+        lines.cast("bigint").alias("located_items"),
+        (F.sum(F.col("distance_km") * F.col("n_lines")) / lines).alias("mean_km"),
         F.min("distance_km").alias("min_km"),
         F.max("distance_km").alias("max_km"))
 

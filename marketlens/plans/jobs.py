@@ -287,7 +287,7 @@ def wait_time_by_distance_band(spark: SparkSession, source_dir: str) -> DataFram
 
 def seller_distance_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Located lines and their mean, minimum and maximum km per seller."""
-    return reports.seller_distance_profile(geo.item_distances(load_catalog(spark, source_dir)))
+    return reports.seller_distance_profile(geo.pair_distances(load_catalog(spark, source_dir)))
 
 
 def seller_state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
