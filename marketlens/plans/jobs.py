@@ -2,14 +2,16 @@
 
 Each job takes a session and the folder holding the marketplace tables as
 ``<name>.parquet`` and returns a lazy DataFrame. Jobs that build a feature
-table also write it under the lake folder (``marketlens.session.lake_dir``),
-in a subfolder per source (``output_dir``), and return the written table,
-which cuts the lineage for later readers."""
+table also write it as a new snapshot under the lake folder
+(``marketlens.session.lake_dir``), in a subfolder per source (``output_dir``),
+and return the written table, which cuts the lineage for later readers."""
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from marketlens.operators import (approx, geo, model, orders, payments, products
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 from marketlens.sources.csv_export import export_csv_catalog
+from marketlens.sources.files import list_folder
 from marketlens.sources.validation import validate_catalog
 
 NUMERIC_TRAINING_COLUMNS = [
@@ -36,13 +39,29 @@ def output_dir(spark: SparkSession, source_dir: str) -> str:
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, source_dir: str) -> DataFrame:
-    """Write a result table built from ``source_dir`` to the lake, replacing
-    an earlier run over the same source, and return the written copy."""
-    path = f"{output_dir(spark, source_dir)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    """Write a result table built from ``source_dir`` as a new snapshot,
+    ``<output>/<name>/run=<time>-<id>``, and return the written copy.
+
+    Snapshots are never overwritten, so a DataFrame returned by an earlier
+    run keeps reading the files it was planned on; ``latest_table`` finds the
+    newest one, and reading ``<output>/<name>`` gives every run with its
+    ``run`` column. Removing old runs is left to the lake's retention."""
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    path = f"{output_dir(spark, source_dir)}/{name}/run={run}"
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def latest_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The newest snapshot of result table ``name`` built from ``source_dir``."""
+    folder = f"{output_dir(spark, source_dir)}/{name}"
+    runs = sorted(entry for entry, is_dir in list_folder(spark, folder)
+                  if is_dir and entry.startswith("run="))
+    if not runs:
+        raise FileNotFoundError(f"no run of {name} under {folder}")
+    return spark.read.parquet(f"{folder}/{runs[-1]}")
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str, source_dir: str) -> DataFrame:
     """Compute ``df`` once for a job that reads it many times (an iterative
     fit, several aggregates): a reliable checkpoint into the shared folder,

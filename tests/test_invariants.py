@@ -76,3 +76,13 @@ def test_results_of_different_sources_do_not_share_a_folder(spark, sf001, sf0001
     assert small.count() < large.count()
     assert small.inputFiles()[0].startswith("file:" + jobs.output_dir(spark, sf0001)) or \
         jobs.output_dir(spark, sf0001) in small.inputFiles()[0]
+
+
+def test_a_new_run_leaves_earlier_results_readable(spark, sf0001):
+    from marketlens.plans import jobs
+
+    first = jobs.order_training(spark, sf0001)
+    second = jobs.order_training(spark, sf0001)
+    assert first.count() == second.count() > 0
+    latest = jobs.latest_table(spark, sf0001, "order_features")
+    assert sorted(latest.inputFiles()) == sorted(second.inputFiles())
