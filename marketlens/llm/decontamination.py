@@ -9,9 +9,9 @@ and its answer recur in the passage.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,19 @@ THRESHOLD = 0.6
 OVERLAP = 0.8
 SHINGLE = 3
 STRIDE = 128
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 4
 INDEX_BYTES = 4 * 2 ** 20
-WORDS = re.compile(r"[^\W_]+")
+# Words are runs of ASCII letters, digits and all characters beyond ASCII.
+BETWEEN_WORDS = bytes(code for code in range(128) if not chr(code).isalnum())
+TO_SPACES = bytes.maketrans(BETWEEN_WORDS, b" " * len(BETWEEN_WORDS))
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def words(text: str) -> list[str]:
-    return WORDS.findall(text.lower())
+def words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(TO_SPACES).split()
 
 
-def shingles(tokens: list[str], size: int = SHINGLE) -> list[tuple[str, ...]]:
+def shingles(tokens: list[bytes], size: int = SHINGLE) -> list[tuple[bytes, ...]]:
     """All runs of ``size`` words in order."""
     return list(zip(*(tokens[n:] for n in range(size))))
 
@@ -44,10 +46,11 @@ class ItemIndex:
     """A BM25 index of benchmark items. An item's weights are divided by their
     sum, so a passage with all its words scores 1."""
 
-    def __init__(self, items: list[tuple[int, str]], frequency: dict[str, int], count: int, mean_words: float):
+    def __init__(self, items: list[tuple[int, str]], frequency: dict[bytes, int], count: int, mean_words: float):
         split = [(item_id, words(text), len(words(text.rpartition("\n")[0])))
-                 for item_id, text in sorted(items, key=lambda item: (item[0] is None, item))]
-        split = [row for row in split if row[1]]
+                 for item_id, text in items]
+        # Items of like length share a block, as their weights are alike.
+        split = sorted((row for row in split if row[1]), key=lambda row: (len(row[1]), row[1]))
         self.items = [item_id for item_id, _, _ in split]
         # The last line is the answer; an item of one line is all question. A
         # shingle belongs to the part that it ends in.
@@ -67,27 +70,31 @@ class ItemIndex:
             for term, weight in weights.items():
                 postings[term].append((place, weight / sum(weights.values())))
         self.terms = {term: number for number, term in enumerate(postings)}
-        self.postings = [(np.array([place for place, _ in found]), np.array([weight for _, weight in found]))
-                         for found in postings.values()]
-        self.most = np.zeros((len(self.terms), -(-len(split) // BLOCK_ITEMS)), np.float32)
-        for number, (places, weights) in enumerate(self.postings):
-            np.maximum.at(self.most[number], places // BLOCK_ITEMS, weights)
-        self.highest = np.append(self.most.max(1, initial=0), 0)
+        # Postings by term and then by place, so those of a term in a block of
+        # items are a slice; ``slices`` has where each begins.
+        of = np.repeat(np.arange(len(postings)), [len(found) for found in postings.values()])
+        self.places, self.weights = (np.array(column) for column in zip(*(pair for found in postings.values() for pair in found))
+                                     ) if postings else (np.zeros(0, np.int64), np.zeros(0))
+        self.blocks = -(-len(split) // BLOCK_ITEMS)
+        cells = of * self.blocks + self.places // BLOCK_ITEMS
+        self.slices = np.searchsorted(cells, np.arange(len(postings) * self.blocks + 1))
+        self.most = np.zeros(len(postings) * self.blocks, np.float32)
+        np.maximum.at(self.most, cells, self.weights)
+        self.most = self.most.reshape(len(postings), self.blocks)
 
     def retrieve(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
         """Places and scores of all items that a passage of these distinct
         terms reaches the threshold with."""
-        blocks = np.flatnonzero(self.most[terms].sum(0) >= THRESHOLD - 1e-5)
-        if len(blocks):
-            scores = np.zeros(self.most.shape[1] * BLOCK_ITEMS)
-            live = np.zeros(self.most.shape[1], bool)
-            live[blocks] = True
-            for term in terms[self.most[terms][:, blocks].any(1)]:
-                places, weights = self.postings[term]
-                inside = live[places // BLOCK_ITEMS]
-                scores[places[inside]] += weights[inside]
-            for place in np.flatnonzero(scores >= THRESHOLD):
-                yield int(place), float(scores[place])
+        live = np.flatnonzero(self.most[terms].sum(0) >= THRESHOLD - 1e-5)
+        if not len(live):
+            return
+        cells = (terms[:, None] * self.blocks + live).ravel()
+        begins = self.slices[cells]
+        sizes = self.slices[cells + 1] - begins
+        chosen = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(self.places[chosen], self.weights[chosen])
+        for place in np.flatnonzero(scores >= THRESHOLD):
+            yield int(place), float(scores[place])
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, float, float]]:
         """The items leaked into a text: score and overlap of question and
@@ -95,13 +102,10 @@ class ItemIndex:
         tokens, found = words(text or ""), {}
         if not self.items or not tokens:
             return found
-        terms = np.fromiter(map(self.terms.get, tokens, [-1] * len(tokens)), np.int64, len(tokens))
+        terms = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
         # Passages of two strides overlap by one, so each item lies whole in one.
-        upto = np.append(0, np.cumsum(self.highest[terms]))
         for begin in range(0, max(1, len(tokens) - self.stride), self.stride):
             end = min(len(tokens), begin + 2 * self.stride)
-            if upto[end] - upto[begin] < THRESHOLD - 1e-5:
-                continue
             inside = np.unique(terms[begin:end])
             here = {}
             for place, score in self.retrieve(inside[inside >= 0]):
@@ -119,7 +123,7 @@ def indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> list[ItemIndex]
     most, which is what a task holds at a time. Word counts are over all items,
     so how they are split changes no score."""
     items = items.select("item_id", "text").where("text is not null")
-    tokens = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    tokens = F.filter(F.split(F.lower("text"), r"[\x00-\x7F&&[^a-z0-9]]+"), lambda word: word != "")
     whole = items.agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"),
                       F.avg(F.size(tokens)).alias("words")).first()
     parts = math.ceil((whole["bytes"] or 0) / index_bytes)
@@ -130,7 +134,7 @@ def indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> list[ItemIndex]
     for part in range(parts):
         here = placed.where(F.col("part") == part).select("item_id", "text").collect()
         known = terms.where(F.col("part") == part).select("term").distinct().join(counts, "term").collect()
-        frequency = defaultdict(lambda: 1, {row.term: row["count"] for row in known})
+        frequency = defaultdict(lambda: 1, {row.term.encode(): row["count"] for row in known})
         built.append(ItemIndex([tuple(row) for row in here], frequency, whole["count"], max(1.0, whole["words"])))
     return built
 
