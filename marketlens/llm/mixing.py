@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WORD, read, with_running_total, written
+from marketlens.llm.tables import WORD, numbered, read, with_running_total, written
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -80,8 +80,8 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
     """The mix as pieces of documents: doc_id, size, source, source_size,
-    target, slot, first_word and words, with ``key``, ``block`` and ``nth``
-    naming the row of ``docs``.
+    target, slot, first_word and words, for documents of row, doc_id, source and
+    text; ``row`` is passed on.
 
     The pieces of a slot make up one block of ``block_words`` words; only a
     source's last block is shorter, which makes its total its target, rounded.
@@ -91,14 +91,14 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> D
     depends on texts and ids alone, so reruns agree.
     """
     sized = written(docs.select(
-        "doc_id", "source",
+        "row", "doc_id", "source",
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text", F.lit("mix")).alias("spot"),
     ), "mix-sizes")
     sources = written(source_targets(
         sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")), **targets), "mix-targets")
-    stream = with_running_total(sized, "key", "spot", ["doc_id", "size"], "size")
+    stream = with_running_total(sized, "key", "spot", ["doc_id", "size", "row"], "size")
     stream = stream.join(sources.drop("source", "weight"), "key")
     end = F.round("target").cast("long")
     passes = F.when((F.col("size") > 0) & (end > F.col("before")),
@@ -115,14 +115,29 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> D
     slots = slot_schedule(sources, block_words)
     behind = (F.lit(2 ** 40) + F.col("nth_block"))
     return (pieces.join(slots, ["key", "nth_block"], "left")
-            .select("doc_id", "size", "source", "source_size", "target",
+            .select("row", "doc_id", "size", "source", "source_size", "target",
                     F.when(F.col("words") > 0, F.coalesce("slot", behind)).alias("slot"),
-                    (F.col("piece") - F.col("from")).alias("first_word"), "words", "key", "block", "nth"))
+                    (F.col("piece") - F.col("from")).alias("first_word"), "words"))
+
+
+def words_taken(docs: DataFrame, **settings) -> DataFrame:
+    """row, doc_id, source, size, source_size, target and taken, the words that
+    the mix takes of a document, repeats counted."""
+    return (mix_sources(docs, **settings).groupBy("row", "doc_id", "source", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` as often as the mix takes them, to the nearest whole number.
+    Documents that it doesn't reach go, and so do those without words."""
+    rows, row = numbered(docs)
+    taken = words_taken(rows.select(F.col(row).alias("row"), "doc_id", "source", "text"), **settings)
+    copies = taken.select(F.col("row").alias(row), F.explode(
+        F.array_repeat(F.lit(0), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int"))))
+    return rows.join(copies.select(row), row).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
-    pieces = mix_sources(read(spark, source_dir, "documents"))
-    return (pieces.groupBy("key", "block", "nth", "doc_id", "source", "size", "source_size", "target")
-            .agg(F.sum("words").alias("taken"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+    docs = numbered(read(spark, source_dir, "documents").select("doc_id", "source", "text"))[0]
+    return words_taken(docs).drop("row")

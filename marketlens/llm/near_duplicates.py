@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashes import mixed, windows
-from marketlens.llm.tables import read, written
+from marketlens.llm.tables import numbered, read, written
 
 SHINGLE = 5
 PERCENT = 85
@@ -81,8 +81,8 @@ def most_differing_bits() -> int:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, node, n_shingles, bands and odd of every document; ``node`` names
-    its shingle set and is null without words."""
+    """row, doc_id, node, n_shingles, bands and odd of every document (row,
+    doc_id, text); ``node`` names its shingle set and is null without words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes, bands, odd = [], [], [], []
@@ -95,26 +95,23 @@ def sketches(docs: DataFrame) -> DataFrame:
                 bands.append(keys.view(np.int64))
                 odd.append(odd_sketch(least))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.binary()), pa.array(sizes, pa.int64()),
+                [batch.column("row"), batch.column("doc_id"), pa.array(names, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(odd, pa.binary())],
-                ["doc_id", "node", "n_shingles", "bands", "odd"])
+                ["row", "doc_id", "node", "n_shingles", "bands", "odd"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, node binary, n_shingles long, bands array<long>, odd binary")
+    return docs.mapInArrow(
+        sketch, "row long, doc_id long, node binary, n_shingles long, bands array<long>, odd binary")
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of the given nodes (node, doc_id), worked out again from
-    their texts: to keep those of all documents would take more than the texts."""
+    """The shingles of the given nodes (node, row), worked out again from their
+    texts: to keep those of all documents would take more than the texts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(node, found.tobytes()) for node, text in zip(batch.column("node").to_pylist(), batch.column("text"))
-                    if set_name(found := shingle_set(text.as_py() or "")) == node]
-            yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], pa.binary()) for n in (0, 1)], ["node", "shingles"])
+            found = [shingle_set(text.as_py()).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
-    named = nodes.select("node", F.col("doc_id").alias("named"))
-    return (docs.select("doc_id", "text").join(named, F.col("doc_id").eqNullSafe(F.col("named")))
-            .select("node", "text").mapInArrow(find, "node binary, shingles binary").dropDuplicates(["node"]))
+    return docs.join(nodes, "row").select("node", "text").mapInArrow(find, "node binary, shingles binary")
 
 
 def by_task(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[int, list[list]]]:
@@ -222,23 +219,19 @@ def components(links: DataFrame, name: str) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
-
-    Documents are linked if their sets of 5-word shingles share at least 85 in
-    100 of their union. component_id is the smallest doc_id that links reach,
-    and kept is true where that is the document's own. Documents without words
-    are linked with nothing. Equal sets are one node of the search, so exact
-    copies cost nothing; repeated rows each have their own row. A null doc_id is
-    above all others and never kept unless its whole group has none.
-    """
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """row, doc_id, n_shingles, component_id and ``first`` for documents of row,
+    doc_id and text. ``first`` is true for one row of each group, that of the
+    smallest doc_id, and for all documents without words."""
     sketched = written(sketches(docs), "sketches")
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     nodes = written(sketched.where("node is not null").groupBy("node")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("odd").alias("odd")), "nodes")
+                    .agg(F.min(by_id).alias("least"), F.first("bands").alias("bands"), F.first("odd").alias("odd")), "nodes")
     members = nodes.select("node", "odd", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = written(members.join(crowded, "bucket"), "members")
-    sets = written(shingle_sets(docs, members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")), "shingles")
+    wanted = nodes.select("node", "least.row").join(members.select("node").distinct(), "node")
+    sets = written(shingle_sets(docs.select("row", "text"), wanted), "shingles")
     # First each node looks into one bucket: two copies that only have each
     # other choose the same one. What that leaves apart then meets in all buckets.
     chosen = members.groupBy("node").agg(F.min("bucket").alias("bucket"), F.first("odd").alias("odd")).withColumn("label", F.col("node"))
@@ -246,12 +239,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = components(links, "first")
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     labels = components(links.union(confirmed_links(labelled, sets)), "all")
-    grouped = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    named = grouped.join(grouped.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label").select("node", "component_id")
-    return (sketched.select("doc_id", "node", "n_shingles").join(named, "node", "left")
-            .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    grouped = nodes.select("node", "least").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = grouped.join(grouped.groupBy("label").agg(F.min("least").alias("head")), "label").select("node", "head")
+    alone = F.col("node").isNull()
+    return (sketched.select("row", "doc_id", "node", "n_shingles").join(named, "node", "left")
+            .select("row", "doc_id", "n_shingles",
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+                    (alone | (F.col("row") == F.col("head.row"))).alias("first")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked if their sets of 5-word shingles share at least 85 in
+    100 of their union. component_id is the smallest doc_id that links reach,
+    and kept is true where that is the document's own. Documents without words
+    are linked with nothing. Equal sets are one node of the search, so exact
+    copies cost nothing; repeated rows each have their own row. A null doc_id is
+    above all others. ``docs`` must be a stored table, as it is read twice.
+    """
+    grouped = grouped_rows(numbered(docs.select("doc_id", "text"))[0])
+    return grouped.select("doc_id", "n_shingles", "component_id",
+                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the
+    smallest doc_id, and all documents without words."""
+    rows, row = numbered(docs)
+    firsts = grouped_rows(rows.select(F.col(row).alias("row"), "doc_id", "text")).where("first").select(F.col("row").alias(row))
+    return rows.join(firsts, row, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

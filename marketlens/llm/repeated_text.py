@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashes import joined, mixed, sliding_least, windows
-from marketlens.llm.tables import read, written
+from marketlens.llm.tables import numbered, read, written
 
 MATCH = 100
 TRIGGER = 50
@@ -161,17 +161,14 @@ def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined_up(parts)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-
-
 def later_strings(lines: DataFrame) -> DataFrame:
     return (lines.repartition("bucket").sortWithinPartitions("bucket", "kind")
             .mapInArrow(merged, "row long, start long, count long, edge boolean"))
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """row, start and count: runs of starts of strings that begin earlier too."""
+    """row, start and count: runs of starts of strings that begin earlier too,
+    in documents of row, doc_id and text."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = 2 ** 63 - 1
 
@@ -200,9 +197,9 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                                "start": edge["start"] + np.arange(len(whole)), "count": ones, "doc": doc * ones, "row": row.as_py() * ones}
         return compared(found(), buckets)
 
-    told = written(later_strings(numbered(docs).mapInArrow(parse, GROUPED)), "phrases")
+    told = written(later_strings(docs.mapInArrow(parse, GROUPED)), "phrases")
     edges = told.where("edge").groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("edges"))
-    spelled = numbered(docs).join(edges, "row").select("row", "doc_id", "text", "edges").mapInArrow(spell_out, GROUPED)
+    spelled = docs.join(edges, "row").select("row", "doc_id", "text", "edges").mapInArrow(spell_out, GROUPED)
     return (told.where("not edge").union(later_strings(spelled).where("not edge"))).select("row", "start", "count")
 
 
@@ -239,8 +236,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
+    docs = numbered(docs.select("doc_id", "text"))[0].select("row", "doc_id", "text")
     starts = repeated_starts(docs).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("starts"))
-    return (numbered(docs).join(starts, "row", "left").select("doc_id", "text", "starts")
+    return (docs.join(starts, "row", "left").select("doc_id", "text", "starts")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                 "spans array<struct<start: long, end: long>>"))
 

@@ -27,11 +27,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number per row, and the column's name, which is none of
+    theirs. The numbers are the same on each read of a stored table."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def with_running_total(df: DataFrame, group: str, order: str, ties: list[str], size: str,
                        rows_per_block: int = 50_000) -> DataFrame:
     """Adds ``before``, the total of ``size`` over the rows of the same
-    ``group`` that come earlier by ``order``, and ``block`` and ``nth``, which
-    with the group name one row.
+    ``group`` that come earlier by ``order``.
 
     ``order`` must be a hash spread over all longs and ``group`` not null. A
     group is cut into blocks by the top bits of the hash, about
@@ -51,7 +59,6 @@ def with_running_total(df: DataFrame, group: str, order: str, ties: list[str], s
     inside = Window.partitionBy(group, "block").orderBy(order, *ties)
     return (df
             .withColumn("_upto", F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("nth", F.row_number().over(inside))
             .join(offsets, [group, "block"])
             .withColumn("before", F.col("_offset") + F.col("_upto") - F.col(size))
-            .drop("_upto", "_offset"))
+            .drop("_upto", "_offset", "block"))
