@@ -64,13 +64,12 @@ def months_active(last, first) -> Column:
     return F.bround(days_between(last, first) / F.lit(30.0) + F.lit(1.0), 0)
 
 
+def money(c) -> Column:
+    """An amount as a decimal with ten places, so that sums are exact and come
+    out the same however partial sums meet."""
+    return _col(c).cast("decimal(28,10)")
+
+
 def money_sum(c) -> Column:
-    """Exact sum of a money column held in whole cents.
-
-    Summing cents as integers makes the total independent of the order in
-    which partial sums meet, so the same revenue comes out of every run and
-    every plan (a double sum differs in its last bits from one shuffle order
-    to the next). Null when every value is null.
-    """
-    cents = F.round(_col(c) * 100.0).cast("bigint")
-    return (F.sum(cents) / F.lit(100.0))
+    """Exact sum of an amount, as a double; null when every value is null."""
+    return F.sum(money(c)).cast("double")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import days_between, money_sum
+from marketlens.functions import days_between, money, money_sum
 from marketlens.operators.orders import DELIVERED, first_reviews
 from marketlens.operators.products import english_categories
 
@@ -25,7 +25,7 @@ def monthly_kpis(catalog) -> DataFrame:
     """
     revenue = (catalog["order_items"].where(F.col("order_id").isNotNull())
                .groupBy("order_id")
-               .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+               .agg(F.sum(money("price")).alias("amount")))
     scores = first_reviews(catalog["order_reviews"]).select("order_id", "review_score")
     orders = catalog["shop_orders"].select(
         "order_id", _purchase_month(),
@@ -36,7 +36,7 @@ def monthly_kpis(catalog) -> DataFrame:
     return rows.groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("is_delivered").alias("delivered_orders"),
-        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue"),
         F.avg(F.when(F.col("is_delivered"), F.col("wait_time"))).alias("mean_wait_time"),
         F.avg("review_score").alias("mean_review_score"))
 
@@ -60,11 +60,11 @@ def seller_monthly_revenue(catalog) -> DataFrame:
     pairs = (catalog["order_items"]
              .where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
              .groupBy("order_id", "seller_id")
-             .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+             .agg(F.sum(money("price")).alias("amount")))
     orders = catalog["shop_orders"].select("order_id", _purchase_month())
     monthly = (pairs.join(orders, "order_id")
                .groupBy("seller_id", "purchase_month")
-               .agg(F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+               .agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue"),
                     F.count(F.lit(1)).alias("orders")))
     running = (Window.partitionBy("seller_id").orderBy("purchase_month")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -106,18 +106,18 @@ def top_categories_per_month(catalog, k: int = 3) -> DataFrame:
     """Per purchase month, the English categories of rank k or better by line
     revenue, ties kept.
 
-    Lines are first summed per (month, product) in cents, so the join to the
+    Lines are first summed per (month, product), so the join to the
     category dictionary reads one row per pair instead of one per line, and a
     hot product is combined map-side. The rank window is per month over at
     most one row per category.
     """
     per_product = (_lines_by_month(catalog).where(F.col("product_id").isNotNull())
                    .groupBy("purchase_month", "product_id")
-                   .agg(F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+                   .agg(F.sum(money("price")).alias("amount")))
     categories = english_categories(catalog).where(F.col("category").isNotNull())
     revenue = (per_product.join(categories, "product_id")
                .groupBy("purchase_month", "category")
-               .agg(F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue")))
+               .agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))
     by_month = Window.partitionBy("purchase_month").orderBy(F.col("revenue").desc())
     return (revenue.withColumn("category_rank", F.rank().over(by_month).cast("int"))
             .where(F.col("category_rank") <= k))

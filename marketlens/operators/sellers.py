@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import days_between, money_sum, months_active
+from marketlens.functions import days_between, money, money_sum, months_active
 
 DELIVERED = "delivered"
 
@@ -140,12 +140,12 @@ def seller_review_score(catalog) -> DataFrame:
 
 def _seller_order_blocks(catalog) -> DataFrame:
     """One row per (order, seller): stored lines, summed line numbers, price
-    in cents, and distinct lines (re-sent copies once)."""
+    and distinct lines (re-sent copies once)."""
     lines = _lines(catalog).where(F.col("order_id").isNotNull())
     return lines.groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("order_item_id").alias("item_sum"),
-        F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents"),
+        F.sum(money("price")).alias("amount"),
         F.count_distinct("order_item_id").alias("n_distinct"))
 
 
@@ -181,7 +181,7 @@ def seller_training(catalog) -> DataFrame:
         F.max("order_purchase_timestamp").alias("last_order"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum("item_sum").cast("bigint").alias("total_items_sold"),
-        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue"),
         F.sum(lines_x * F.coalesce("n_one", F.lit(0))).cast("bigint").alias("one_star"),
         F.sum(lines_x * F.coalesce("n_five", F.lit(0))).cast("bigint").alias("five_star"),
         F.try_divide(F.sum(lines_x * F.col("score_sum")).cast("double"),

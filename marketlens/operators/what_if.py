@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import money
+
 # The cutoff ladder: 0.00 to 0.50 in steps of 0.05, then 1.00.
 DEFAULT_CUTOFFS = tuple(round(0.05 * i, 2) for i in range(11)) + (1.0,)
 
@@ -15,7 +17,7 @@ def profit_what_if(entities: DataFrame, cutoffs=DEFAULT_CUTOFFS,
     """Per cutoff: entities kept (share <= cutoff, or share null), their total
     profit (null profit read as 0) and the change from keeping all.
 
-    Profit is money and is summed in exact cents, so the change at a cutoff
+    Profit is money and is summed exactly, so the change at a cutoff
     that keeps everyone is exactly 0. Each entity is placed once, at the first cutoff that keeps it; totals per
     cutoff are then running sums over the few cutoff rows. No entity is
     paired with every scenario, so the work stays one pass over the entities.
@@ -27,8 +29,7 @@ def profit_what_if(entities: DataFrame, cutoffs=DEFAULT_CUTOFFS,
     # A null share is kept everywhere: place it at the first cutoff.
     first_kept = F.when(F.col(share).isNull(), F.lit(0)).otherwise(first_kept)
     placed = entities.select(first_kept.alias("first_kept"),
-                             F.coalesce(F.round(F.col(profit).cast("double") * 100.0)
-                                        .cast("bigint"), F.lit(0)).alias("p"))
+                             F.coalesce(money(profit), F.lit(0)).alias("p"))
     per_step = (placed.groupBy("first_kept")
                 .agg(F.count(F.lit(1)).alias("k"), F.sum("p").alias("p")))
     steps = entities.sparkSession.createDataFrame(
@@ -44,9 +45,9 @@ def profit_what_if(entities: DataFrame, cutoffs=DEFAULT_CUTOFFS,
     out = rows.select(
         "cutoff",
         F.sum("k").over(running).cast("bigint").alias("sellers_kept"),
-        F.sum("p").over(running).alias("kept_cents"),
-        F.sum("p").over(everything).alias("all_cents"))
+        F.sum("p").over(running).alias("kept"),
+        F.sum("p").over(everything).alias("whole"))
     return (out.where(F.col("cutoff").isNotNull())
             .select("cutoff", "sellers_kept",
-                    (F.col("kept_cents") / 100.0).alias("total_profit"),
-                    ((F.col("kept_cents") - F.col("all_cents")) / 100.0).alias("profit_change")))
+                    F.col("kept").cast("double").alias("total_profit"),
+                    (F.col("kept") - F.col("whole")).cast("double").alias("profit_change")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import money
 from marketlens.sources.schemas import ORDER_ITEMS
 from marketlens.streaming.batch_log import read_latest, write_batch
 from marketlens.streaming.runner import start
@@ -17,7 +18,7 @@ def seller_order_state(items: DataFrame) -> DataFrame:
     return (items.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
             .groupBy("seller_id", "order_id")
             .agg(F.sum("order_item_id").alias("item_sum"),
-                 F.sum(F.round(F.col("price") * 100.0).cast("bigint")).alias("cents")))
+                 F.sum(money("price")).alias("amount")))
 
 
 def run_seller_sales_stream(spark: SparkSession, landing: str, checkpoint: str, output: str,
@@ -43,7 +44,7 @@ def seller_sales_table(spark: SparkSession, output: str) -> DataFrame:
     agg = pairs.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("item_sum").cast("bigint").alias("total_items_sold"),
-        F.coalesce(F.sum("cents") / F.lit(100.0), F.lit(0.0)).alias("revenue"))
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue"))
     return agg.select(
         "seller_id", "order_count", "total_items_sold", "revenue",
         F.try_divide(F.col("total_items_sold").cast("double"), F.col("order_count"))
