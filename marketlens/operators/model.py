@@ -18,15 +18,16 @@ def review_score_model(training: DataFrame, features=FEATURES, held_out: float =
     """(order_id, review_score, predicted_score, is_held_out) for every order
     of ``training``; the forest is fitted on the orders not held out.
 
-    The split is a seeded random sample, so it is repeatable for a fixed
-    input. With ``model_path`` the fitted forest is saved there. Trees are
+    The split goes by a hash of order_id and ``seed``, so the same orders are
+    held out however the table is partitioned. With ``model_path`` the fitted forest is saved there. Trees are
     grown in parallel over the partitions; the fitted model scores rows with
     JVM code, so prediction stays inside the plan.
     """
     rows = training.select("order_id", F.col("review_score").cast("double").alias("label"),
                            *[F.col(c).cast("double").alias(c) for c in features]).dropna()
     data = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    fit_rows, test_rows = data.randomSplit([1.0 - held_out, held_out], seed)
+    place = F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(10_000))
+    fit_rows, test_rows = data.where(place >= held_out * 10_000), data.where(place < held_out * 10_000)
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                    featuresCol="features", labelCol="label")
     model = forest.fit(fit_rows)

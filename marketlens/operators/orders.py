@@ -47,17 +47,13 @@ def order_timedeltas(catalog, is_delivered: bool = True) -> DataFrame:
 def first_reviews(reviews: DataFrame) -> DataFrame:
     """The review row with the smallest row_ordinal per order.
 
-    ``min_by`` is an ordinary aggregate, so it is combined map-side before the
-    shuffle on order_id; rows sharing a row_ordinal are exact copies, so ties
-    cannot change the answer.
+    Each field is an aggregate of its own, so a query that only takes the score
+    reads and shuffles no text. Rows sharing a row_ordinal are exact copies, so
+    ties cannot mix two reviews.
     """
-    first = F.min_by(
-        F.struct("review_score", "review_comment_title", "review_comment_message"),
-        "row_ordinal")
+    fields = ("review_score", "review_comment_title", "review_comment_message")
     return (reviews.where(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(first.alias("r"))
-            .select("order_id", "r.review_score", "r.review_comment_title",
-                    "r.review_comment_message"))
+            .groupBy("order_id").agg(*(F.min_by(name, "row_ordinal").alias(name) for name in fields)))
 
 
 def order_reviews(catalog) -> DataFrame:

@@ -43,11 +43,16 @@ def review_categories(catalog) -> DataFrame:
 
 def review_training(catalog) -> DataFrame:
     """review_categories with every distinct (length, score) of the review
-    id; a null review_id matches nothing."""
-    return (review_categories(catalog)
-            .join(review_length(catalog), "review_id", "left")
-            .select("review_id", "order_id", "product_category_name",
-                    "length_review", "review_score"))
+    id; a null review_id matches nothing. Unreviewed orders stay out of the
+    join, where their null ids would all meet in one task."""
+    categories = review_categories(catalog)
+    reviewed = (categories.where(F.col("review_id").isNotNull())
+                .join(review_length(catalog), "review_id", "left")
+                .select("review_id", "order_id", "product_category_name",
+                        "length_review", "review_score"))
+    unreviewed = categories.where(F.col("review_id").isNull()).select(
+        "*", F.lit(None).cast("int").alias("length_review"), F.lit(None).cast("int").alias("review_score"))
+    return reviewed.union(unreviewed)
 
 
 def category_review_length(catalog) -> DataFrame:

@@ -71,10 +71,11 @@ def materialize(df: DataFrame, spark: SparkSession, name: str, source_dir: str)
     return write_table(df, spark, name, source_dir)
 
 
-def _training_for_fits(spark: SparkSession, source_dir: str, with_distance: bool = False):
-    """The order training table, computed once for iterative fits."""
-    table = orders.order_training(load_catalog(spark, source_dir), with_distance=with_distance)
-    return materialize(table, spark, "order_features_for_fits", source_dir)
+def _training_for_fits(spark: SparkSession, source_dir: str, columns: list[str]):
+    """The given columns of the order training table, computed once for jobs
+    that read them again and again."""
+    table = orders.order_training(load_catalog(spark, source_dir), with_distance="distance_km" in columns)
+    return materialize(table.select(*columns), spark, "order_features_for_fits", source_dir)
 
 
 # Geo
@@ -335,37 +336,34 @@ def category_median_price_approx(spark: SparkSession, source_dir: str) -> DataFr
 
 def feature_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of review score on wait time, with errors, t and p."""
-    training = _training_for_fits(spark, source_dir)
+    training = _training_for_fits(spark, source_dir, ["review_score", "wait_time"])
     return stats.ols_regression(training, "review_score", ["wait_time"])
 
 
 def feature_regression_multi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares of review score on wait, delay, sellers and distance."""
-    training = _training_for_fits(spark, source_dir, with_distance=True)
-    return stats.ols_regression(
-        training, "review_score",
-        ["wait_time", "delay_vs_expected", "number_of_sellers", "distance_km"])
+    features = ["wait_time", "delay_vs_expected", "number_of_sellers", "distance_km"]
+    training = _training_for_fits(spark, source_dir, ["review_score", *features])
+    return stats.ols_regression(training, "review_score", features)
 
 
 def one_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logit of the one-star flag on wait and floored delay."""
-    training = _training_for_fits(spark, source_dir)
-    return stats.logistic_regression(training, "dim_is_one_star",
-                                     ["wait_time", "delay_vs_expected"])
+    features = ["wait_time", "delay_vs_expected"]
+    training = _training_for_fits(spark, source_dir, ["dim_is_one_star", *features])
+    return stats.logistic_regression(training, "dim_is_one_star", features)
 
 
 def five_star_logit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logit of the five-star flag on wait and floored delay."""
-    training = _training_for_fits(spark, source_dir)
-    return stats.logistic_regression(training, "dim_is_five_star",
-                                     ["wait_time", "delay_vs_expected"])
+    features = ["wait_time", "delay_vs_expected"]
+    training = _training_for_fits(spark, source_dir, ["dim_is_five_star", *features])
+    return stats.logistic_regression(training, "dim_is_five_star", features)
 
 
 def feature_summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    # Two passes (sketch, then bracket) over one plan: Spark reuses the
-    # training table's shuffles, so no checkpoint is needed here.
     """Count, mean, deviation, extremes and exact quartiles of the numeric training columns."""
-    training = orders.order_training(load_catalog(spark, source_dir))
+    training = _training_for_fits(spark, source_dir, NUMERIC_TRAINING_COLUMNS)
     return stats.summary_statistics(training, NUMERIC_TRAINING_COLUMNS)
 
 
@@ -379,7 +377,7 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review-score forest over the delivered-order training table with
     distance; predictions for every order, held-out ones flagged. The fitted
     forest is saved as ``<output>/review_score_model``."""
-    return model.review_score_model(_training_for_fits(spark, source_dir, with_distance=True),
+    return model.review_score_model(_training_for_fits(spark, source_dir, ["order_id", "review_score", *model.FEATURES]),
                                     model_path=f"{output_dir(spark, source_dir)}/review_score_model")
 
 
