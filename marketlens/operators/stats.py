@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,102 +73,92 @@ def logistic_regression(table: DataFrame, label: str, features: list[str]) -> Da
     return _terms_frame(table.sparkSession, rows, LOGIT_SCHEMA)
 
 
-def _long_form(table: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) rows, one per cell of the given columns."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("double").alias("value")) for c in columns])
-    return table.select(F.inline(pairs))
-
-
-def _covers(pos) -> F.Column:
-    return (F.col("start") <= pos) & (pos <= F.col("end"))
-
-
-def _sketch_and_quantiles(cells: DataFrame, quantiles, accuracy: int, extra=()):
-    """(sketch, quantiles): the per-column sketch row (n, probes and any
-    ``extra`` aggregates) and the exact (column_name, q, value) rows."""
-    cells = cells.where(F.col("value").isNotNull())
-    eps = 2.0 / accuracy
-    probes = sorted({min(max(p, 0.0), 1.0) for q in quantiles for p in (q - eps, q + eps)})
-    sketch = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", probes, accuracy).alias("probe"),
-        *extra)
-    whole = F.col("n") <= F.lit(4 * accuracy)
-    per_q = []
-    for q in quantiles:
-        lo = F.col("probe")[probes.index(min(max(q - eps, 0.0), 1.0))]
-        hi = F.col("probe")[probes.index(min(max(q + eps, 0.0), 1.0))]
-        per_q.append(F.struct(
-            F.lit(float(q)).alias("q"),
-            F.when(whole | F.lit(q - eps <= 0), F.lit(None).cast("double"))
-            .otherwise(lo).alias("lo"),
-            F.when(whole | F.lit(q + eps >= 1), F.lit(None).cast("double"))
-            .otherwise(hi).alias("hi")))
-    # One row per (column, quantile): a few dozen rows, broadcast.
-    bounds = F.broadcast(sketch.select("column_name", "n", F.inline(F.array(*per_q))))
-    tagged = cells.join(bounds, "column_name")
-    below = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
-    inside = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
-    # Rows below the bracket collapse into one null-valued group that sorts
-    # first, so a running count over the groups gives every value's first
-    # position directly.
-    keys = ["column_name", "q"]
-    counts = (tagged.where(below | inside)
-              .select(*keys, "n", F.when(below, F.lit(None).cast("double"))
-                      .otherwise(F.col("value")).alias("value"))
-              .groupBy(*keys, "value")
-              .agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("c")))
-    earlier = (Window.partitionBy(*keys).orderBy(F.col("value").asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (counts.withColumn("start", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
-              .withColumn("end", F.col("start") + F.col("c") - 1)
-              .where(F.col("value").isNotNull()))
-    target = F.col("q") * (F.col("n") - 1)
-    low_pos, high_pos = F.floor(target), F.ceil(target)
-    picked = placed.groupBy(*keys).agg(
-        F.max(F.when(_covers(low_pos), F.col("value"))).alias("low_value"),
-        F.max(F.when(_covers(high_pos), F.col("value"))).alias("high_value"),
-        F.first(target - F.floor(target)).alias("frac"))
-    values = picked.select(
-        "column_name", "q",
-        (F.col("low_value") + (F.col("high_value") - F.col("low_value")) * F.col("frac"))
-        .alias("value"))
-    return sketch, values
+def _values_at(table: DataFrame, wanted: dict[str, set[int]], sizes: dict[str, int],
+               accuracy: int) -> dict[tuple[str, int], float]:
+    """The values at the given positions, from 0, of ascending columns.
+
+    Each pass guesses the values from quantile sketches and counts exactly how
+    many rows lie below and at each guess. A guess that covers its position is
+    the answer; the others close in on it, by a factor of about ``accuracy`` a
+    pass. Only counts leave the tasks, and no column is sorted.
+    """
+    found: dict[tuple[str, int], float] = {}
+    # Per position: the open interval that holds its value, and the rows below.
+    left = {(c, at): (None, None, 0, sizes[c]) for c, places in wanted.items() for at in places}
+    while left:
+        inside = {}
+        for (c, at), (low, high, below, size) in left.items():
+            place = (at - below + 0.5) / size
+            inside.setdefault((c, low, high), set()).update(
+                min(max(place + step / accuracy, 0.0), 1.0) for step in (-2, 0, 2))
+
+        def held(c: str, low: float | None, high: float | None) -> F.Column:
+            keep = F.lit(True)
+            keep = keep if low is None else keep & (F.col(c) > low)
+            return F.when(keep if high is None else keep & (F.col(c) < high), F.col(c))
+
+        guessed = table.agg(*(F.percentile_approx(held(*key), sorted(places), accuracy)
+                              for key, places in inside.items())).first()
+        guesses = sorted({(key[0], value) for key, values in zip(inside, guessed) for value in values or []})
+        counts = table.agg(*(count for c, value in guesses for count in
+                             (F.count_if(F.col(c) < value), F.count_if(F.col(c) == value)))).first()
+        known = {guess: counts[2 * n:2 * n + 2] for n, guess in enumerate(guesses)}
+        for (c, at), (low, high, below, size) in list(left.items()):
+            upto = below + size
+            for (column, value), (under, equal) in known.items():
+                if column != c:
+                    continue
+                if under <= at < under + equal:
+                    found[c, at] = value
+                elif under + equal <= at and under + equal >= below:
+                    low, below = value, under + equal
+                elif under > at and under <= upto:
+                    high, upto = value, under
+            left[c, at] = (low, high, below, upto - below)
+        left = {key: state for key, state in left.items() if key not in found}
+    return found
+
+
+def _doubles(table: DataFrame, columns: list[str]) -> DataFrame:
+    return table.select(*(F.col(c).cast("double").alias(c) for c in columns))
+
+
+def _quantiles(table: DataFrame, sizes: dict[str, int], quantiles, accuracy: int) -> dict[tuple[str, float], float]:
+    places = {(c, q): divmod(q * (n - 1), 1) for c, n in sizes.items() if n for q in quantiles}
+    wanted: dict[str, set[int]] = {}
+    for (c, _), (at, rest) in places.items():
+        wanted.setdefault(c, set()).update({int(at), int(at) + (rest > 0)})
+    values = _values_at(table, wanted, sizes, accuracy)
+    return {(c, q): values[c, int(at)] + (values[c, int(at) + (rest > 0)] - values[c, int(at)]) * rest
+            for (c, q), (at, rest) in places.items()}
 
 
 def exact_quantiles(table: DataFrame, columns: list[str],
                     quantiles=(0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
     """Exact linear-interpolation quantiles per column: the value at position
     q*(n-1) of the ascending column, counted from 0, interpolated between its
-    two neighbours. Returns (column_name, q, value).
-
-    No column is ever sorted on one task. A quantile sketch (rank error at
-    most n/accuracy) gives a value bracket [lo, hi] that surely holds both
-    neighbours; rows below the bracket are only counted, and rows inside are
-    reduced to (value, count) before a running count places each distinct
-    value at its positions. A bracket holds about 4n/accuracy distinct
-    values, and ties collapse to one row, so flags and small integers stay
-    cheap. Columns of at most 4*accuracy rows are bracketed whole.
-    """
-    _, values = _sketch_and_quantiles(_long_form(table, columns), quantiles, accuracy)
-    return values
+    two neighbours. Returns (column_name, q, value). Reads ``table`` a few
+    times: pass one that is stored."""
+    data = _doubles(table, columns)
+    sizes = data.agg(*(F.count(c).alias(c) for c in columns)).first().asDict()
+    rows = [(c, float(q), value) for (c, q), value in _quantiles(data, sizes, quantiles, accuracy).items()]
+    return table.sparkSession.createDataFrame(rows, "column_name string, q double, value double")
 
 
 def summary_statistics(table: DataFrame, columns: list[str],
                        accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each
-    numeric column; all figures doubles except the count. Basic figures ride
-    on the sketch aggregate, so the table is grouped twice in all."""
-    sketch, values = _sketch_and_quantiles(
-        _long_form(table, columns), (0.25, 0.5, 0.75), accuracy,
-        extra=(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-               F.min("value").alias("min"), F.max("value").alias("max")))
-    quartiles = values.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
-          for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
-    return sketch.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+    numeric column; all figures doubles except the count. Reads ``table`` a few
+    times: pass one that is stored. A column without values has no row."""
+    data = _doubles(table, columns)
+    figures = {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    basic = data.agg(*(figure(c) for c in columns for figure in figures.values())).first()
+    by_column = {c: dict(zip(figures, basic[len(figures) * n:])) for n, c in enumerate(columns)}
+    quartiles = _quantiles(data, {c: row["n"] for c, row in by_column.items()}, (0.25, 0.5, 0.75), accuracy)
+    rows = [(c, row["n"], row["mean"], row["stddev"], row["min"], *(quartiles[c, q] for q in (0.25, 0.5, 0.75)), row["max"])
+            for c, row in by_column.items() if row["n"]]
+    return table.sparkSession.createDataFrame(
+        rows, "column_name string, n bigint, mean double, stddev double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def pairwise_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
