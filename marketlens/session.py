@@ -2,13 +2,14 @@
 
 Jobs that write tables or keep streaming state need a folder every executor can
 reach. On a cluster that is the folder named by ``spark.checkpoint.dir``; the
-helpers here read it from the session and never fall back to a machine-local
-temporary folder unless the caller asks for one (as tests do).
+helpers here read it from the session. Only a session that runs on one machine
+may do without it.
 """
 
 from __future__ import annotations
 
 import math
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,14 +22,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams keep running figures per key; RocksDB holds them on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 LAKE_DIR_KEY = "marketlens.lake.dir"
 
-# Shuffle partition counts beyond this strain the driver's bookkeeping of map
-# outputs; adaptive execution coalesces from here down.
-MAX_SHUFFLE_PARTITIONS = 50_000
-
 
 def sizing_conf(input_bytes: int, total_cores: int,
                 partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
@@ -37,12 +37,10 @@ def sizing_conf(input_bytes: int, total_cores: int,
 
     Scan splits and shuffle partitions aim at ``partition_bytes`` each, so a
     task's data fits in executor memory and sorts spill rarely. The shuffle
-    starts with at least two waves of tasks and at most
-    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces small
-    partitions and splits skewed ones around the same target size.
+    starts with at least two waves of tasks; adaptive execution then coalesces
+    small partitions and splits skewed ones around the same target size.
     """
     partitions = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
-    partitions = min(partitions, MAX_SHUFFLE_PARTITIONS)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -77,11 +75,17 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster-wide folder from ``spark.checkpoint.dir``."""
+    """The cluster-wide folder from ``spark.checkpoint.dir``. Where it is unset
+    but ``required``, a session on one machine gets a new temporary folder and
+    any other an error."""
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found and required:
+        if spark.sparkContext.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="marketlens-")
+            spark.sparkContext.setCheckpointDir(found)
+            return found
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return found.rstrip("/") if found else None
@@ -89,15 +93,11 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
 def lake_dir(spark: SparkSession) -> str:
     """Where feature tables are written: ``marketlens.lake.dir`` if set, else
-    a folder under ``spark.checkpoint.dir``, else under the session's
-    warehouse folder."""
+    a folder under the shared one."""
     found = spark.conf.get(LAKE_DIR_KEY, None)
     if found:
         return found.rstrip("/")
-    shared = shared_dir(spark, required=False)
-    if shared:
-        return f"{shared}/marketlens-lake"
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens-lake"
+    return f"{shared_dir(spark)}/marketlens-lake"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

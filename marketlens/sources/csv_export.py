@@ -43,9 +43,10 @@ def export_csv_catalog(spark: SparkSession, catalog: Mapping[str, DataFrame], ou
     skip = set(without_index)
 
     def export(name: str) -> DataFrame:
-        df = catalog[name]
-        export_table(df, f"{out_dir.rstrip('/')}/{name}.csv", with_index=name not in skip)
-        return (df.agg(F.count(F.lit(1)).alias("rows_written"))
+        path = f"{out_dir.rstrip('/')}/{name}.csv"
+        export_table(catalog[name], path, with_index=name not in skip)
+        written = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+        return (written.agg(F.count(F.lit(1)).alias("rows_written"))
                 .select(F.lit(name).alias("table_name"), "rows_written"))
 
     summaries = run_each(export, list(catalog))

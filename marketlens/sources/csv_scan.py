@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.concurrent import run_each
-from marketlens.sources.files import list_folder
+from marketlens.sources.files import first_line, list_folder
 from marketlens.sources.schemas import TABLE_SCHEMAS
 
 # Field values read as missing, in every column including text.
@@ -43,12 +43,39 @@ def _typed(column: str, kind: T.DataType) -> F.Column:
         return text.alias(column)
     if isinstance(kind, T.TimestampNTZType):
         return F.to_timestamp_ntz(text).alias(column)
+    if isinstance(kind, T.IntegralType):
+        # Tools that hold nullable integers as floats write 1 as 1.0.
+        text = F.regexp_replace(text, r"^([+-]?\d+)\.0*$", "$1")
     return text.cast(kind).alias(column)
 
 
+def _part_files(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a table, grouped by header line, so that columns are found
+    by name although part files order them differently."""
+    name = path.rstrip("/").rpartition("/")[2]
+    is_folder = dict(list_folder(spark, path.rstrip("/").rpartition("/")[0])).get(name, False)
+    files = [f"{path}/{entry}" for entry, inner in list_folder(spark, path)
+             if not inner and not entry.startswith(("_", "."))] if is_folder else [path]
+    groups: dict[str, list[str]] = {}
+    for file in files:
+        if header := first_line(spark, file):
+            groups.setdefault(header, []).append(file)
+    return list(groups.values()) or [[path]]
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One exported table with declared types where the name is known."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    """One exported table with declared types where the name is known. A column
+    that some part files lack is null in their rows."""
+    parts = [_read_alike(spark, files, name) for files in _part_files(spark, path)]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part, allowMissingColumns=True)
+    return table
+
+
+def _read_alike(spark: SparkSession, files: list[str], name: str) -> DataFrame:
+    """Files that have one header."""
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(files)
     declared = {f.name: f.dataType for f in TABLE_SCHEMAS.get(name, T.StructType()).fields}
     declared.setdefault(INDEX_COLUMN, T.LongType())
     has_own_ordinal = INDEX_COLUMN in raw.columns

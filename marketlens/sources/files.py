@@ -6,10 +6,30 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _opened(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path, fs = _opened(spark, folder)
+    return fs.exists(path)
+
+
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file; empty for an empty file."""
+    path, fs = _opened(spark, file)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     """(name, is_folder) of the entries directly inside ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _opened(spark, folder)
     return sorted((status.getPath().getName(), status.isDirectory())
                   for status in fs.listStatus(path))

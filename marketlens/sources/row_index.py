@@ -5,13 +5,12 @@ scan exposes both as metadata, rows are counted per file, each file gets the
 running count of the files before it as offset, and the index is offset plus
 the row's position in its file. For any other DataFrame the same is done per
 partition with the partition id and the position inside the partition. The
-offsets table has one row per file or partition; the planner broadcasts it
-when its measured size allows.
+table itself is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = "_unit"
@@ -37,13 +36,26 @@ def _partition_positions(df: DataFrame) -> DataFrame:
 
 
 def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """``df`` with a leading column ``name``: 0, 1, 2, ... in stored order."""
+    """``df`` with a leading column ``name``: 0, 1, 2, ... in stored order.
+
+    A frame that leaves out rows of its files has gaps in their positions, so it
+    is indexed by partition instead.
+    """
     positioned = _file_positions(df)
-    if positioned is None:
+    counts = None if positioned is None else _counts(positioned)
+    if counts is None or any(row.last + 1 != row.rows for row in counts):
         positioned = _partition_positions(df)
-    counts = positioned.groupBy(_UNIT).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_UNIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_UNIT, F.coalesce(F.sum("_rows").over(before), F.lit(0))
-                            .alias("_offset"))
-    indexed = positioned.join(offsets, _UNIT)
-    return indexed.select((F.col("_offset") + F.col(_POS)).alias(name), *df.columns)
+        counts = _counts(positioned)
+    # One entry per file or partition, so the map stays small beside the scan.
+    offsets, before = [], 0
+    for row in counts:
+        offsets += [F.lit(row.unit), F.lit(before)]
+        before += row.rows
+    offset = F.create_map(*offsets)[F.col(_UNIT)] if offsets else F.lit(0)
+    return positioned.select((offset + F.col(_POS)).cast("bigint").alias(name), *df.columns)
+
+
+def _counts(positioned: DataFrame) -> list:
+    """Rows and last position of each file or partition, in order."""
+    return (positioned.groupBy(F.col(_UNIT).alias("unit"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.max(_POS).alias("last")).orderBy("unit").collect())

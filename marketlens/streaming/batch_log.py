@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.files import list_folder
+from marketlens.sources.files import folder_exists, list_folder
 
 BATCH = "batch"
 DELETED = "deleted"
@@ -30,10 +30,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | Non
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batches present in the log (empty when it does not exist yet)."""
-    try:
-        entries = list_folder(spark, path)
-    except Exception:
+    if not folder_exists(spark, path):
         return []
+    entries = list_folder(spark, path)
     return sorted(int(name.split("=", 1)[1]) for name, is_dir in entries
                   if is_dir and name.startswith(f"{BATCH}="))
 

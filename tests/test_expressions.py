@@ -61,9 +61,9 @@ def test_what_if_null_share_always_kept(spark):
 
 
 def test_sizing_conf_bounds():
-    from marketlens.session import MAX_SHUFFLE_PARTITIONS, sizing_conf
+    from marketlens.session import sizing_conf
     small = sizing_conf(10 * 1024 ** 2, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = sizing_conf(100 * 1024 ** 4, total_cores=8000)
-    assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert huge["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     assert int(sizing_conf(1024 ** 4, total_cores=100)["spark.sql.shuffle.partitions"]) == 4096
