@@ -37,7 +37,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def with_running_total(df: DataFrame, group: str, order: str, ties: list[str], size: str,
-                       rows_per_block: int = 50_000) -> DataFrame:
+                       rows_per_block: int = 10_000) -> DataFrame:
     """Adds ``before``, the total of ``size`` over the rows of the same
     ``group`` that come earlier by ``order``.
 
