@@ -4,7 +4,9 @@ reviews arrive in batches.
 Each batch is applied once, identified by its id:
 
 1. the batch's rows are added to the received tables (``received/<table>``,
-   one folder per batch, replaced if the batch is re-run after a stop),
+   one folder per batch, numbered in the order of commits, whatever the
+   caller's ids are; a batch stopped before its commit leaves its number to
+   the next one, which replaces the folder),
    partitioned by a hash bucket of order_id;
 2. the order ids the batch touches, with their buckets, are collected from
    its three tables;
@@ -79,8 +81,10 @@ class OrderFeatureTable:
     def apply(self, batch_id: int, shop_orders: DataFrame, order_items: DataFrame,
               order_reviews: DataFrame) -> bool:
         """Apply one batch; False when it was applied before."""
-        if batch_id in self.committed():
+        done = self.committed()
+        if batch_id in done:
             return False
+        number = len(done)
         batch = {"shop_orders": shop_orders, "order_items": order_items,
                  "order_reviews": order_reviews}
         for name in TABLES:
@@ -88,10 +92,10 @@ class OrderFeatureTable:
             # adaptive execution splits a bucket that holds a hot order.
             frame = (batch[name].select(*TABLE_SCHEMAS[name].names, order_bucket(self.buckets))
                      .hint("rebalance", "bucket"))
-            write_batch(frame, self._path(f"received/{name}"), batch_id, partition_by="bucket")
+            write_batch(frame, self._path(f"received/{name}"), number, partition_by="bucket")
         touched = None
         for name in TABLES:
-            ids = (self._received_log(name).where(F.col("batch") == batch_id).select("bucket", "order_id")
+            ids = (self._received_log(name).where(F.col("batch") == number).select("bucket", "order_id")
                    .where(F.col("order_id").isNotNull()))
             touched = ids if touched is None else touched.unionByName(ids)
         touched = touched.distinct()
@@ -100,7 +104,7 @@ class OrderFeatureTable:
         changes = (touched.select("order_id").join(features, "order_id", "left")
                    .select(*TRAINING_COLUMNS,
                            F.col("wait_time").isNull().alias(DELETED)))
-        write_batch(changes, self._path("features"), batch_id)
+        write_batch(changes, self._path("features"), number)
         write_batch(self.spark.createDataFrame([(batch_id,)], "batch_id long"),
                     self._path("commits"), batch_id)
         return True
