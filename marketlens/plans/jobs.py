@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (approx, geo, model, orders, payments, products, reports,
-                                  reviews, sellers, stats, what_if)
+                                  reviews, sellers, sentiment, stats, what_if)
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 from marketlens.sources.csv_export import export_csv_catalog
@@ -381,6 +381,13 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
                                     model_path=f"{output_dir(spark, source_dir)}/review_score_model")
 
 
+def review_text_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How positive the written reviews of each seller and product read."""
+    catalog = load_catalog(spark, source_dir)
+    labelled = materialize(sentiment.labelled_reviews(catalog["order_reviews"]), spark, "labelled_reviews", source_dir)
+    return sentiment.sentiment_by_subject(sentiment.with_sentiment(labelled), catalog["order_items"])
+
+
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid total against price plus freight per order."""
     return payments.order_payment_reconciliation(load_catalog(spark, source_dir))
