@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import approx, orders, stats
 from marketlens.plans import jobs
 from marketlens.sources.catalog import load_catalog
+from tests.student_t import student_t_two_sided
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def _ols_brute(y, X):
     s2 = resid @ resid / dof
     se = np.sqrt(np.diag(s2 * np.linalg.inv(X.T @ X)))
     t = beta / se
-    p = [stats.student_t_two_sided(v, dof) for v in t]
+    p = [student_t_two_sided(v, dof) for v in t]
     return beta, se, t, np.array(p)
 
 
@@ -50,8 +51,8 @@ def test_feature_regression_matches_numpy(spark, sf001, training):
 
 def test_student_t_tail():
     # t = 2.228 with 10 degrees of freedom is the two-sided 5% point.
-    assert math.isclose(stats.student_t_two_sided(2.228138852, 10), 0.05, rel_tol=1e-6)
-    assert math.isclose(stats.student_t_two_sided(0.0, 7), 1.0, rel_tol=1e-12)
+    assert math.isclose(student_t_two_sided(2.228138852, 10), 0.05, rel_tol=1e-6)
+    assert math.isclose(student_t_two_sided(0.0, 7), 1.0, rel_tol=1e-12)
 
 
 def _logit_brute(y, X, iterations=50):
