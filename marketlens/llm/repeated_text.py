@@ -26,11 +26,18 @@ from marketlens.llm.tables import numbered, read, written
 MATCH = 100
 TRIGGER = 50
 SEGMENT = 2 ** 20
+# Bytes of short texts that are hashed together.
+TOGETHER = 2 ** 17
 PLACE_BITS = np.uint64(2 ** 21 - 1)
 # Rows of a map task that are compared with each other before they are sent on.
 GATHERED = 2 ** 19
 CROWD = 64
 
+# A run of starts as one number; a phrase has at most 51 starts.
+RUN_STEP = 64
+PACKED_RUN = f"start * {RUN_STEP} + count"
+NONE = np.empty(0, np.int64)
+
 CANDIDATE, REPEATED, EDGE = 0, 1, 2
 COLUMNS = ("key", "name", "doc", "row", "start", "count")
 GROUPED = ("bucket int, kind int, key array<long>, name array<long>, ref array<int>, start array<int>, "
@@ -43,25 +50,88 @@ def strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return half, joined(half[:-TRIGGER], half[TRIGGER:])
 
 
-def phrases(text: bytes) -> np.ndarray:
-    """The phrases of a text: rows of key (its trigger's hash), name (a hash of
-    the phrase and the text up to ``MATCH`` bytes from its last start), start
-    and count of the strings that begin in it. Each start is in one phrase."""
-    found = []
-    for begin in range(0, max(1, len(text) - MATCH + 1), SEGMENT):
-        data = np.frombuffer(text, np.uint8, min(len(text) - begin, SEGMENT + MATCH - 1), begin)
-        if len(data) < MATCH:
-            break
-        half, whole = strings(data)
-        # The low bits hold the place, so the first of equal hashes is the least.
-        placed = (half & ~PLACE_BITS) | np.arange(len(half), dtype=np.uint64)
-        trigger = (sliding_least(placed, MATCH - TRIGGER + 1) & PLACE_BITS).astype(np.int64)
-        first = np.flatnonzero(np.append(True, trigger[1:] != trigger[:-1]))
-        count = np.diff(np.append(first, len(trigger)))
-        at = trigger[first]
-        name = joined(whole[first], whole[first + count - 1]) + ((at - first) * 64 + count).astype(np.uint64)
-        found.append(np.stack([half[at].view(np.int64), mixed(name).view(np.int64), first + begin, count]))
-    return np.concatenate(found, 1) if found else np.empty((4, 0), np.int64)
+def content(text: pa.StringScalar) -> memoryview:
+    """The UTF-8 bytes of a text; a null one has none."""
+    return memoryview(text.as_buffer() or b"")
+
+
+def phrases(pieces: list[memoryview]) -> dict[str, np.ndarray]:
+    """The phrases of pieces of text, each of ``MATCH`` bytes or more: piece,
+    key (its trigger's hash), name (a hash of the phrase and the text up to
+    ``MATCH`` bytes from its last start), start in the piece and count of the
+    strings that begin in it. Each start is in one phrase. Many pieces are
+    hashed together, as most texts are short."""
+    sizes = np.array([len(piece) for piece in pieces])
+    begins = np.cumsum(sizes) - sizes
+    half, whole = strings(np.frombuffer(b"".join(pieces), np.uint8))
+    # The low bits hold the place, so the first of equal hashes is the least.
+    placed = (half & ~PLACE_BITS) | np.arange(len(half), dtype=np.uint64)
+    trigger = (sliding_least(placed, MATCH - TRIGGER + 1) & PLACE_BITS).astype(np.int64)
+    new = np.append(True, trigger[1:] != trigger[:-1])
+    new[begins] = True
+    new[begins[1:] - MATCH + 1] = True  # from here on strings would cross into the next piece
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(new)))
+    piece = np.searchsorted(begins, first, "right") - 1
+    inside = first + MATCH <= begins[piece] + sizes[piece]
+    first, count, piece = first[inside], count[inside], piece[inside]
+    at = trigger[first]
+    name = joined(whole[first], whole[first + count - 1]) + ((at - first) * RUN_STEP + count).astype(np.uint64)
+    return {"piece": piece, "key": half[at].view(np.int64), "name": mixed(name).view(np.int64),
+            "start": first - begins[piece], "count": count}
+
+
+def parsed(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The phrases of all texts of a batch of row, doc_id and text."""
+    row, doc = batch.column("row").to_numpy(), ids(batch)
+    pieces, of, begins, held = [], [], [], 0
+
+    def found() -> dict[str, np.ndarray]:
+        rows = phrases(pieces)
+        piece = rows.pop("piece")
+        text = np.array(of)[piece]
+        return rows | {"start": rows["start"] + np.array(begins)[piece], "doc": doc[text], "row": row[text]}
+
+    for n, text in enumerate(batch.column("text")):
+        text = content(text)
+        for begin in range(0, len(text) - MATCH + 1, SEGMENT):
+            pieces.append(text[begin:begin + SEGMENT + MATCH - 1])
+            of.append(n)
+            begins.append(begin)
+            held += len(pieces[-1])
+            if held >= TOGETHER:
+                yield found()
+                pieces, of, begins, held = [], [], [], 0
+    if pieces:
+        yield found()
+
+
+def spelled(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """Every string that begins in the edges of a batch of row, doc_id, text and
+    edges."""
+    row, doc = batch.column("row").to_numpy(), ids(batch)
+    edges, texts = batch.column("edges"), [content(text) for text in batch.column("text")]
+    of = np.repeat(np.arange(len(batch)), edges.value_lengths().to_numpy())
+    starts, counts = np.divmod(edges.flatten().to_numpy(), RUN_STEP)
+    sizes = counts + MATCH - 1
+    for here in np.split(np.arange(len(of)), np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1):
+        if not len(here):
+            continue
+        count = counts[here]
+        half, whole = strings(np.frombuffer(b"".join(
+            texts[of[n]][starts[n]:starts[n] + sizes[n]] for n in here), np.uint8))
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(np.cumsum(sizes[here]) - sizes[here], count) + nth
+        other = mixed(half[at] ^ (half[at + TRIGGER] << np.uint64(1)))
+        text = np.repeat(of[here], count)
+        # All strings are candidates of one name: whichever is later is repeated.
+        yield {"key": (whole[at] ^ other).view(np.int64), "name": other.view(np.int64), "start": np.repeat(starts[here], count) + nth,
+               "count": np.ones(len(at), np.int64), "doc": doc[text], "row": row[text]}
+
+
+def ids(batch: pa.RecordBatch) -> np.ndarray:
+    """The doc_ids of a batch, null ones above all others."""
+    return batch.column("doc_id").fill_null(2 ** 63 - 1).to_numpy()
 
 
 def sorted_groups(rows: dict[str, np.ndarray]) -> tuple[dict, np.ndarray, np.ndarray]:
@@ -170,37 +240,26 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     """row, start and count: runs of starts of strings that begin earlier too,
     in documents of row, doc_id and text."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = 2 ** 63 - 1
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[dict]:
-            for batch in batches:
-                for row, doc_id, text in zip(*batch.columns):
-                    key, name, start, count = phrases((text.as_py() or "").encode())
-                    doc = last if doc_id.as_py() is None else doc_id.as_py()
-                    yield {"key": key, "name": name, "start": start, "count": count,
-                           "doc": np.full(len(key), doc), "row": np.full(len(key), row.as_py())}
-        return compared(found(), buckets)
+        return compared((part for batch in batches for part in parsed(batch)), buckets)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[dict]:
-            for batch in batches:
-                for row, doc_id, text, edges in zip(*batch.columns):
-                    text = text.as_py().encode()
-                    for edge in edges.as_py():
-                        half, whole = strings(np.frombuffer(text, np.uint8, edge["count"] + MATCH - 1, edge["start"]))
-                        other = mixed(half[:len(whole)] ^ (half[TRIGGER:] << np.uint64(1)))
-                        doc = last if doc_id.as_py() is None else doc_id.as_py()
-                        ones = np.ones(len(whole), np.int64)
-                        # All strings are candidates of one name: whichever is later is repeated.
-                        yield {"key": whole.view(np.int64) ^ other.view(np.int64), "name": other.view(np.int64),
-                               "start": edge["start"] + np.arange(len(whole)), "count": ones, "doc": doc * ones, "row": row.as_py() * ones}
-        return compared(found(), buckets)
+        return compared((part for batch in batches for part in spelled(batch)), buckets)
 
     told = written(later_strings(docs.mapInArrow(parse, GROUPED)), "phrases")
-    edges = told.where("edge").groupBy("row").agg(F.collect_set(F.struct("start", "count")).alias("edges"))
-    spelled = docs.join(edges, "row").select("row", "doc_id", "text", "edges").mapInArrow(spell_out, GROUPED)
-    return (told.where("not edge").union(later_strings(spelled).where("not edge"))).select("row", "start", "count")
+    edges = told.where("edge").groupBy("row").agg(F.collect_set(F.expr(PACKED_RUN)).alias("edges"))
+    spelled_out = docs.join(edges, "row").select("row", "doc_id", "text", "edges").mapInArrow(spell_out, GROUPED)
+    return (told.where("not edge").union(later_strings(spelled_out).where("not edge"))).select("row", "start", "count")
+
+
+def removed_spans(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes that repeated strings cover begin and end, as maximal
+    runs of bytes, from packed runs of starts."""
+    start, count = np.divmod(np.sort(runs), RUN_STEP)
+    upto = np.maximum.accumulate(start + count + MATCH - 1)
+    apart = np.flatnonzero(start[1:] > upto[:-1])
+    return start[np.append(0, apart + 1)], upto[np.append(apart, len(upto) - 1)]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -215,29 +274,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, starts in zip(*batch.columns):
-                text = (text.as_py() or "").encode()
-                spans = []
-                for run in sorted(starts.as_py() or [], key=lambda run: run["start"]):
-                    end = run["start"] + run["count"] + MATCH - 1
-                    if spans and run["start"] <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(end, spans[-1]["end"])
-                    else:
-                        spans.append({"start": run["start"], "end": end})
-                kept, at = hashlib.sha256(), 0
-                for span in spans:
-                    kept.update(text[at:span["start"]])
-                    at = span["end"]
+            sizes, digests, spans = [], [], []
+            for text, starts in zip(batch.column("text"), batch.column("starts")):
+                text, kept, at = content(text), hashlib.sha256(), 0
+                begins, ends = removed_spans(starts.values.to_numpy()) if starts.is_valid else (NONE, NONE)
+                for begin, end in zip(begins.tolist(), ends.tolist()):
+                    kept.update(text[at:begin])
+                    at = end
                 kept.update(text[at:])
-                rows.append((doc_id.as_py(), len(text), sum(span["end"] - span["start"] for span in spans), len(spans), kept.hexdigest(), spans))
-            span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), span)
-            yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
+                sizes.append((len(text), int((ends - begins).sum()), len(begins)))
+                digests.append(kept.hexdigest())
+                spans.append((begins, ends))
+            n_bytes, n_removed, n_spans = np.array(sizes, np.int64).reshape(-1, 3).T
+            places = [np.concatenate([NONE, *(span[side] for span in spans)]) for side in (0, 1)]
+            listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_spans)), pa.int32()),
+                                              pa.StructArray.from_arrays([pa.array(place) for place in places], ["start", "end"]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, (n_bytes, n_removed, n_spans)), pa.array(digests, pa.string()), listed],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     docs = numbered(docs.select("doc_id", "text"))[0].select("row", "doc_id", "text")
-    starts = repeated_starts(docs).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("starts"))
+    starts = repeated_starts(docs).groupBy("row").agg(F.collect_list(F.expr(PACKED_RUN)).alias("starts"))
     return (docs.join(starts, "row", "left").select("doc_id", "text", "starts")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                 "spans array<struct<start: long, end: long>>"))
