@@ -194,3 +194,26 @@ def seller_state_summary(seller_training: DataFrame) -> DataFrame:
         F.avg("months_active").alias("mean_months_active"),
         F.avg("share_of_one_stars").alias("mean_share_of_one_stars"),
         F.avg("review_score").alias("mean_review_score"))
+
+
+def dashboard_cube(catalog) -> DataFrame:
+    """Lines, orders, persons and revenue per purchase month, customer state
+    and product category, with every subtotal and the grand total.
+
+    Lines are summed per (order, category) before the cube multiplies the rows
+    by its eight levels.
+    """
+    lines = (catalog["order_items"].join(english_categories(catalog), "product_id", "left")
+             .groupBy("order_id", F.coalesce("category", F.lit("unknown")).alias("category"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("amount")))
+    orders = catalog["shop_orders"].select("order_id", "customer_id", _purchase_month())
+    persons = catalog["customers"].select("customer_id", "customer_unique_id", "customer_state")
+    levels = {"month": "purchase_month", "state": "customer_state", "category": "category"}
+    cube = (lines.join(orders, "order_id").join(persons, "customer_id").cube(*levels.values()).agg(
+        F.concat_ws("+", *(F.when(F.grouping(column) == 0, F.lit(name)) for name, column in levels.items())).alias("level"),
+        F.sum("lines").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("customers"),
+        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("revenue")))
+    level = F.when(F.col("level") == "", F.lit("total")).otherwise(F.col("level"))
+    return cube.where("items > 0").select(level.alias("level"), *levels.values(), "items", "orders", "customers", "revenue")

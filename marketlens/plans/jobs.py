@@ -15,8 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (approx, geo, model, orders, payments, products, reports,
-                                  reviews, sellers, sentiment, stats, what_if)
+from marketlens.operators import (approx, baskets, customers, geo, model, orders, payments, places,
+                                  products, reports, reviews, sellers, sentiment, stats, track_record,
+                                  what_if)
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 from marketlens.sources.csv_export import export_csv_catalog
@@ -398,6 +399,40 @@ def profit_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
     return what_if.profit_what_if(sellers.seller_training(load_catalog(spark, source_dir)))
 
 
+# Customers, places and baskets
+
+def customer_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person with an order; written to the lake."""
+    table = customers.customer_training(load_catalog(spark, source_dir))
+    return write_table(table, spark, "customer_features", source_dir)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy in later months."""
+    return customers.customer_cohort_retention(load_catalog(spark, source_dir))
+
+
+def seller_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with its seller's record up to then; written to the lake."""
+    table = track_record.seller_track_record(load_catalog(spark, source_dir))
+    return write_table(table, spark, "seller_track_record", source_dir)
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by month, state and category with all subtotals; written to the lake."""
+    return write_table(reports.dashboard_cube(load_catalog(spark, source_dir)), spark, "dashboard", source_dir)
+
+
+def place_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One standard city and state per zip prefix; written to the lake."""
+    return write_table(places.place_directory(load_catalog(spark, source_dir)), spark, "places", source_dir)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(load_catalog(spark, source_dir))
+
+
 # Sources
 
 def catalog_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
