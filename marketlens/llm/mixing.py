@@ -134,7 +134,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     taken = words_taken(rows.select(F.col(row).alias("row"), "doc_id", "source", "text"), **settings)
     copies = taken.select(F.col("row").alias(row), F.explode(
         F.array_repeat(F.lit(0), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int"))))
-    return rows.join(copies.select(row), row).select(*docs.columns)
+    return rows.join(copies.select(row), row).drop(row)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

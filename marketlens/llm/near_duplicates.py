@@ -268,7 +268,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     smallest doc_id, and all documents without words."""
     rows, row = numbered(docs)
     firsts = grouped_rows(rows.select(F.col(row).alias("row"), "doc_id", "text")).where("first").select(F.col("row").alias(row))
-    return rows.join(firsts, row, "left_semi").select(*docs.columns)
+    return rows.join(firsts, row, "left_semi").drop(row)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,12 +27,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number per row, and the column's name, which is none of
     theirs. The numbers are the same on each read of a stored table."""
-    name = "row"
-    while name in docs.columns:
-        name += "_"
+    name = unused_name(docs, "row")
     return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 

@@ -13,7 +13,7 @@ from marketlens.llm import (decontamination, mixing, near_duplicates, quality, r
                             syncmers)
 from marketlens.llm.tables import numbered
 
-DOCS = "doc_id long, text string, source string, row string, score string"
+DOCS = "doc_id long, text string, source string, Row string, `score.x` string"
 
 
 def made_up_texts():
@@ -152,7 +152,7 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert (taken.taken <= 2 * taken["size"]).all()
     again = mixing.words_taken(numbers.repartition(7), block_words=64).toPandas()
     assert sorted(zip(again.row, again.taken)) == sorted(zip(taken.row, taken.taken))
-    assert mixing.mixed_documents(docs).columns == docs.columns
+    assert mixing.mixed_documents(docs).columns == near_duplicates.one_per_group(docs).columns == docs.columns
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
