@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, mixing, near_duplicates, quality, sharding
-from marketlens.llm.tables import read, written
+from marketlens.llm.tables import read, unused_name, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    score = "quality_score"
-    while score in docs.columns:
-        score += "_"
+    score = unused_name(docs, "quality_score")
     model = quality.fit_quality(docs, read(spark, source_dir, "labels"))
-    return quality.with_quality(docs, model, score).where(F.col(score) >= quality.THRESHOLD).select(*docs.columns)
+    return quality.with_quality(docs, model, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
