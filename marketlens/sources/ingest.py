@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.csv_scan import write_catalog
@@ -41,19 +42,26 @@ def list_jdbc_tables(spark: SparkSession, url: str, properties: dict,
     return [row[0] for row in listing.select(listing.columns[0]).collect()]
 
 
+def split_column(schema: T.StructType) -> str | None:
+    """The column that a table's read is split by where none is named: its
+    first one of whole numbers."""
+    return next((field.name for field in schema if isinstance(field.dataType, T.IntegralType)), None)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
-                    partition_column: str | None = None, num_partitions: int = 1) -> DataFrame:
-    """A whole table over JDBC; with a numeric partition column the read is
-    split into ``num_partitions`` range queries between its bounds."""
-    if not partition_column or num_partitions <= 1:
-        return spark.read.jdbc(url, table, properties=properties)
-    bounds = (spark.read.jdbc(url, table, properties=properties)
-              .agg(F.min(partition_column), F.max(partition_column)).first())
-    if bounds[0] is None:
-        return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds[0]),
-                           upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
-                           properties=properties)
+                    partition_column: str | None = None, num_partitions: int = 8) -> DataFrame:
+    """A whole table over JDBC, split into ``num_partitions`` range queries
+    between the bounds of ``partition_column`` or else of ``split_column``. A
+    table without whole numbers is read in one task: name a date column."""
+    whole = spark.read.jdbc(url, table, properties=properties)
+    column = partition_column or split_column(whole.schema)
+    if column is None or num_partitions <= 1:
+        return whole
+    low, high = whole.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    if low is None:
+        return whole
+    return (spark.read.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=num_partitions)
+            .jdbc(url, table, properties=properties))
 
 
 def ingest_jdbc(spark: SparkSession, url: str, properties: dict, listing_query: str,

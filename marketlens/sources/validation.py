@@ -11,10 +11,9 @@ Rules, one count per table and rule (0 where a rule does not apply):
   status, or a coordinate out of range;
 * time_order: a carrier or delivery stamp before the purchase.
 
-Each table is tagged with one flag per row rule and written once; counts,
-quarantine and clean tables are read from that copy. Repeated rows are
-found by grouping whole rows, so even a hot group of copies is combined
-map-side instead of landing on one task.
+Each table is tagged with one flag per row rule, grouped by whole rows and
+written once; counts, quarantine and clean tables are read from that copy. A
+hot group of copies is combined map-side instead of landing on one task.
 """
 
 from __future__ import annotations
@@ -107,45 +106,32 @@ def tag_rows(catalog, name: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, catalog, out_dir: str) -> DataFrame:
     """Counts per (table, rule); writes ``<out>/quarantine`` (table_name,
-    rule, the row as JSON, occurrences) and ``<out>/clean/<table>`` (rows
+    rule, the row as JSON, and how often it breaks the rule) and ``<out>/clean/<table>`` (rows
     breaking no rule, one copy of repeated rows)."""
     out_dir = out_dir.rstrip("/")
 
     def check(name: str):
         columns = catalog[name].columns
-        tagged_path = f"{out_dir}/tagged/{name}"
-        tag_rows(catalog, name).write.mode("overwrite").parquet(tagged_path)
-        tagged = spark.read.parquet(tagged_path)
-        groups = (tagged.groupBy(*columns)
-                  .agg(F.count(F.lit(1)).alias("copies"),
-                       *[F.max(r).alias(r) for r in ROW_RULES]))
-        # Identical rows carry identical flags, so every count comes from the
-        # grouped rows: stored rows are the summed copies, distinct rows the
-        # groups.
-        count = (groups.agg(
-            *[F.sum(F.when(F.col(r), F.col("copies")).otherwise(F.lit(0))).alias(r)
-              for r in ROW_RULES],
-            F.sum("copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-            .select(F.lit(name).alias("table_name"),
-                    *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in ROW_RULES],
-                    F.coalesce(F.col("_rows") - F.col("_distinct"), F.lit(0))
-                    .cast("bigint").alias("repeated_row")))
-        row_json = F.to_json(F.struct(*columns))
-        held = [tagged.where(F.col(rule)).select(
-            F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-            row_json.alias("record"), F.lit(1).cast("bigint").alias("occurrences"))
-            for rule in ROW_RULES]
-        held.append(groups.where(F.col("copies") > 1).select(
-            F.lit(name).alias("table_name"), F.lit("repeated_row").alias("rule"),
-            row_json.alias("record"), (F.col("copies") - 1).alias("occurrences")))
+        grouped_path = f"{out_dir}/grouped/{name}"
+        # Identical rows carry identical flags, so the grouped rows tell all.
+        (tag_rows(catalog, name).groupBy(*columns)
+         .agg(F.count(F.lit(1)).alias("copies"), *[F.max(r).alias(r) for r in ROW_RULES])
+         .write.mode("overwrite").parquet(grouped_path))
+        groups = spark.read.parquet(grouped_path)
+        violations = {r: F.when(F.col(r), F.col("copies")).otherwise(F.lit(0)) for r in ROW_RULES}
+        violations["repeated_row"] = F.col("copies") - 1
+        count = groups.agg(*[F.coalesce(F.sum(violations[r]), F.lit(0)).cast("bigint").alias(r) for r in RULES])
+        broken = F.filter(F.array(*[F.struct(F.lit(r).alias("rule"), violations[r].cast("bigint").alias("occurrences"))
+                                    for r in RULES]), lambda found: found["occurrences"] > 0)
+        held = (groups.select(F.to_json(F.struct(*columns)).alias("record"), F.explode(broken).alias("broken"))
+                .select(F.lit(name).alias("table_name"), "broken.rule", "record", "broken.occurrences"))
         clean = groups.where(~_any([F.col(r) for r in ROW_RULES])).select(*columns)
         clean.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
-        return count, held
+        return count.select(F.lit(name).alias("table_name"), *RULES), held
 
     results = run_each(check, list(catalog))
     counts = [count for count, _ in results]
-    quarantine = [frame for _, held in results for frame in held]
-    union_all(quarantine).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    union_all([held for _, held in results]).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     wide = union_all(counts)
     stacked = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations"))
                         for r in RULES])

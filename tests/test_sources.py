@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.csv_export import export_csv_catalog, export_table
 from marketlens.sources.csv_scan import load_csv_folder_to_lake, scan_csv_catalog
-from marketlens.sources.ingest import ingest_catalog
+from marketlens.sources.ingest import ingest_catalog, split_column
 from marketlens.sources.row_index import with_row_index
 from marketlens.sources.schemas import TABLE_SCHEMAS
 from marketlens.sources.validation import validate_catalog
@@ -162,3 +162,8 @@ def test_export_then_scan_returns_the_source_rows(spark, sf0001):
         if name != "order_reviews":
             ordinals = sorted(r[0] for r in scanned[name].select("row_ordinal").collect())
             assert ordinals == list(range(df.count()))
+
+
+def test_database_reads_split_by_the_first_whole_number():
+    assert split_column(TABLE_SCHEMAS["order_items"]) == "order_item_id"
+    assert split_column(TABLE_SCHEMAS["product_category_name_translation"]) is None
