@@ -6,10 +6,16 @@ so a replayed batch changes nothing. The current table is, per key, the row
 of the highest batch; rows may carry a ``deleted`` flag that removes the key.
 Reading resolves the latest row per key with one aggregate (``max_by``),
 combined map-side, so a hot key never lands whole on one task.
+
+``compact`` writes that table down as a snapshot, ``<path>/latest-<id>-<name>``.
+Later reads take the newest finished snapshot and only the batches after it.
+Older folders stay until the lake's retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from marketlens.sources.files import folder_exists, list_folder
 
 BATCH = "batch"
 DELETED = "deleted"
+SNAPSHOT = "latest"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
@@ -45,10 +52,36 @@ def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(f"{path.rstrip('/')}/{BATCH}=*")
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The last batch that a finished snapshot covers, and its folder."""
+    path = path.rstrip("/")
+    found = sorted(((int(name.split("-")[1]), f"{path}/{name}") for name, is_dir in list_folder(spark, path)
+                    if is_dir and name.startswith(f"{SNAPSHOT}-")), reverse=True)
+    return next((each for each in found if folder_exists(spark, f"{each[1]}/_SUCCESS")), None)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Write the current table, one row per key, for later reads to start
+    from. A run that stops halfway leaves a folder that no read looks at."""
+    batches, done = batch_ids(spark, path), newest_snapshot(spark, path)
+    if batches and (done is None or done[0] < batches[-1]):
+        read_latest(spark, path, keys, batches[-1]).write.parquet(
+            f"{path.rstrip('/')}/{SNAPSHOT}-{batches[-1]}-{uuid.uuid4().hex[:8]}")
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
     """The current table: per key, the row of the latest batch, without
-    deleted keys and without the bookkeeping columns."""
+    deleted keys and without the bookkeeping columns; as it was after batch
+    ``upto``, if given, which no snapshot may be newer than."""
     log = read_log(spark, path)
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= upto)
+    snapshot = newest_snapshot(spark, path)
+    if snapshot is not None:
+        settled = spark.read.parquet(snapshot[1]).withColumn(BATCH, F.lit(snapshot[0]))
+        if DELETED in log.columns:
+            settled = settled.withColumn(DELETED, F.lit(False))
+        log = log.where(F.col(BATCH) > snapshot[0]).unionByName(settled)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), BATCH).alias("_row"))

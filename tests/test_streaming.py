@@ -2,6 +2,7 @@
 the split into batches, and survive stops and replays."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -138,3 +139,28 @@ def test_stream_keeps_running_on_a_processing_time_trigger(spark):
         query.stop()
     got = {r.order_id: r.review_score for r in first_reviews_table(spark, output).collect()}
     assert got == {"o1": 4, "o2": 1}
+
+
+def test_compacted_log_reads_the_same(spark):
+    from marketlens.streaming.batch_log import compact, read_latest, write_batch
+
+    path = tempfile.mkdtemp(prefix="batch-log-")
+
+    def add(batch, *rows):
+        write_batch(spark.createDataFrame(rows, "key string, value long, deleted boolean"), path, batch)
+
+    def current():
+        return {tuple(row) for row in read_latest(spark, path, ["key"]).collect()}
+
+    add(0, ("a", 1, False), ("b", 1, False), ("c", 1, False))
+    add(1, ("a", 2, False), ("b", None, True))
+    compact(spark, path, ["key"])
+    compact(spark, path, ["key"])
+    snapshots = [name for name in os.listdir(path) if name.startswith("latest-")]
+    assert len(snapshots) == 1 and spark.read.parquet(f"{path}/{snapshots[0]}").count() == 2
+    assert current() == {("a", 2), ("c", 1)}
+    os.mkdir(f"{path}/latest-2-stopped")
+    add(2, ("b", 3, False), ("c", None, True))
+    assert current() == {("a", 2), ("b", 3)}
+    compact(spark, path, ["key"])
+    assert current() == {("a", 2), ("b", 3)}
