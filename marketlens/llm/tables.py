@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Numbers set aside for the rows of one file.
+FILE_ROWS = 2 ** 40
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -37,9 +40,22 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number per row, and the column's name, which is none of
-    theirs. The numbers are the same on each read of a stored table."""
+    theirs.
+
+    Rows of a stored table are numbered by their file and their place in it. So
+    each read gives them the same numbers, however the files are split among
+    tasks. Other rows are written with their numbers and read from that copy.
+    Rows made from a table's by exploding them must be written before.
+    """
     name = unused_name(docs, "row")
-    return docs.withColumn(name, F.monotonically_increasing_id()), name
+    file, place = (unused_name(docs, column) for column in ("file_path", "row_index"))
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+    except AnalysisException:
+        return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    paths = sorted(path for path, in placed.select(file).distinct().collect())
+    begins = docs.sparkSession.createDataFrame([(path, n * FILE_ROWS) for n, path in enumerate(paths)], f"{file} string, {name} long")
+    return (placed.join(F.broadcast(begins), file).withColumn(name, F.col(name) + F.col(place)).drop(file, place)), name
 
 
 def with_running_total(df: DataFrame, group: str, order: str, ties: list[str], size: str,

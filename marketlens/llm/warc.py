@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read
+from marketlens.llm.tables import numbered, read
 from marketlens.session import fresh_dir
 
 ARCHIVE_BYTES = 2 ** 30
@@ -36,11 +36,11 @@ def with_roles(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     page_id and row, and null where a payload is below ``min_revisit_bytes``.
     ``pages`` must be a stored table, as it is read twice."""
     payload = F.coalesce(F.col("html"), F.lit(""))
-    numbered = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"),
-                            F.monotonically_increasing_id().alias("row"))
-    firsts = (numbered.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+    rows = numbered(pages.select("page_id", "url", "html"))[0].select(
+        "page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"), "row")
+    firsts = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
               .agg(F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")).alias("first")))
-    return numbered.join(firsts, "digest", "left").select("page_id", "url", "html", "row", "first")
+    return rows.join(firsts, "digest", "left").select("page_id", "url", "html", "row", "first")
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, row: int, first: dict | None,

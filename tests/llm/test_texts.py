@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import (decontamination, mixing, near_duplicates, quality, repeated_text, sharding,
-                            syncmers)
+                            syncmers, warc)
 from marketlens.llm.tables import numbered
 
 DOCS = "doc_id long, text string, source string, Row string, `score.x` string"
@@ -40,6 +40,22 @@ def no_docs(stored):
     return stored([], DOCS, "none")
 
 
+def test_numbers_stay_when_files_are_split_anew(spark, docs):
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"))
+    tables = [numbered(docs.select("doc_id", "text"))[0], warc.with_roles(pages).select("page_id", "row")]
+    found = []
+    for parts in ("1", "50"):
+        spark.conf.set("spark.sql.files.minPartitionNum", parts)
+        try:
+            found.append([sorted(map(str, table.select("*").collect())) for table in tables])
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert found[0] == found[1]
+    assert tables[0].select("row").distinct().count() == docs.count()
+    unstored = numbered(spark.range(100).repartition(7))[0]
+    assert unstored.select("row").distinct().count() == 100
+
+
 def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda found: found[0].lower(), text or ""))
 
