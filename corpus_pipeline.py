@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from marketlens.llm import decontamination, mixing, near_duplicates, quality, sharding
 from marketlens.llm.tables import read, unused_name, written
 
+# Documents that share so many in 100 of their shingles are near duplicates.
+ALIKE = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
@@ -19,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return near_duplicates.one_per_group(docs)
+    return near_duplicates.one_per_group(docs, ALIKE)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -21,12 +21,14 @@ from marketlens.llm.tables import numbered, read, written
 
 SHINGLE = 5
 PERCENT = 85
-BANDS, ROWS = 16, 4
+ROWS = 4
 SAMPLES = 128
 BITS = 512
-# A sketch's estimate is within 0.15 of the true similarity but for one pair in
-# many thousands, as 128 samples have a standard error of 0.03.
-MARGIN = 0.15
+# The bands may miss this share of the pairs that are just alike enough.
+MISSED = 1e-5
+# Standard errors that a sketch's estimate may lie below the true similarity. At
+# 80 and at 85 in 100, this too passes over less than one pair in 100,000.
+ERRORS = 5.25
 BLOCK = 128
 
 CASE = np.arange(256, dtype=np.uint8)
@@ -74,13 +76,22 @@ def odd_sketch(least: np.ndarray) -> bytes:
     return np.packbits(np.bincount((mixed(least * FACTORS) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
 
 
-def most_differing_bits() -> int:
+def band_count(percent: int) -> int:
+    """Bands that it takes to find pairs of this similarity."""
+    bands = math.ceil(math.log(MISSED) / math.log(max(MISSED, 1 - (percent / 100) ** ROWS))) if percent > 0 else math.inf
+    if bands * ROWS > SAMPLES:
+        raise ValueError(f"{SAMPLES} samples are too few to find pairs that share {percent} in 100 shingles")
+    return bands
+
+
+def most_differing_bits(percent: int) -> int:
     """Bits that two sketches may differ in and still be worth a look."""
-    differing = 2 * SAMPLES * (1 - (PERCENT / 100 - MARGIN))
+    alike = percent / 100
+    differing = 2 * SAMPLES * (1 - alike + ERRORS * math.sqrt(alike * (1 - alike) / SAMPLES))
     return math.ceil(BITS / 2 * (1 - math.exp(-2 * differing / BITS)))
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, n_bands: int) -> DataFrame:
     """row, doc_id, node, n_shingles, bands and odd of every document (row,
     doc_id, text); ``node`` names its shingle set and is null without words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +102,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 least = samples(shingles)
                 names.append(set_name(shingles) if len(shingles) else None)
-                keys = windows(least[:BANDS * ROWS], ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)
+                keys = windows(least[:n_bands * ROWS], ROWS)[::ROWS] + np.arange(n_bands, dtype=np.uint64)
                 bands.append(keys.view(np.int64))
                 odd.append(odd_sketch(least))
             yield pa.RecordBatch.from_arrays(
@@ -128,10 +139,10 @@ def by_task(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[t
         yield task, rows
 
 
-def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The members of each task whose sketch is close to that of a member that
     they aren't yet grouped with."""
-    most = most_differing_bits()
+    most = most_differing_bits(percent)
     for task, rows in by_task(batches, ["node", "label", "odd"]):
         bits = np.frombuffer(b"".join(odd for _, _, odd in rows), np.uint64).reshape(len(rows), -1)
         label = np.unique([label for _, label, _ in rows], return_inverse=True)[1]
@@ -159,14 +170,14 @@ def common(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links among the members of each task, by their full sets: as many as it
     takes to connect those that belong together."""
     for _, rows in by_task(batches, ["node", "shingles"]):
         sets = [np.frombuffer(shingles, np.uint64) for _, shingles in rows]
         sizes = np.array([len(found) for found in sets], np.float64)
         both = common(sets).astype(np.float64)
-        linked = 100 * both >= PERCENT * (sizes[:, None] + sizes - both)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
         links, open_ = [], np.ones(len(rows), bool)
         for start in range(len(rows)):
             front = [start] if open_[start] else []
@@ -179,7 +190,7 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([link[n] for link in links], pa.binary()) for n in (0, 1)], ["one", "other"])
 
 
-def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between members (bucket, node, label, odd) of a bucket that have
     different labels.
 
@@ -193,9 +204,9 @@ def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
     placed = members.join(sizes, "bucket").select(F.explode(pairs).alias("task"), "node", "label", "odd")
-    worth = (placed.repartition("task").sortWithinPartitions("task").mapInArrow(may_link, "task long, node binary"))
+    worth = (placed.repartition("task").sortWithinPartitions("task").mapInArrow(lambda batches: may_link(batches, percent), "task long, node binary"))
     return (worth.join(sets, "node").repartition("task").sortWithinPartitions("task")
-            .mapInArrow(confirm, "one binary, other binary"))
+            .mapInArrow(lambda batches: confirm(batches, percent), "one binary, other binary"))
 
 
 def components(links: DataFrame, name: str) -> DataFrame:
@@ -219,11 +230,11 @@ def components(links: DataFrame, name: str) -> DataFrame:
             return labels
 
 
-def grouped_rows(docs: DataFrame) -> DataFrame:
+def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     """row, doc_id, n_shingles, component_id and ``first`` for documents of row,
     doc_id and text. ``first`` is true for one row of each group, that of the
     smallest doc_id, and for all documents without words."""
-    sketched = written(sketches(docs), "sketches")
+    sketched = written(sketches(docs, band_count(percent)), "sketches")
     by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     nodes = written(sketched.where("node is not null").groupBy("node")
                     .agg(F.min(by_id).alias("least"), F.first("bands").alias("bands"), F.first("odd").alias("odd")), "nodes")
@@ -235,10 +246,10 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     # First each node looks into one bucket: two copies that only have each
     # other choose the same one. What that leaves apart then meets in all buckets.
     chosen = members.groupBy("node").agg(F.min("bucket").alias("bucket"), F.first("odd").alias("odd")).withColumn("label", F.col("node"))
-    links = written(confirmed_links(chosen, sets), "links")
+    links = written(confirmed_links(chosen, sets, percent), "links")
     labels = components(links, "first")
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    labels = components(links.union(confirmed_links(labelled, sets)), "all")
+    labels = components(links.union(confirmed_links(labelled, sets, percent)), "all")
     grouped = nodes.select("node", "least").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = grouped.join(grouped.groupBy("label").agg(F.min("least").alias("head")), "label").select("node", "head")
     alone = F.col("node").isNull()
@@ -248,26 +259,27 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
                     (alone | (F.col("row") == F.col("head.row"))).alias("first")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
-    Documents are linked if their sets of 5-word shingles share at least 85 in
-    100 of their union. component_id is the smallest doc_id that links reach,
+    Documents are linked if their sets of 5-word shingles share at least
+    ``percent`` in 100 of their union. component_id is the smallest doc_id that links reach,
     and kept is true where that is the document's own. Documents without words
     are linked with nothing. Equal sets are one node of the search, so exact
     copies cost nothing; repeated rows each have their own row. A null doc_id is
     above all others. ``docs`` must be a stored table, as it is read twice.
     """
-    grouped = grouped_rows(numbered(docs.select("doc_id", "text"))[0])
+    grouped = grouped_rows(numbered(docs.select("doc_id", "text"))[0], percent)
     return grouped.select("doc_id", "n_shingles", "component_id",
                           F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that of the
     smallest doc_id, and all documents without words."""
     rows, row = numbered(docs)
-    firsts = grouped_rows(rows.select(F.col(row).alias("row"), "doc_id", "text")).where("first").select(F.col("row").alias(row))
+    grouped = grouped_rows(rows.select(F.col(row).alias("row"), "doc_id", "text"), percent)
+    firsts = grouped.where("first").select(F.col("row").alias(row))
     return rows.join(firsts, row, "left_semi").drop(row)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (decontamination, mixing, near_duplicates, quality, repeated_text, sharding,
                             syncmers, warc)
 from marketlens.llm.tables import numbered
@@ -83,6 +84,16 @@ def test_groups_match_all_pairs(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_alike_by_four_fifths(spark, stored):
+    words = [f"w{n}" for n in range(114)]
+    # 90 of the 110 shingles are in both.
+    table = stored([(1, " ".join(words[:104])), (2, " ".join(words[10:]))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.keep_one_of_each(spark, table, "").collect()] == [1]
+    assert near_duplicates.one_per_group(table, 85).count() == 2
+    for percent in (80, 85):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.band_count(percent) < 1e-5
+
+
 def test_large_bucket_meets_in_blocks(stored, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     base = [f"w{n}" for n in range(200)]
