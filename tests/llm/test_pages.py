@@ -33,6 +33,17 @@ def test_repeated_runs_go_where_markup_is_silent(stored):
     assert all(found[n] == f"page {n} tells of the number {n} and of nothing else at all" for n in range(4))
 
 
+def test_copies_of_a_page_keep_its_text(stored):
+    line = "all rights of this site are reserved by its many owners"
+    page = lambda n: f"<body><div>{line}</div><div>page {n} tells of the number {n} and of nothing else at all</div>"
+    rows = [(n, f"{scheme}://a.b/?q={n}", page(min(n, 3)), "", "") for n in range(3, 6) for scheme in ("http", "https")]
+    alone = main_text.extract_text(stored(rows, PAGES)).collect()
+    text = "page 3 tells of the number 3 and of nothing else at all"
+    assert [row.text for row in alone] == [f"{line}\n\n{text}"] * 6
+    among = main_text.extract_text(stored([*rows, (9, "http://a.b/9", page(9), "", "")], PAGES, "among")).collect()
+    assert sorted(row.text for row in among) == [text] * 6 + [text.replace("3", "9")]
+
+
 def test_longest_rule_decides(spark, stored):
     urls = {"http://www.Example.com/en/1?q": ("www.example.com/en/", "allow"), "https://a.example.com/en/": ("example.com/en/", "block"),
             "http://example.com/de/x#y": ("com/", "allow"), "http://x.net/fr/": ("net/fr/", "block"), "http://x.net/frx": (None, "allow"),
