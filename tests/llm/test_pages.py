@@ -24,6 +24,18 @@ def test_article_text_without_its_surroundings(stored):
     assert main_text.extract_text(stored([], PAGES, "none")).count() == 0
 
 
+def test_names_are_judged_whole():
+    kept = ['h2 id="related-work"', 'section id="social-history"', 'p title="hidden gems"', 'a href="/p?id=search-trees"',
+            'p data-note="class=ad"', 'div class="with-sidebar"', 'p aria-hidden="false"', 'div id="comments-on-method"', "h3 id=comments"]
+    gone = ['div class="ad"', 'div class="x related-posts"', "div class=site-footer", 'div id="comments"', "p hidden", 'div style="display: none"',
+            'div role="search"', 'span class="ad-slot-300x250"', 'ul class="share_buttons"', 'DIV CLASS="Cookie-Banner"']
+    for tag in kept + gone:
+        name = tag.split()[0]
+        for page in (f"<article><p>One</p><{tag}>Two</{name}><p>Three</p></article>", f"<p>One</p><{tag}>Two</{name}><p>Three</p>"):
+            assert " ".join(main_text.blocks(page)[1]) == ("One Two Three" if tag in kept else "One Three"), tag
+    assert main_text.blocks('<article><section id="search">One</section></article>')[1] == ["One"]
+
+
 def test_repeated_runs_go_where_markup_is_silent(stored):
     line = "all rights of this site are reserved by its many owners"
     rows = [(n, f"http://a.b/{n}", f"<body><div>{line}</div><div>page {n} tells of the number {n} and of nothing else at all</div>", "", "")
