@@ -2,12 +2,11 @@
 earlier in the corpus.
 
 The texts are parsed into phrases at trigger windows, those whose rolling hash
-is the least around them, so equal text is cut alike wherever it stands. In the
-order of the corpus' suffixes, all suffixes that begin in equal phrases with
-equal text behind them stay together; the dictionary of distinct phrases is
-enough to tell which of them came first. Only where phrases share a trigger but
-differ are suffixes compared one by one, and these are few, at the edges of
-repeated passages.
+is the least around them, so equal text is cut alike wherever it stands. Phrases
+are grouped by hashes of their trigger and of the text that their strings cover;
+in a group of equal ones, all but the first are repeated. Only where phrases
+share a trigger but differ are their strings compared one by one, and these are
+few, at the edges of repeated passages.
 """
 
 from __future__ import annotations
