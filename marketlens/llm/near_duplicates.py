@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashes import mixed, windows
@@ -190,20 +190,51 @@ def confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([pa.array([link[n] for link in links], pa.binary()) for n in (0, 1)], ["one", "other"])
 
 
-def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members (bucket, node, label, odd) of a bucket that have
-    different labels.
-
-    A bucket of more than ``BLOCK`` members is cut into blocks, and each pair of
-    blocks is a task of its own: all members meet, yet no task holds more than
-    two blocks. Only links that connect something new leave a task.
-    """
+def beside_neighbours(members: DataFrame) -> DataFrame:
+    """task, node, label and odd: members (bucket, node, label, odd) of a bucket
+    meet in tasks of up to two blocks of about ``BLOCK``, each block with the
+    next one. So a bucket of any size takes rows in proportion to its members."""
     sizes = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
              .where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-    placed = members.join(sizes, "bucket").select(F.explode(pairs).alias("task"), "node", "label", "odd")
+    places = F.when(F.col("blocks") <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.array(own, F.pmod(own + 1, F.col("blocks"))))
+    return (members.join(sizes, "bucket").withColumn("place", F.explode(places))
+            .select(F.xxhash64("bucket", "place").alias("task"), "node", "label", "odd"))
+
+
+def beside_other_labels(members: DataFrame) -> DataFrame:
+    """task, node, label and odd: all members (bucket, node, label, odd) of a
+    bucket that have different labels meet.
+
+    A label of more than ``BLOCK`` members in a bucket has blocks of its own,
+    which meet those of other labels but not each other. Small labels share
+    blocks, which all meet. Rows grow with the pairs that are still open, not
+    with the square of a group that is already one.
+    """
+    large = F.col("members") > BLOCK
+    buckets = (members.groupBy("bucket", "label").agg(F.count("*").alias("members")).groupBy("bucket")
+               .agg(F.count("*").alias("labels"), F.ceil(F.sum(F.when(large, 0).otherwise(F.col("members"))) / BLOCK).alias("shared"),
+                    F.collect_list(F.when(large, F.struct("label", F.ceil(F.col("members") / BLOCK).alias("blocks")))).alias("large"))
+               .where("labels > 1"))
+
+    def blocks(of: Column, count: Column) -> Column:
+        numbers = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
+        return F.transform(numbers, lambda number: F.xxhash64(of, number))
+
+    nobody = F.lit("").cast("binary")
+    own = F.filter("large", lambda group: group["label"] == F.col("label"))
+    block = F.when(F.size(own) > 0, F.xxhash64("label", F.pmod(F.xxhash64("node"), F.get(own, F.lit(0))["blocks"]))).otherwise(
+        F.xxhash64(nobody, F.pmod(F.xxhash64("node"), F.col("shared"))))
+    others = F.flatten(F.transform(F.filter("large", lambda group: group["label"] != F.col("label")),
+                                   lambda group: blocks(group["label"], group["blocks"])))
+    return (members.join(buckets, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.concat(blocks(nobody, F.col("shared")), others)))
+            .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "node", "label", "odd"))
+
+
+def confirmed_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between those that share a task and have different labels. Only
+    links that connect something new leave a task."""
     worth = (placed.repartition("task").sortWithinPartitions("task").mapInArrow(lambda batches: may_link(batches, percent), "task long, node binary"))
     return (worth.join(sets, "node").repartition("task").sortWithinPartitions("task")
             .mapInArrow(lambda batches: confirm(batches, percent), "one binary, other binary"))
@@ -244,12 +275,24 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     wanted = nodes.select("node", "least.row").join(members.select("node").distinct(), "node")
     sets = written(shingle_sets(docs.select("row", "text"), wanted), "shingles")
     # First each node looks into one bucket: two copies that only have each
-    # other choose the same one. What that leaves apart then meets in all buckets.
+    # other choose the same one.
     chosen = members.groupBy("node").agg(F.min("bucket").alias("bucket"), F.first("odd").alias("odd")).withColumn("label", F.col("node"))
-    links = written(confirmed_links(chosen, sets, percent), "links")
-    labels = components(links, "first")
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    labels = components(links.union(confirmed_links(labelled, sets, percent)), "all")
+    links = written(confirmed_links(beside_neighbours(chosen), sets, percent), "links")
+    # While crowded buckets hold several labels, one member of each looks for the
+    # others. What that leaves apart then meets in full.
+    while True:
+        labels = components(links, "some")
+        labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        undecided = (labelled.groupBy("bucket").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
+                     .where("low < high").select("bucket", "size"))
+        labelled = written(labelled.join(undecided, "bucket"), "undecided")
+        speakers = (labelled.where(F.col("size") > BLOCK).groupBy("bucket", "label")
+                    .agg(F.min(F.struct("node", "odd")).alias("one")).select("bucket", "label", "one.*"))
+        more = written(confirmed_links(beside_neighbours(speakers), sets, percent), "links")
+        if more.isEmpty():
+            break
+        links = links.union(more)
+    labels = components(links.union(confirmed_links(beside_other_labels(labelled), sets, percent)), "all")
     grouped = nodes.select("node", "least").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = grouped.join(grouped.groupBy("label").agg(F.min("least").alias("head")), "label").select("node", "head")
     alone = F.col("node").isNull()

@@ -221,3 +221,24 @@ def test_quality_of_held_out_documents(stored, no_docs):
     assert {row.held_out for row in scored.where("doc_id = 3").collect()} == {zlib.crc32(b"3") % 5 == 0}
     model = quality.fit_quality(no_docs, labels)
     assert {row.score for row in quality.with_quality(table, model).collect()} == {0.5}
+
+
+def test_placed_rows_follow_the_size_of_a_group(stored, monkeypatch):
+    placed = []
+    confirm = near_duplicates.confirmed_links
+
+    def counted(rows, *rest):
+        placed.append(rows.count())
+        return confirm(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", counted)
+    random.seed(8)
+    base, totals = [f"w{n}" for n in range(300)], []
+    for size in (500, 2000):
+        placed.clear()
+        rows = [(k, " ".join(f"x{k}" if n in changed else word for n, word in enumerate(base)))
+                for k in range(size) for changed in [random.sample(range(300), 3)]]
+        found = near_duplicates.near_duplicates(stored(rows, "doc_id long, text string", f"copies{size}"), 80).collect()
+        assert {row.component_id for row in found} == {0}
+        totals.append(sum(placed))
+    assert totals[1] < 6 * totals[0]
