@@ -84,3 +84,25 @@ def with_running_total(df: DataFrame, group: str, order: str, ties: list[str], s
             .join(offsets, [group, "block"])
             .withColumn("before", F.col("_offset") + F.col("_upto") - F.col(size))
             .drop("_upto", "_offset", "block"))
+
+
+def in_order(df: DataFrame, group: str, order: list[str], totals: list[str]) -> DataFrame:
+    """``df`` with ``before_<name>`` for each of ``totals``: its sum over the
+    rows of the same ``group`` that come earlier by ``order``, nulls first.
+
+    ``group`` must not be null. Rows are sorted across tasks and each range is
+    summed on its own; only one row per group and range is summed across
+    ranges. So a group that holds most of the table still runs on many tasks.
+    ``df`` is read twice: pass a stored table.
+    """
+    spot = F.monotonically_increasing_id()
+    ranges = written(df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                     .withColumn("_spot", spot).withColumn("_range", F.shiftright("_spot", 33)), "in-order")
+    inside = Window.partitionBy(group, "_range").orderBy("_spot").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(group, "_range").agg(*(F.sum(name).alias(f"_sum_{name}") for name in totals))
+    offsets = sums.select(group, "_range", *(F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_from_{name}") for name in totals))
+    upto = ranges.select("*", *((F.sum(name).over(inside) - F.col(name)).alias(f"_upto_{name}") for name in totals))
+    kept = [F.col(f"`{name}`") for name in df.columns]
+    return upto.join(offsets, [group, "_range"]).select(
+        *kept, *((F.col(f"_from_{name}") + F.col(f"_upto_{name}")).alias(f"before_{name}") for name in totals))
