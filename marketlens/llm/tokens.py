@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -78,6 +79,10 @@ def compiled(path: str) -> Automaton:
         left, right = number[left], number[right]
         if max(left, right) >= merged:
             raise ValueError(f"{path}: a merge uses a token before it is made")
+        if closed[right >> 3, row[left]] >> (right & 7) & 1:
+            # Its parts never meet, so nothing leads to the merged token.
+            closed[merged >> 3] |= 1 << (merged & 7)
+            continue
         if not ends[merged]:
             closed[:, row[merged]] = closed[:, row[right]]
         closed[right >> 3, row[left]] |= 1 << (right & 7)
@@ -91,9 +96,6 @@ def compiled(path: str) -> Automaton:
         entry.append(entries.setdefault(bits, len(entries)))
     inner = {token: ids[token] for token, end in zip(tokens, ends) if not end}
     last = {token[:len(token) - len(suffix)]: ids[token] for token, end in zip(tokens, ends) if end} if suffix else inner
-    for token in list(inner):
-        for end in range(1, len(token)):
-            inner.setdefault(token[:end], -1)
     size = max(ids.values()) + 1
     by_id = np.zeros((2, size + 1), np.int64)
     for n, token in enumerate(tokens):
@@ -101,36 +103,37 @@ def compiled(path: str) -> Automaton:
     by_id[0, size] = state[-1]
     return Automaton(
         inner, last, {n: token for token, n in ids.items()} | {token["id"]: token["content"] for token in special}, by_id[0].tolist(),
-        by_id[1].tolist(), b"".join(entries), -(-len(states) // 8), max(map(len, last)), {token["content"]: token["id"] for token in special},
+        by_id[1].tolist(), b"".join(entries), -(-len(states) // 8), max(map(len, tokens)), {token["content"]: token["id"] for token in special},
         json.dumps(settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}, "truncation": None, "padding": None}))
 
 
 def word_tokens(word: str, automaton: Automaton) -> list[int]:
     """The tokens of a word that the text was split into, whose letters stand
-    for bytes. Each beginning of a word has one way to be cut, so a position is
-    reached by one token."""
+    for bytes. Longer tokens are tried first. Each beginning of a word has one
+    way to be cut, so a place that led to no end needn't be tried again."""
     inner, last, _, state, entry, closed, width, longest, *_ = automaton
-    size = len(word)
-    token, begin = [-1] * (size + 1), [0] * (size + 1)
-    for at in range(size):
-        # -1 names the state before a word, the last one.
-        now = state[token[at]]
-        byte, bit = now >> 3, 1 << (now & 7)
-        for end in range(at + 1, size):
-            found = inner.get(word[at:end])
-            if found is None:
-                break
-            if found >= 0 and not closed[entry[found] * width + byte] & bit:
-                token[end], begin[end] = found, at
-        if size - at <= longest:
-            found = last.get(word[at:], -1)
-            if found >= 0 and not closed[entry[found] * width + byte] & bit:
-                token[size], begin[size] = found, at
-    found = []
-    while size:
-        found.append(token[size])
-        size = begin[size]
-    return found[::-1]
+    size, found, begins, dead = len(word), [], [], set()
+    # The last state is that before a word.
+    at, end, now = 0, min(len(word), longest), state[-1]
+    while at < size:
+        if end == at:
+            dead.add(at)
+            found.pop()
+            at, end = begins.pop(), at - 1
+            now = state[found[-1]] if found else state[-1]
+            continue
+        token = last.get(word[at:], -1) if end == size else -1 if end in dead else inner.get(word[at:end], -1)
+        if token < 0 or closed[entry[token] * width + (now >> 3)] >> (now & 7) & 1:
+            end -= 1
+            continue
+        found.append(token)
+        begins.append(at)
+        at, end, now = end, min(size, end + longest), state[token]
+    return found
+
+
+# The encoder of a worker process, kept for its next tasks.
+ENCODERS: dict[str, Encoder] = {}
 
 
 class Encoder(dict):
@@ -140,13 +143,23 @@ class Encoder(dict):
     def __init__(self, automaton: Automaton):
         super().__init__()
         self.automaton, self.splitter = automaton, Tokenizer.from_str(automaton.rest)
+        self.words: dict[str, list[int]] = {}
         self.special = re.compile("|".join(map(re.escape, sorted(automaton.special, key=len, reverse=True))) or r"(?!)")
 
-    def plain(self, text: str) -> Iterator[int]:
+    def plain(self, text: str) -> list[int]:
         if self.splitter.normalizer:
             text = self.splitter.normalizer.normalize_str(text)
+        found, words = [], self.words
         for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text):
-            yield from word_tokens(word, self.automaton)
+            if word not in words:
+                if len(word) > LONGEST:
+                    found += word_tokens(word, self.automaton)
+                    continue
+                if len(words) >= REMEMBERED:
+                    words.clear()
+                words[word] = word_tokens(word, self.automaton)
+            found += words[word]
+        return found
 
     def __missing__(self, piece: str) -> list[int]:
         found, at = [], 0
@@ -172,10 +185,13 @@ def encoded(docs: DataFrame, path: str) -> DataFrame:
     or empty text has no tokens. Repeated rows stay; other columns are ignored.
     An empty table gives an empty result.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(compiled(path))
+    automaton, name = docs.sparkSession.sparkContext.broadcast(compiled(path)), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(automaton.value)
+        if name not in ENCODERS:
+            ENCODERS.clear()
+            ENCODERS[name] = Encoder(automaton.value)
+        encoder = ENCODERS[name]
         for batch in batches:
             for begin in range(0, len(batch), ROWS):
                 part = batch.slice(begin, ROWS)
