@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 from marketlens.llm import main_text, url_filter, warc
 from marketlens.session import fresh_dir
@@ -24,6 +25,20 @@ def test_article_text_without_its_surroundings(stored):
     assert main_text.extract_text(stored([], PAGES, "none")).count() == 0
 
 
+def test_malformed_tags_keep_their_text():
+    for page, text in {"<p title=it's>Text one</p><p>Don't go</p>": ["Text one", "Don't go"], '<p title="5" tall">Five</p>': ["Five"],
+                       '<p title="oops>Text</p>': ["Text"], "a < b <b>and</b> 3 <4 <q": ["a < b and 3 <4"], "<p title='a>b'>c": ["c"],
+                       "<p>x</p><script>if (a>b) c": ["x"], "<p>x</p><!-- y > z": ["x"]}.items():
+        assert main_text.blocks(page)[1] == text, page
+
+
+def test_long_malformed_pages_take_little_time():
+    started = time.process_time()
+    for page in ("<p " * 300_000, "<div>a " * 140_000, "<p title=\"x " * 80_000, "<b>" * 100_000 + "<div>" * 100_000 + "</i></q>" * 50_000, "<script " * 120_000):
+        main_text.blocks(page)
+    assert time.process_time() - started < 20
+
+
 def test_names_are_judged_whole():
     kept = ['h2 id="related-work"', 'section id="social-history"', 'p title="hidden gems"', 'a href="/p?id=search-trees"',
             'p data-note="class=ad"', 'div class="with-sidebar"', 'p aria-hidden="false"', 'div id="comments-on-method"', "h3 id=comments"]
