@@ -17,10 +17,11 @@ HELD_OUT = 0.2
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """One row per written review (order_id, text, label, is_held_out): label 1
-    for 4 or 5 stars, 0 for 1 or 2, null in between or without a score."""
+    for 4 or 5 stars, 0 for 1 or 2, null in between or without a score. Reviews
+    without title and message aren't written ones."""
     text = F.trim(review_text("review_comment_title", "review_comment_message"))
     score = F.col("review_score")
-    return (reviews.where(F.col("order_id").isNotNull())
+    return (reviews.where("order_id is not null and (review_comment_title is not null or review_comment_message is not null)")
             .select("order_id", "row_ordinal", text.alias("text"),
                     F.when(score >= 4, 1.0).when(score <= 2, 0.0).alias("label"))
             .where("text <> ''").distinct()

@@ -30,3 +30,11 @@ def test_every_seller_and_product_with_written_reviews_once(spark, sf001):
     assert set(table.subject) == {"seller", "product"}
     assert not table.duplicated(["subject", "subject_id"]).any()
     assert (table.positive_reviews <= table.written_reviews).all() and table.positive_share.between(0, 1).all()
+
+
+def test_reviews_without_words_are_not_written(spark):
+    # Made-up reviews.
+    rows = [("r1", "o1", 5, None, None, None, None, 1), ("r2", "o2", 1, "no review", None, None, None, 2),
+            ("r3", "o3", 4, "", "  ", None, None, 3), ("r4", "o4", None, None, "bom", None, None, 4)]
+    written = sentiment.labelled_reviews(spark.createDataFrame(rows, TABLE_SCHEMAS["order_reviews"])).collect()
+    assert {(row.order_id, row.text, row.label) for row in written} == {("o2", "no review", 0.0), ("o4", "bom", None)}
