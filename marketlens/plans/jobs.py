@@ -15,9 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (approx, baskets, customers, geo, model, orders, payments, places,
-                                  products, reports, reviews, sellers, sentiment, stats, track_record,
-                                  what_if)
+from marketlens.operators import (approx, baskets, customers, geo, model, nearest, orders, payments,
+                                  places, prices, products, reports, reviews, sellers, sentiment, spells,
+                                  stats, track_record, waiting, what_if)
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog
 from marketlens.sources.csv_export import export_csv_catalog
@@ -433,6 +433,33 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.products_bought_together(load_catalog(spark, source_dir))
 
 
+# Prices, distances and delivery times
+
+def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with the price last asked for that product by that seller."""
+    return prices.price_changes(load_catalog(spark, source_dir))
+
+
+def nearest_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three nearest sellers of each category per customer zip prefix."""
+    return nearest.nearest_sellers(load_catalog(spark, source_dir))
+
+
+def delivery_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders still waiting after each day, per customer state."""
+    return waiting.delivery_time_curve(load_catalog(spark, source_dir))
+
+
+def orders_in_late_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that were on their way while deliveries on their route ran late."""
+    return spells.orders_in_late_spells(load_catalog(spark, source_dir))
+
+
+def seller_lateness_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day on which each seller's share of late deliveries shifted."""
+    return spells.seller_lateness_shift(load_catalog(spark, source_dir))
+
+
 # Sources
 
 def catalog_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
