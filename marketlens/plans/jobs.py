@@ -19,9 +19,10 @@ from marketlens.operators import (approx, baskets, customers, geo, model, neares
                                   places, prices, products, reports, reviews, sellers, sentiment, spells,
                                   stats, track_record, waiting, what_if)
 from marketlens.session import lake_dir, shared_dir
-from marketlens.sources.catalog import load_catalog
+from marketlens.sources.catalog import load_catalog, read_table
 from marketlens.sources.csv_export import export_csv_catalog
 from marketlens.sources.files import list_folder
+from marketlens.sources.properties import property_types, with_properties, write_typed_events
 from marketlens.sources.validation import validate_catalog
 
 NUMERIC_TRAINING_COLUMNS = [
@@ -476,3 +477,12 @@ def raw_table_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = validate_catalog(spark, load_catalog(spark, source_dir),
                               f"{output_dir(spark, source_dir)}/validation")
     return materialize(counts, spark, "validation_counts", source_dir)
+
+
+def event_property_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, values and conflicts per JSON property of the events. The events
+    with typed columns are written under ``<output>/event_properties/run=<id>``."""
+    events = with_properties(read_table(spark, source_dir, "events"))
+    types = materialize(property_types(events), spark, "event_property_types", source_dir)
+    write_typed_events(events, types, f"{output_dir(spark, source_dir)}/event_properties/run={uuid.uuid4().hex}")
+    return types

@@ -13,7 +13,7 @@ from marketlens.testing.compare import compare_frames
 def _duckdb_over(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "events"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
 
