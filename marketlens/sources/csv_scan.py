@@ -10,13 +10,17 @@ becomes ``row_ordinal``, unless the table has a row_ordinal of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.concurrent import run_each
-from marketlens.sources.files import first_line, list_folder
+from marketlens.sources.files import list_folder
 from marketlens.sources.schemas import TABLE_SCHEMAS
 
 # Field values read as missing, in every column including text.
@@ -24,6 +28,9 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N
 
 INDEX_COLUMN = "row_ordinal"
 
+# A size that no file reaches.
+WHOLE_FILES = 2 ** 40
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -49,17 +56,37 @@ def _typed(column: str, kind: T.DataType) -> F.Column:
     return text.cast(kind).alias(column)
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of each file at ``path`` by file name, read in tasks: one
+    per file, which stops after its first lines."""
+    settings = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.slice(0, 1)
+                return
+
+    lines = spark.read.text(path).select("_metadata.file_name", "value").mapInArrow(first, "file_name string, value string")
+    for name in settings:
+        spark.conf.set(name, str(WHOLE_FILES))
+    try:
+        return {unquote(row.file_name): row.value for row in lines.collect()}
+    finally:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+
 def _part_files(spark: SparkSession, path: str) -> list[list[str]]:
     """The files of a table, grouped by header line, so that columns are found
     by name although part files order them differently."""
-    name = path.rstrip("/").rpartition("/")[2]
-    is_folder = dict(list_folder(spark, path.rstrip("/").rpartition("/")[0])).get(name, False)
-    files = [f"{path}/{entry}" for entry, inner in list_folder(spark, path)
-             if not inner and not entry.startswith(("_", "."))] if is_folder else [path]
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if not dict(list_folder(spark, folder)).get(name, False):
+        return [[path]]
     groups: dict[str, list[str]] = {}
-    for file in files:
-        if header := first_line(spark, file):
-            groups.setdefault(header, []).append(file)
+    for file, header in sorted(_headers(spark, path).items()):
+        if header:
+            groups.setdefault(header, []).append(f"{path}/{file}")
     return list(groups.values()) or [[path]]
 
 

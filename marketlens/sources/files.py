@@ -17,17 +17,6 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
-def first_line(spark: SparkSession, file: str) -> str:
-    """The first line of a text file; empty for an empty file."""
-    path, fs = _opened(spark, file)
-    java = spark.sparkContext._jvm.java.io
-    reader = java.BufferedReader(java.InputStreamReader(fs.open(path), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     """(name, is_folder) of the entries directly inside ``folder``."""
     path, fs = _opened(spark, folder)

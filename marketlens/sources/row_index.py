@@ -10,11 +10,16 @@ table itself is never shuffled.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _UNIT = "_unit"
 _POS = "_pos"
+_BEFORE = "_before"
 
 
 def _file_positions(df: DataFrame) -> DataFrame | None:
@@ -46,13 +51,14 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     if counts is None or any(row.last + 1 != row.rows for row in counts):
         positioned = _partition_positions(df)
         counts = _counts(positioned)
-    # One entry per file or partition, so the map stays small beside the scan.
-    offsets, before = [], 0
-    for row in counts:
-        offsets += [F.lit(row.unit), F.lit(before)]
-        before += row.rows
-    offset = F.create_map(*offsets)[F.col(_UNIT)] if offsets else F.lit(0)
-    return positioned.select((offset + F.col(_POS)).cast("bigint").alias(name), *df.columns)
+    # One row per file or partition. The planner broadcasts them while they are few.
+    before = [0, *accumulate(row.rows for row in counts)]
+    unit = positioned.schema[_UNIT].dataType
+    offsets = df.sparkSession.createDataFrame(pa.table({
+        _UNIT: pa.array([row.unit for row in counts], pa.string() if isinstance(unit, StringType) else pa.int64()),
+        _BEFORE: pa.array(before[:-1], pa.int64())}))
+    columns = [F.col(f"`{column}`") for column in df.columns]
+    return positioned.join(offsets, _UNIT).select((F.col(_BEFORE) + F.col(_POS)).cast("bigint").alias(name), *columns)
 
 
 def _counts(positioned: DataFrame) -> list:

@@ -78,3 +78,23 @@ def test_quartiles_at_any_size(spark, size):
     data = values.toPandas().v.to_numpy()
     for row in stats.exact_quantiles(values, ["v"], accuracy=500).collect():
         assert math.isclose(row.value, np.percentile(data, row.q * 100), rel_tol=1e-12)
+
+
+def test_headers_of_many_part_files_are_read_in_tasks(spark, tmp_path):
+    folder = tmp_path / "sellers.csv"
+    folder.mkdir()
+    columns = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"]
+    for n in range(60):
+        order = columns if n % 2 else columns[::-1]
+        row = {"seller_id": f"s{n}", "seller_zip_code_prefix": str(n), "seller_city": "lima", "seller_state": "SP"}
+        lines = [",".join(order)] + [",".join(row[name] for name in order)] * (1 + 20_000 * (n == 7))
+        (folder / f"part {n}.csv").write_text("\n".join(lines) + "\n")
+    (folder / "empty.csv").write_text("")
+    rows = read_csv_table(spark, str(folder), "sellers").distinct().collect()
+    assert {(row.seller_id, row.seller_zip_code_prefix, row.seller_state) for row in rows} == {(f"s{n}", n, "SP") for n in range(60)}
+
+
+def test_row_index_over_many_files(spark, tmp_path):
+    spark.range(0, 3000, 1, 150).write.parquet(str(tmp_path / "many"))
+    indexed = with_row_index(spark.read.parquet(str(tmp_path / "many"))).collect()
+    assert sorted(row.row_index for row in indexed) == list(range(3000))
