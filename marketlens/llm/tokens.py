@@ -47,7 +47,6 @@ class Automaton(NamedTuple):
     state: list[int]
     entry: list[int]
     closed: bytes
-    width: int
     longest: int
     special: dict[str, int]
     rest: str
@@ -103,7 +102,7 @@ def compiled(path: str) -> Automaton:
     by_id[0, size] = state[-1]
     return Automaton(
         inner, last, {n: token for token, n in ids.items()} | {token["id"]: token["content"] for token in special}, by_id[0].tolist(),
-        by_id[1].tolist(), b"".join(entries), -(-len(states) // 8), max(map(len, tokens)), {token["content"]: token["id"] for token in special},
+        (by_id[1] * -(-len(states) // 8)).tolist(), b"".join(entries), max(map(len, tokens)), {token["content"]: token["id"] for token in special},
         json.dumps(settings | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}, "truncation": None, "padding": None}))
 
 
@@ -111,24 +110,24 @@ def word_tokens(word: str, automaton: Automaton) -> list[int]:
     """The tokens of a word that the text was split into, whose letters stand
     for bytes. Longer tokens are tried first. Each beginning of a word has one
     way to be cut, so a place that led to no end needn't be tried again."""
-    inner, last, _, state, entry, closed, width, longest, *_ = automaton
+    inner, last, _, state, entry, closed, longest, *_ = automaton
     size, found, begins, dead = len(word), [], [], set()
     # The last state is that before a word.
     at, end, now = 0, min(len(word), longest), state[-1]
     while at < size:
-        if end == at:
+        byte, bit = now >> 3, 1 << (now & 7)
+        for end in range(end, at, -1):
+            token = (last if end == size else inner).get(word[at:end])
+            if token is not None and not closed[entry[token] + byte] & bit and end not in dead:
+                found.append(token)
+                begins.append(at)
+                at, end, now = end, min(size, end + longest), state[token]
+                break
+        else:
             dead.add(at)
             found.pop()
             at, end = begins.pop(), at - 1
             now = state[found[-1]] if found else state[-1]
-            continue
-        token = last.get(word[at:], -1) if end == size else -1 if end in dead else inner.get(word[at:end], -1)
-        if token < 0 or closed[entry[token] * width + (now >> 3)] >> (now & 7) & 1:
-            end -= 1
-            continue
-        found.append(token)
-        begins.append(at)
-        at, end, now = end, min(size, end + longest), state[token]
     return found
 
 
