@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -214,7 +215,9 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for begin in range(0, len(batch), ROWS):
                 part = batch.slice(begin, ROWS)
-                texts = [join([labels[token] for token in ids.as_py() or [] if token in labels]) for ids in part.column("token_ids")]
+                ids = part.column("token_ids")
+                tokens, ends = ids.flatten().to_numpy().tolist(), np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+                texts = [join([labels[token] for token in tokens[start:end] if token in labels]) for start, end in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("token_ids"), pa.array(texts, pa.string())],
                                                  ["doc_id", "token_ids", "text"])
 
