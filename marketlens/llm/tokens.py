@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +33,7 @@ from marketlens.llm.tables import read
 VOCABULARY = "word_bpe_49k.json"
 # A task remembers the tokens of so many different words, if they are no longer
 # than this.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 LONGEST = 64
 ROWS = 500
 
@@ -146,27 +147,31 @@ class Encoder(dict):
         self.words: dict[str, list[int]] = {}
         self.special = re.compile("|".join(map(re.escape, sorted(automaton.special, key=len, reverse=True))) or r"(?!)")
 
+    def word(self, word: str) -> list[int]:
+        found = self.words.get(word)
+        if found is None:
+            found = word_tokens(word, self.automaton)
+            if len(word) <= LONGEST:
+                if len(self.words) >= REMEMBERED:
+                    self.words.clear()
+                self.words[word] = found
+        return found
+
     def plain(self, text: str) -> list[int]:
         if self.splitter.normalizer:
             text = self.splitter.normalizer.normalize_str(text)
-        found, words = [], self.words
-        for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(text):
-            if word not in words:
-                if len(word) > LONGEST:
-                    found += word_tokens(word, self.automaton)
-                    continue
-                if len(words) >= REMEMBERED:
-                    words.clear()
-                words[word] = word_tokens(word, self.automaton)
-            found += words[word]
-        return found
+        words = self.splitter.pre_tokenizer.pre_tokenize_str(text)
+        return self.word(words[0][0]) if len(words) == 1 else [token for word, _ in words for token in self.word(word)]
 
     def __missing__(self, piece: str) -> list[int]:
-        found, at = [], 0
-        for token in self.special.finditer(piece):
-            found += [*self.plain(piece[at:token.start()]), self.automaton.special[token[0]]]
-            at = token.end()
-        found += self.plain(piece[at:])
+        if self.special.search(piece):
+            found, at = [], 0
+            for token in self.special.finditer(piece):
+                found += [*self.plain(piece[at:token.start()]), self.automaton.special[token[0]]]
+                at = token.end()
+            found += self.plain(piece[at:])
+        else:
+            found = self.plain(piece)
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -177,6 +182,14 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" "))))
 
 
+def encoder_of(name: str, automaton: Broadcast) -> Encoder:
+    """The worker's encoder by that name. What it remembers serves later tasks."""
+    if name not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[name] = Encoder(automaton.value)
+    return ENCODERS[name]
+
+
 def encoded(docs: DataFrame, path: str) -> DataFrame:
     """One row per document: doc_id and token_ids, by the tokenizer file at
     ``path`` on the driver, which adds no tokens of its own.
@@ -188,10 +201,7 @@ def encoded(docs: DataFrame, path: str) -> DataFrame:
     automaton, name = docs.sparkSession.sparkContext.broadcast(compiled(path)), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in ENCODERS:
-            ENCODERS.clear()
-            ENCODERS[name] = Encoder(automaton.value)
-        encoder = ENCODERS[name]
+        encoder = encoder_of(name, automaton)
         for batch in batches:
             for begin in range(0, len(batch), ROWS):
                 part = batch.slice(begin, ROWS)
