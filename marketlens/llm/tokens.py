@@ -31,9 +31,9 @@ from tokenizers import Tokenizer
 from marketlens.llm.tables import read
 
 VOCABULARY = "word_bpe_49k.json"
-# A task remembers the tokens of so many different words, if they are no longer
-# than this.
-REMEMBERED = 400_000
+# A worker remembers the tokens of about so many pieces of text and words, if they
+# are no longer than this.
+REMEMBERED = 300_000
 LONGEST = 64
 ROWS = 500
 
@@ -145,6 +145,7 @@ class Encoder(dict):
         super().__init__()
         self.automaton, self.splitter = automaton, Tokenizer.from_str(automaton.rest)
         self.words: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.special = re.compile("|".join(map(re.escape, sorted(automaton.special, key=len, reverse=True))) or r"(?!)")
 
     def word(self, word: str) -> list[int]:
@@ -164,7 +165,10 @@ class Encoder(dict):
         return self.word(words[0][0]) if len(words) == 1 else [token for word, _ in words for token in self.word(word)]
 
     def __missing__(self, piece: str) -> list[int]:
-        if self.special.search(piece):
+        found = self.older.get(piece)
+        if found is not None:
+            pass
+        elif self.special.search(piece):
             found, at = [], 0
             for token in self.special.finditer(piece):
                 found += [*self.plain(piece[at:token.start()]), self.automaton.special[token[0]]]
@@ -174,6 +178,8 @@ class Encoder(dict):
             found = self.plain(piece)
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
+                # Pieces met again stay; the others go with the next change.
+                self.older = dict(self)
                 self.clear()
             self[piece] = found
         return found
