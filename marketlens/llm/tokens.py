@@ -228,12 +228,19 @@ def decoded(tokens: DataFrame, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, decoder = automaton.value.labels, Tokenizer.from_str(automaton.value.rest).decoder
         join = decoder.decode if decoder else " ".join
+
+        def text_of(tokens: list[int]) -> str:
+            try:
+                return join(list(map(labels.__getitem__, tokens)))
+            except KeyError:
+                return join([labels[token] for token in tokens if token in labels])
+
         for batch in batches:
             for begin in range(0, len(batch), ROWS):
                 part = batch.slice(begin, ROWS)
                 ids = part.column("token_ids")
                 tokens, ends = ids.flatten().to_numpy().tolist(), np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
-                texts = [join([labels[token] for token in tokens[start:end] if token in labels]) for start, end in zip(ends, ends[1:])]
+                texts = [text_of(tokens[start:end]) for start, end in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("token_ids"), pa.array(texts, pa.string())],
                                                  ["doc_id", "token_ids", "text"])
 

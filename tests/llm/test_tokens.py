@@ -46,6 +46,8 @@ def test_documents_are_encoded_and_decoded_whole(spark, stored, tmp_path, monkey
     key = lambda row: tuple(map(str, row))
     assert sorted(map(key, found)) == sorted(
         key((row.doc_id, ids[row.text], library.decode(ids[row.text], skip_special_tokens=False))) for row in docs.collect())
+    odd = spark.createDataFrame([(1, [320, 999_999, 49407]), (2, None), (3, [])], "doc_id long, token_ids array<int>")
+    assert {row.doc_id: row.text for row in tokens.decoded(odd, path).collect()} == {1: library.decode([320, 49407], skip_special_tokens=False), 2: "", 3: ""}
     digests = tokens.document_tokens(spark, str(tmp_path))
     assert {(row.n_tokens, row.ids_sha256) for row in digests.collect()} == {
         (len(found), hashlib.sha256(" ".join(map(str, found)).encode()).hexdigest()) for found in ids.values()}
