@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WORD, numbered, read, with_running_total, written
+from marketlens.llm.tables import WORD, numbered, read, unused_name, with_running_total, written
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -80,8 +80,8 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
     """The mix as pieces of documents: doc_id, size, source, source_size,
-    target, slot, first_word and words, for documents of row, doc_id, source and
-    text; ``row`` is passed on.
+    target, pass (which repeat of its source, from 0), slot, first_word and words,
+    for documents of row, doc_id, source and text; ``row`` is passed on.
 
     The pieces of a slot make up one block of ``block_words`` words; only a
     source's last block is shorter, which makes its total its target, rounded.
@@ -115,29 +115,39 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, **targets) -> D
     slots = slot_schedule(sources, block_words)
     behind = (F.lit(2 ** 40) + F.col("nth_block"))
     return (pieces.join(slots, ["key", "nth_block"], "left")
-            .select("row", "doc_id", "size", "source", "source_size", "target",
+            .select("row", "doc_id", "size", "source", "source_size", "target", "pass",
                     F.when(F.col("words") > 0, F.coalesce("slot", behind)).alias("slot"),
                     (F.col("piece") - F.col("from")).alias("first_word"), "words"))
 
 
 def words_taken(docs: DataFrame, **settings) -> DataFrame:
-    """row, doc_id, source, size, source_size, target and taken, the words that
-    the mix takes of a document, repeats counted."""
+    """row, doc_id, source, size, source_size, target, taken, the words that the
+    mix takes of a document, repeats counted, and first_slot, the slot where it
+    first does; null if it never does."""
     return (mix_sources(docs, **settings).groupBy("row", "doc_id", "source", "size", "source_size", "target")
-            .agg(F.sum("words").alias("taken")))
+            .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` as often as the mix takes them, to the nearest whole number.
-    Documents that it doesn't reach go, and so do those without words."""
+    """``docs`` in the order of the mix, as often as it takes them: one copy at
+    the slot where each repeat begins, if the repeat takes half of the words or
+    more. Documents that the mix doesn't reach go, and so do those without words.
+
+    Rows are sorted by slot across the partitions, so written files keep that
+    order, and every stretch of them holds the sources near their shares.
+    """
     rows, row = numbered(docs)
-    taken = words_taken(rows.select(F.col(row).alias("row"), "doc_id", "source", "text"), **settings)
-    copies = taken.select(F.col("row").alias(row), F.explode(
-        F.array_repeat(F.lit(0), F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int"))))
-    return rows.join(copies.select(row), row).drop(row)
+    slot = unused_name(rows, "slot")
+    copies = (mix_sources(rows.select(F.col(row).alias("row"), "doc_id", "source", "text"), **settings)
+              .where("words > 0").groupBy("row", "size", "pass")
+              .agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
+              .where("2 * taken >= size").select(F.col("row").alias(row), F.col("slot").alias(slot)))
+    placed = rows.join(copies, row)
+    order = (slot, F.xxhash64(row))
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop(row, slot)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of every document the mix takes."""
+    """How many words of every document the mix takes, and from which slot on."""
     docs = numbered(read(spark, source_dir, "documents").select("doc_id", "source", "text"))[0]
     return words_taken(docs).drop("row")

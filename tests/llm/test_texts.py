@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +193,23 @@ def test_slots_keep_every_stretch_near_the_shares(stored):
     assert (abs(share[100:] - 0.7) < 0.05).all() and not slots.slot.duplicated().any()
 
 
+def test_mixed_documents_follow_the_schedule(stored, tmp_path):
+    random.seed(6)
+    rows = [(n, "abc"[min(n % 10 // 6, 1) + (n % 10 == 9)], " ".join(["word"] * random.randint(30, 70))) for n in range(4000)]
+    docs = stored(rows, "doc_id long, source string, text string")
+    taken = {row.doc_id: row for row in mixing.words_taken(numbered(docs)[0], block_words=200).collect()}
+    assert all((row.taken > 0) == (row.first_slot is not None) for row in taken.values())
+    mixing.mixed_documents(docs, block_words=200).write.parquet(str(tmp_path / "mixed"))
+    mixed = [row for file in sorted((tmp_path / "mixed").glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+    copies = Counter(row["doc_id"] for row in mixed)
+    assert all(abs(copies[n] - row.taken / row.size) <= 0.5 for n, row in taken.items())
+    first_met = [taken[n].first_slot for n in dict.fromkeys(row["doc_id"] for row in mixed)]
+    assert sum(one > two for one, two in zip(first_met, first_met[1:])) < len(first_met) / 50
+    share = lambda part: np.array([sum(row["source"] == name for row in part) for name in "abc"]) / len(part)
+    for begin in range(0, len(mixed) - 500, 500):
+        assert (abs(share(mixed[begin:begin + 500]) - share(mixed)) < 0.06).all()
+
+
 def test_leaks_are_whole_items(stored, docs, no_docs):
     items = [(1, "which of the rivers runs north\nthe long one"), (2, "name two green things, one of them alive"),
              (3, "and why is that so\nYes"), (4, None), (5, "")]
