@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashes import joined, mixed, sliding_least, windows
-from marketlens.llm.tables import read
+from marketlens.llm.tables import read, written
 
 K, S = 20, 8
 KEPT = 64
@@ -70,42 +69,57 @@ def syncmer_positions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, position long, hash long")
 
 
-def in_runs(docs: DataFrame) -> DataFrame:
-    """``docs`` by descending doc_id, cut into runs that are sorted on their
-    own: run, guest, doc_id, text.
+FIELDS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+          "near_edited double, near_next double")
+ENDS = "part int, first_text string, last_text string"
+KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+
+
+def record_batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    """``rows`` with the names and kinds of ``fields``."""
+    columns = list(zip(*rows)) or [()] * len(fields.split(", "))
+    names, kinds = zip(*(field.split() for field in fields.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(column, KINDS[kind]) for column, kind in zip(columns, kinds)], list(names))
+
+
+def compared(doc_id: int | None, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
+    """The ``FIELDS`` of a document that ``following`` comes after."""
+    def hexed(values: np.ndarray) -> str:
+        return values.astype(">u4").tobytes().hex()
+
+    half = len(text) // 2
+    edited = (text[:len(text) - half] + following[:half]).encode()
+    edited_mark = fingerprint(edited)
+    return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), hexed(mark), hexed(edited_mark),
+            likeness(mark, edited_mark), likeness(mark, next_mark))
 
-    Each run ends with a guest, the first document of the next run; the last
-    run's is the first document of all. Runs are bounded by quantiles of the
-    ids, so only a few numbers per run reach the driver. Null ids come last and
-    rows of one id are ordered by their texts' hashes.
-    """
-    spark = docs.sparkSession
-    runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-float(2 ** 63)))
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"),
-                        F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("spot"))
-    bounds = docs.select(place.alias("place")).approxQuantile("place", [n / runs for n in range(1, runs)], 0.2 / runs)
-    cuts = Bucketizer(splits=[-float("inf"), *sorted({*bounds, 0.0}), float("inf")], inputCol="place", outputCol="cut")
-    keyed = cuts.transform(keyed).withColumn("run", -F.col("cut").cast("int")).drop("cut")
-    order = F.struct("place", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"), "spot")
-    firsts = sorted((row.run, row.first.spot) for row in
-                    keyed.groupBy("run").agg(F.max(order).alias("first")).collect())
-    if not firsts:
-        return keyed.select("run", F.lit(False).alias("guest"), "doc_id", "text", "spot")
-    before = {run: firsts[n - 1][0] for n, (run, _) in enumerate(firsts)}
-    host = F.create_map(*(F.lit(part) for pair in before.items() for part in pair))[F.col("run")]
-    own = F.struct("run", F.lit(False).alias("guest"))
-    visit = F.struct(host.alias("run"), F.lit(True).alias("guest"))
-    is_first = F.col("spot").isin([spot for _, spot in firsts])
-    placed = keyed.select(F.explode(F.when(is_first, F.array(own, visit)).otherwise(F.array(own))).alias("at"),
-                          "doc_id", "text", "spot")
-    return (placed.select("at.run", "at.guest", "doc_id", "text", "spot").repartition("run")
-            .sortWithinPartitions("run", "guest", F.desc_nulls_last("doc_id"), F.desc("spot")))
-
-
-FIELDS = pa.schema([
-    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+
+def compare_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the documents of a sorted partition, each with the next. The
+    last one has no next here: its row holds the partition's number and its
+    first and last text instead of figures."""
+    first, last = None, None
+    for batch in batches:
+        rows = []
+        for part, doc_id, text in zip(*batch.columns[:3]):
+            text = text.as_py()
+            mark = fingerprint(text.encode())
+            if last is None:
+                first = text
+            else:
+                rows.append((*compared(*last[1:], text, mark), None, None, None))
+            last = part.as_py(), doc_id.as_py(), text, mark
+        yield record_batch(rows, f"{FIELDS}, {ENDS}")
+    if last is not None:
+        part, doc_id, text, _ = last
+        yield record_batch([(doc_id, *[None] * 6, part, first, text)], f"{FIELDS}, {ENDS}")
+
+
+def compare_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the last document of each partition with the first of the next."""
+    for batch in batches:
+        yield record_batch([compared(doc_id, text, fingerprint(text.encode()), following, fingerprint(following.encode()))
+                            for doc_id, text, following in zip(*(column.to_pylist() for column in batch.columns))], FIELDS)
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -116,34 +130,28 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     document comes the first. A document alone in the table follows itself.
     near_edited and near_next tell how alike the document's fingerprint is to
     that of its edited text and of the next document. A null text is empty, and
-    the fingerprint of an empty text is empty. Repeated rows each have their own
-    row. Other columns are ignored.
-    """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def hexed(values: np.ndarray) -> str:
-            return values.astype(">u4").tobytes().hex()
+    the fingerprint of an empty text is empty. Null ids come last and rows of one
+    id are ordered by their texts' hashes. Repeated rows each have their own row.
+    Other columns are ignored.
 
-        last, rows = None, []
-        for batch in batches:
-            for run, guest, doc_id, text in zip(*(batch.column(n) for n in range(4))):
-                run, text = run.as_py(), text.as_py()
-                mark = fingerprint(text.encode())
-                if last is not None and last[0] == run:
-                    _, earlier, before, its_mark = last
-                    half = len(before) // 2
-                    edited = (before[:len(before) - half] + text[:half]).encode()
-                    edited_mark = fingerprint(edited)
-                    rows.append((earlier, len(before), hashlib.sha256(edited).hexdigest(), hexed(its_mark),
-                                 hexed(edited_mark), likeness(its_mark, edited_mark), likeness(its_mark, mark)))
-                # Rows equal to a run's first row are guests too; the first one ends the run.
-                last = None if guest.as_py() else (run, doc_id.as_py(), text, mark)
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), FIELDS.types)],
-                                                 schema=FIELDS)
-                rows = []
-
-    kinds = {"int64": "long", "double": "double", "string": "string"}
-    return in_runs(docs).mapInArrow(compare, ", ".join(f"{field.name} {kinds[str(field.type)]}" for field in FIELDS))
+    Documents are sorted across tasks, and each task compares its own. What is
+    left is one document per task, which meets the next task's first in a join.
+    """
+    text = F.coalesce("text", F.lit(""))
+    order = F.desc_nulls_last("doc_id"), F.desc("spot")
+    ordered = (docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("spot"))
+               .repartitionByRange(*order).sortWithinPartitions(*order)
+               .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
+    found = written(ordered.mapInArrow(compare_inside, f"{FIELDS}, {ENDS}"), "compared")
+    ends = found.where("part is not null")
+    # One number per task here; their texts don't pass through this window.
+    parts = ends.select("part")
+    following = parts.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")),
+                                                F.min("part").over(Window.partitionBy())).alias("next"))
+    firsts = ends.select(F.col("part").alias("next"), F.col("first_text").alias("following"))
+    met = ends.join(following, "part").join(firsts, "next").select("doc_id", "last_text", "following")
+    names = [field.split()[0] for field in FIELDS.split(", ")]
+    return found.where("part is null").select(*names).union(met.mapInArrow(compare_ends, FIELDS))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -142,6 +142,17 @@ def test_fingerprints_of_edits_and_neighbours(docs, no_docs):
     assert syncmers.compare_with_edits(no_docs).count() == 0
 
 
+def test_neighbours_meet_across_tasks(spark, stored):
+    docs = stored([(n * 7, f"text {n} has {n * n} in it") for n in range(200)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # keeps one task per range of ids
+    try:
+        test_fingerprints_of_edits_and_neighbours(docs, docs.where("doc_id < 0"))
+        test_fingerprints_of_edits_and_neighbours(docs.where("doc_id = 7"), docs.where("doc_id < 0"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_anchors_depend_on_their_window_alone():
     text = made_up_texts()[-1].encode()
     at, found = syncmers.anchors(text)
