@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_uri(path: str) -> str:
+    """A folder that Spark names, as pyarrow names it: Spark's ``s3a`` and
+    ``s3n`` are S3, and ``dbfs`` is mounted at /dbfs."""
+    scheme, _, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"file:///dbfs/{rest.lstrip('/')}" if scheme == "dbfs" else path
+
+
+def file_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, for use inside tasks, and
+    the folder's path in it."""
+    return fs.FileSystem.from_uri(store_uri(path))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` has such a column in any case."""
     taken = {column.lower() for column in df.columns}

@@ -15,11 +15,10 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import numbered, read
+from marketlens.llm.tables import file_store, numbered, read, written
 from marketlens.session import fresh_dir
 
 ARCHIVE_BYTES = 2 ** 30
@@ -33,14 +32,20 @@ RECORDS = ("url string, page_id long, record_type string, refers_to long, payloa
 def with_roles(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """page_id, url, html, ``row`` and ``first``, the page that holds the same
     payload and has the smallest page_id (null last); it is a struct of
-    page_id and row, and null where a payload is below ``min_revisit_bytes``.
-    ``pages`` must be a stored table, as it is read twice."""
+    page_id and row, and null where no other page has the payload or it is below
+    ``min_revisit_bytes``. ``pages`` must be a stored table, as it is read twice.
+
+    Pages with equal payloads meet by digest, without their html; each page
+    then finds its role by its own row."""
     payload = F.coalesce(F.col("html"), F.lit(""))
-    rows = numbered(pages.select("page_id", "url", "html"))[0].select(
-        "page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"), "row")
-    firsts = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
-              .agg(F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")).alias("first")))
-    return rows.join(firsts, "digest", "left").select("page_id", "url", "html", "row", "first")
+    rows = numbered(pages.select("page_id", "url", "html"))[0].select("page_id", "url", payload.alias("html"), "row")
+    digests = written(rows.select("row", "page_id", F.sha1(F.col("html").cast("binary")).alias("digest"),
+                                  F.octet_length("html").alias("size")), "digests")
+    firsts = (digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
+              .agg(F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "row")).alias("first"),
+                   F.count("*").alias("copies")).where("copies > 1"))
+    roles = digests.join(firsts, "digest").select("row", "first")
+    return rows.join(roles, "row", "left").select("page_id", "url", "html", "row", "first")
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, row: int, first: dict | None,
@@ -76,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
     ran twice leaves no record twice.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = file_store(path)
         store.create_dir(folder)
         out, names = None, []
         for batch in batches:
@@ -189,7 +194,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
         schema = pa.schema([(name, kinds[kind]) for name, kind in names])
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = file_store(path)
                 with store.open_input_stream(name, compression=None) as stream:
                     rows, held = [], 0
                     for row in records(stream, with_payload):

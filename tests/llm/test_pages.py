@@ -5,6 +5,7 @@ import hashlib
 import time
 
 from marketlens.llm import main_text, url_filter, warc
+from marketlens.llm.tables import store_uri
 from marketlens.session import fresh_dir
 
 PAGES = "page_id long, url string, html string, host string, rule string"
@@ -91,6 +92,12 @@ def test_long_lists_are_exact(spark, stored):
     assert all((row.verdict == "block") == (row.page_id < 3000) for row in found)
 
 
+def test_folders_of_a_cluster_are_known():
+    named = {"s3a://bucket/run/x": "s3://bucket/run/x", "dbfs:/run/x": "file:///dbfs/run/x", "dbfs:///run/x": "file:///dbfs/run/x",
+             "hdfs://host:1/run": "hdfs://host:1/run", "file:/run/x": "file:/run/x", "/run/x": "/run/x"}
+    assert {path: store_uri(path) for path in named} == named
+
+
 def test_archives_give_back_what_they_got(spark, stored):
     html = ["<p>é</p>", "<p>é</p>", "", None, "long " * 300_000, "\r\n\r\nWARC/1.1\r\n\r\n"]
     rows = [(n, f"http://a.b/ {n}\r\nX: y", text, "", "") for n, text in enumerate(html)] + [(1, None, "<p>é</p>", "", ""), (None, "u", "", "", "")]
