@@ -1,6 +1,7 @@
 """Finds benchmark items that leaked into training documents.
 
-The items form a BM25 index with block maxima. Every passage of every document
+The items form BM25 indexes with block maxima, built by tasks and kept in the
+shared folder, so the benchmark may be of any size. Every passage of every document
 is a query; blocks of items that can't reach the threshold are skipped, the
 rest are scored in full. An item found counts as leaked if both its question
 and its answer recur in the passage.
@@ -9,16 +10,20 @@ and its answer recur in the passage.
 from __future__ import annotations
 
 import math
+import pickle
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read
+from marketlens.llm.tables import file_store, map_batches, numbered, read, written
+from marketlens.session import fresh_dir
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
@@ -42,9 +47,19 @@ def shingles(tokens: list[bytes], size: int = SHINGLE) -> list[tuple[bytes, ...]
     return list(zip(*(tokens[n:] for n in range(size))))
 
 
+def slices(bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The numbers from ``bounds[n]`` up to ``bounds[n + 1]`` for each n of
+    ``chosen``, one range after another."""
+    begins = bounds[chosen]
+    sizes = bounds[chosen + 1] - begins
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class ItemIndex:
     """A BM25 index of benchmark items. An item's weights are divided by their
-    sum, so a passage with all its words scores 1."""
+    sum, so a passage with all its words scores 1. ``frequency`` has the number
+    of items with a word, 1 if absent, ``count`` that of all items and
+    ``mean_words`` their mean length; all are over the whole benchmark."""
 
     def __init__(self, items: list[tuple[int, str]], frequency: dict[bytes, int], count: int, mean_words: float):
         split = [(item_id, words(text), len(words(text.rpartition("\n")[0])))
@@ -65,33 +80,33 @@ class ItemIndex:
             weights = {}
             for term in set(tokens):
                 times = tokens.count(term)
-                rarity = math.log(1 + (count - frequency[term] + 0.5) / (frequency[term] + 0.5))
+                having = frequency.get(term, 1)
+                rarity = math.log(1 + (count - having + 0.5) / (having + 0.5))
                 weights[term] = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * len(tokens) / mean_words))
             for term, weight in weights.items():
                 postings[term].append((place, weight / sum(weights.values())))
         self.terms = {term: number for number, term in enumerate(postings)}
-        # Postings by term and then by place, so those of a term in a block of
-        # items are a slice; ``slices`` has where each begins.
+        # Postings lie by term and then by place. A cell is the run of a term's
+        # postings in one block of items; only cells with postings exist.
         of = np.repeat(np.arange(len(postings)), [len(found) for found in postings.values()])
         self.places, self.weights = (np.array(column) for column in zip(*(pair for found in postings.values() for pair in found))
                                      ) if postings else (np.zeros(0, np.int64), np.zeros(0))
         self.blocks = -(-len(split) // BLOCK_ITEMS)
-        cells = of * self.blocks + self.places // BLOCK_ITEMS
-        self.slices = np.searchsorted(cells, np.arange(len(postings) * self.blocks + 1))
-        self.most = np.zeros(len(postings) * self.blocks, np.float32)
-        np.maximum.at(self.most, cells, self.weights)
-        self.most = self.most.reshape(len(postings), self.blocks)
+        cells, begins = np.unique(of * self.blocks + self.places // BLOCK_ITEMS, return_index=True)
+        self.block = cells % max(1, self.blocks)
+        self.most = np.maximum.reduceat(self.weights, begins) if len(begins) else np.zeros(0)
+        self.postings = np.append(begins, len(of))
+        self.cells = np.searchsorted(cells, np.arange(len(postings) + 1) * self.blocks)
 
     def retrieve(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
         """Places and scores of all items that a passage of these distinct
         terms reaches the threshold with."""
-        live = np.flatnonzero(self.most[terms].sum(0) >= THRESHOLD - 1e-5)
-        if not len(live):
+        cells = slices(self.cells, terms)
+        reach = np.bincount(self.block[cells], self.most[cells], self.blocks)
+        live = reach >= THRESHOLD - 1e-5
+        if not live.any():
             return
-        cells = (terms[:, None] * self.blocks + live).ravel()
-        begins = self.slices[cells]
-        sizes = self.slices[cells + 1] - begins
-        chosen = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        chosen = slices(self.postings, cells[live[self.block[cells]]])
         scores = np.bincount(self.places[chosen], self.weights[chosen])
         for place in np.flatnonzero(scores >= THRESHOLD):
             yield int(place), float(scores[place])
@@ -118,25 +133,59 @@ class ItemIndex:
         return found
 
 
-def indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> list[ItemIndex]:
-    """Indexes that cover all items, each of about ``index_bytes`` of text at
-    most, which is what a task holds at a time. Word counts are over all items,
-    so how they are split changes no score."""
-    items = items.select("item_id", "text").where("text is not null")
+def write_indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> list[str]:
+    """Writes indexes that cover all items to the shared folder and returns
+    their paths. Each is built by one task, from about ``index_bytes`` of text.
+    Word counts are over all items, so how they are split changes no score. Null
+    texts are left out.
+    """
+    spark = items.sparkSession
+    rows, row = numbered(items.select("item_id", "text"))
+    rows = rows.where("text is not null").withColumnRenamed(row, "row")
     tokens = F.filter(F.split(F.lower("text"), r"[\x00-\x7F&&[^a-z0-9]]+"), lambda word: word != "")
-    whole = items.agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"),
-                      F.avg(F.size(tokens)).alias("words")).first()
-    parts = math.ceil((whole["bytes"] or 0) / index_bytes)
-    placed = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(max(1, parts))))
-    terms = placed.select("part", F.explode(F.array_distinct(tokens)).alias("term"))
-    counts = terms.groupBy("term").count()
-    built = []
-    for part in range(parts):
-        here = placed.where(F.col("part") == part).select("item_id", "text").collect()
-        known = terms.where(F.col("part") == part).select("term").distinct().join(counts, "term").collect()
-        frequency = defaultdict(lambda: 1, {row.term.encode(): row["count"] for row in known})
-        built.append(ItemIndex([tuple(row) for row in here], frequency, whole["count"], max(1.0, whole["words"])))
-    return built
+    whole = rows.agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes"),
+                     F.avg(F.size(tokens)).alias("words")).first()
+    if not whole["bytes"]:
+        return []
+    terms = rows.select("row", F.explode(F.array_distinct(tokens)).alias("term"))
+    known = (terms.join(terms.groupBy("term").agg(F.count("*").alias("having")).where("having > 1"), "term")
+             .groupBy("row").agg(F.collect_list("term").alias("terms"), F.collect_list("having").alias("having")))
+    parts = math.ceil(whole["bytes"] / index_bytes)
+    count, mean_words, folder = whole["count"], max(1.0, whole["words"]), fresh_dir(spark, "item-indexes")
+
+    def build(part: pd.DataFrame) -> pd.DataFrame:
+        frequency = {}
+        for terms, having in zip(part["terms"], part["having"]):
+            if terms is not None:
+                frequency.update(zip((term.encode() for term in terms), map(int, having)))
+        store, inner = file_store(folder)
+        store.create_dir(inner)
+        name = uuid.uuid4().hex
+        named = [None if item_id is None else int(item_id) for item_id in part["item_id"]]
+        index = ItemIndex(list(zip(named, part["text"])), frequency, count, mean_words)
+        with store.open_output_stream(f"{inner}/{name}") as out:
+            pickle.dump(vars(index), out)
+        return pd.DataFrame({"path": [f"{folder}/{name}"]})
+
+    # Ids may be null, which pandas keeps as None only among objects.
+    placed = (rows.join(known, "row", "left").withColumn("item_id", F.col("item_id").cast("string"))
+              .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts))))
+    built = written(placed.groupBy("part").applyInPandas(build, "path string"), "item-index-paths")
+    return sorted(path for path, in built.collect())
+
+
+def each_index(paths: list[str], held: dict[str, ItemIndex]) -> Iterator[ItemIndex]:
+    """The indexes of ``write_indexes``, one at a time. ``held`` keeps the last,
+    so a task reads a single index only once."""
+    for path in paths:
+        if path not in held:
+            held.clear()
+            store, inner = file_store(path)
+            index = ItemIndex.__new__(ItemIndex)
+            with store.open_input_stream(inner) as stream:
+                vars(index).update(pickle.loads(stream.read()))
+            held[path] = index
+        yield held[path]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
@@ -144,38 +193,37 @@ def find_leaks(docs: DataFrame, items: DataFrame, index_bytes: int = INDEX_BYTES
     the share of the question's and the answer's shingles found.
 
     Clean documents have no row, nor have null and empty texts. Repeated rows of
-    ``docs`` or ``items`` are each reported. Every document is read once per
-    index of ``indexes``.
+    ``docs`` or ``items`` are each reported. Documents are read once; each batch
+    of them meets one index after another.
     """
-    def matcher(index: ItemIndex):
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+    paths = write_indexes(items, index_bytes)
+    names = [field.split()[0] for field in LEAKS.split(", ")]
+    kinds = [pa.int64()] * 2 + [pa.float64()] * 3
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            for index in each_index(paths, held):
                 rows = [(doc_id.as_py(), index.items[place], *figures) for doc_id, text in zip(*batch.columns)
                         for place, figures in index.leaks(text.as_py()).items()]
-                names = [field.split()[0] for field in LEAKS.split(", ")]
-                kinds = [pa.int64()] * 2 + [pa.float64()] * 3
                 yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)], names)
-        return match
 
-    found = docs.sparkSession.createDataFrame([], LEAKS)
-    for index in indexes(items, index_bytes):
-        found = found.union(docs.select("doc_id", "text").mapInArrow(matcher(index), LEAKS))
-    return found
+    return docs.select("doc_id", "text").mapInArrow(match, LEAKS)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``docs`` without the documents that an item leaked into."""
+    paths = write_indexes(items, index_bytes)
     place = docs.columns.index("text")
 
-    def keeper(index: ItemIndex):
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([not index.leaks(text.as_py()) for text in batch.column(place)], pa.bool_()))
-        return keep
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            for index in each_index(paths, held):
+                batch = batch.filter(pa.array([not index.leaks(text.as_py()) for text in batch.column(place)], pa.bool_()))
+            yield batch
 
-    for index in indexes(items, index_bytes):
-        docs = docs.mapInArrow(keeper(index), docs.schema)
-    return docs
+    return map_batches(docs, keep)
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ totals that no single task has to add up alone."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from marketlens.session import fresh_dir
 
@@ -54,6 +56,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def map_batches(docs: DataFrame, function: Callable, *added: StructField) -> DataFrame:
+    """``docs`` through ``function``, batch by batch. The function sees the
+    columns in order but under plain names, since Spark can't pass on names with
+    dots; it may add the fields ``added`` at the end."""
+    plain = docs.toDF(*(f"_{n}" for n in range(len(docs.columns))))
+    return (plain.mapInArrow(function, StructType([*plain.schema.fields, *added]))
+            .toDF(*docs.columns, *(field.name for field in added)))
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number per row, and the column's name, which is none of
     theirs.
