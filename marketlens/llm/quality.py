@@ -12,15 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField
 
 from marketlens.llm.hashes import windows
-from marketlens.llm.tables import read
+from marketlens.llm.tables import map_batches, read
 
 PASSAGE = 512
+# Most labelled documents to fit on, and most bytes of their texts together.
 SAMPLE = 6000
+SAMPLE_BYTES = 2 ** 25
 THRESHOLD = 0.3
 FOLDS = 5
 
@@ -32,13 +34,18 @@ for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNO
                                 b"\n", b".,;:'\"-()", b"!?", b"|/\\<>{}[]_=", b"#$%&*@+~^")):
     KIND_OF[list(_bytes)] = _kind
 KIND_OF[128:192], KIND_OF[192:] = 10, 11
+STYLE = KINDS + KINDS * KINDS + 2
+# Words are told by their parts: windows of so many bytes, hashed to columns.
+GRAM = 6
+GRAMS = 256
 SLOTS = 2048
-FEATURES = KINDS + KINDS * KINDS + 2
+FEATURES = STYLE + GRAMS
 
 
 def encode(text: bytes) -> np.ndarray:
     """One row of features per passage of ``PASSAGE`` bytes; the last takes the
-    rest. An empty text is one passage of zeros."""
+    rest. The first ``STYLE`` columns tell how it is written, the others which
+    parts of words it has. An empty text is one passage of zeros."""
     data = np.frombuffer(text, np.uint8)
     count = max(1, len(data) // PASSAGE)
     found = np.zeros((count, FEATURES), np.float32)
@@ -49,14 +56,16 @@ def encode(text: bytes) -> np.ndarray:
     kind = KIND_OF[data].astype(np.int64)
     found[:, :KINDS] = np.bincount(of * KINDS + kind, minlength=count * KINDS).reshape(count, -1)
     pairs = (of[1:] * KINDS + kind[:-1]) * KINDS + kind[1:]
-    found[:, KINDS:-2] = np.bincount(pairs, minlength=count * KINDS * KINDS).reshape(count, -1)
-    found[:, :-2] = np.sqrt(found[:, :-2] / length[:, None])
+    found[:, KINDS:STYLE - 2] = np.bincount(pairs, minlength=count * KINDS * KINDS).reshape(count, -1)
+    grams = (windows(data, GRAM) % np.uint64(GRAMS)).astype(np.int64)
+    found[:, STYLE:] = np.bincount(of[:len(grams)] * GRAMS + grams, minlength=count * GRAMS).reshape(count, -1)
+    found = np.sqrt(found / length[:, None])
     # How many different windows of 8 bytes a passage has tells repeated words.
     seen = np.zeros(count * SLOTS, bool)
     inner = windows(data, 8)
     seen[of[:len(inner)] * SLOTS + (inner % np.uint64(SLOTS)).astype(np.int64)] = True
-    found[:, -2] = seen.reshape(count, -1).sum(1) / np.minimum(length, SLOTS)
-    found[:, -1] = np.minimum(length, PASSAGE) / PASSAGE
+    found[:, STYLE - 2] = seen.reshape(count, -1).sum(1) / np.minimum(length, SLOTS)
+    found[:, STYLE - 1] = np.minimum(length, PASSAGE) / PASSAGE
     return found
 
 
@@ -106,13 +115,15 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, width: int = 24, epochs: int
     random = np.random.default_rng(seed)
     shapes = {"encoder": (FEATURES, width), "encoder_bias": width, "content": (width, width), "gate": (width, width),
               "attention": width, "score": width, "score_bias": ()}
-    weights = {name: np.asarray(random.normal(0, 0.15, shape) if "bias" not in name else np.zeros(shape))
+    weights = {name: np.asarray(random.normal(0, 0.1 if name == "encoder" else 0.15, shape) if "bias" not in name else np.zeros(shape))
                for name, shape in shapes.items()}
     if not bags:
         weights["score"] = np.zeros(width)
         return PassageModel(np.zeros(FEATURES), np.ones(FEATURES), weights)
     together = np.concatenate(bags)
-    model = PassageModel(together.mean(0), together.std(0) + 0.02, weights)
+    # Parts of words are many and each says little, so they start out smaller.
+    floor = np.where(np.arange(FEATURES) < STYLE, np.float32(0.02), np.float32(0.08))
+    model = PassageModel(together.mean(0), together.std(0) + floor, weights)
     first, second = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
     step = 0
     for epoch in range(epochs):
@@ -136,11 +147,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> PassageModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
+                text_bytes: int = SAMPLE_BYTES) -> PassageModel:
     """Fits the classifier on at most ``sample`` labelled documents, chosen by
-    a hash of doc_id among those not held out. The bound keeps the fit on the
-    driver; the texts are encoded by the executors. Labels that are null or
-    contradict each other are left out."""
+    a hash of doc_id among those not held out, with at most ``text_bytes`` of
+    text together. Ids with more than a 32nd of that are passed over, so none
+    uses it up. The bounds keep the fit on the driver; the texts are encoded by
+    the executors. Labels that are null or contradict each other are left out,
+    and repeated rows count each. An empty table gives a model that scores every
+    text 0.5."""
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
              .where("quality = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -153,7 +168,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Pas
                 [doc_ids, pa.array([encode((text.as_py() or "").encode()).astype(np.float16).tobytes() for text in texts],
                                    pa.binary()), marks], ["doc_id", "passages", "quality"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    sizes = (docs.select("doc_id", size.alias("size")).join(F.broadcast(known), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.sum("size").alias("size")).where(F.col("size") <= text_bytes / 32))
+    # At most ``sample`` rows pass through this window.
+    chosen = (sizes.withColumn("total", F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")))
+              .where(F.col("total") <= text_bytes).select("doc_id", "quality"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInArrow(encoded, "doc_id long, passages binary, quality int").toPandas())
     rows = rows.sort_values(["doc_id", "passages"])
     bags = [np.frombuffer(passages, np.float16).reshape(-1, FEATURES).astype(np.float32) for passages in rows["passages"]]
@@ -169,12 +190,12 @@ def with_quality(docs: DataFrame, model: PassageModel, name: str = "score") -> D
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.empty(len(batch))
-            for begin in range(0, len(batch), 256):
-                texts = batch.column(place).slice(begin, 256)
-                found[begin:begin + 256] = model.scores([encode((text.as_py() or "").encode()) for text in texts])
+            for begin in range(0, len(batch), 128):
+                texts = batch.column(place).slice(begin, 128)
+                found[begin:begin + 128] = model.scores([encode((text.as_py() or "").encode()) for text in texts])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+    return map_batches(docs, scored, StructField(name, DoubleType()))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -237,11 +237,42 @@ def test_leaks_are_whole_items(stored, docs, no_docs):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
-def test_quality_of_held_out_documents(stored, no_docs):
+def test_scores_match_plain_bm25(stored):
+    random.seed(9)
+    say = lambda n: [f"w{min(random.randrange(1, 60), random.randrange(1, 60))}" for _ in range(n)]
+    items = [(n, " ".join(say(random.randint(3, 9))) + "\n" + " ".join(say(2))) for n in range(60)]
+    items += [(None, items[3][1]), (3, items[3][1])]
+    texts = [" ".join(say(10) + (items[n][1].split() if n % 2 else []) + say(10)) for n in range(60)]
+    split = [tokens(text) for _, text in items]
+    mean, having = np.mean([len(words) for words in split]), Counter(word for words in split for word in set(words))
+
+    def weights(words):
+        return {word: np.log(1 + (len(split) - having[word] + 0.5) / (having[word] + 0.5)) * words.count(word) * 2.2
+                / (words.count(word) + 1.2 * (0.25 + 0.75 * len(words) / mean)) for word in set(words)}
+
+    def runs(words):
+        return list(zip(words, words[1:], words[2:]))
+
+    expected = []
+    for n, text in enumerate(texts):
+        for (item_id, item), words in zip(items, split):
+            weigh, here, border = weights(words), set(runs(tokens(text))), len(words) - 4
+            score = sum(weight for word, weight in weigh.items() if word in tokens(text)) / sum(weigh.values())
+            parts = [set(runs(words)[:border]), set(runs(words)[border:])]
+            if score >= 0.6 and all(len(part & here) >= 0.8 * len(part) for part in parts):
+                expected.append((n, -1 if item_id is None else item_id, round(score, 6)))
+    table, benchmark = stored(list(enumerate(texts)), "doc_id long, text string"), stored(items, "item_id long, text string", "items")
+    for index_bytes in (2 ** 20, 300):
+        found = decontamination.find_leaks(table, benchmark, index_bytes).collect()
+        assert sorted((row.doc_id, -1 if row.item_id is None else row.item_id, round(row.score, 6)) for row in found) == sorted(expected)
+    assert len(expected) >= 30
+
+
+def test_quality_of_held_out_documents(stored, docs, no_docs):
     random.seed(5)
     say = lambda n: " ".join("".join(random.choices("abcdefghij", k=random.randint(2, 8))) for _ in range(n))
     texts = [say(random.randint(20, 400)) if n % 3 else " ".join(["BUY!!"] * random.randint(20, 400)) for n in range(300)]
-    table = stored([*enumerate(texts), (None, None), (900, "")], "doc_id long, text string")
+    table = stored([*enumerate(texts), (None, None), (900, "")], "doc_id long, text string", "texts")
     labels = stored([*((n, int(n % 3 > 0)) for n in range(300)), (None, 1), (900, None), (5, 0)], "doc_id long, quality int", "labels")
     scored = quality.with_quality(table, quality.fit_quality(table, labels)).withColumn("held_out", quality.held_out(F.col("doc_id")))
     rows = scored.where("held_out and doc_id < 300").collect()
@@ -250,9 +281,28 @@ def test_quality_of_held_out_documents(stored, no_docs):
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
     assert {row.held_out for row in scored.where("doc_id = 3").collect()} == {zlib.crc32(b"3") % 5 == 0}
     model = quality.fit_quality(no_docs, labels)
+    assert quality.with_quality(docs, model).columns == [*docs.columns, "score"]
+    assert quality.with_quality(docs, model).count() == docs.count()
     assert {row.score for row in quality.with_quality(table, model).collect()} == {0.5}
 
 
+def test_quality_goes_by_words(stored):
+    random.seed(4)
+    study = "cells protein sample measure theory result method energy клетки белок опыт метод теория энергия".split()
+    advert = "offer cheaper bargain deliver coupon luxury saving winner скидка товар акция купон выгода подарок".split()
+    rows = []
+    for n in range(500):
+        subject, script = (study, advert)[n % 2], n // 2 % 2
+        said = random.choices(subject[8:] if script else subject[:8], k=random.randint(30, 200))
+        rows.append((n, " ".join(said) + "."))
+    table = stored(rows, "doc_id long, text string")
+    labels = stored([(n, 1 - n % 2) for n in range(500)], "doc_id long, quality int", "labels")
+    apart = quality.with_quality(table, quality.fit_quality(table, labels)).where(quality.held_out(F.col("doc_id"))).collect()
+    assert len(apart) > 60 and sum((row.score >= 0.5) == (row.doc_id % 2 == 0) for row in apart) > 0.95 * len(apart)
+    bounded = quality.fit_quality(table, labels, text_bytes=0)
+    assert {row.score for row in quality.with_quality(table, bounded).collect()} == {0.5}
+
+
 def test_placed_rows_follow_the_size_of_a_group(stored, monkeypatch):
     placed = []
     confirm = near_duplicates.confirmed_links
