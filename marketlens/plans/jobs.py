@@ -15,9 +15,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (approx, baskets, customers, geo, model, nearest, orders, payments,
+from marketlens.operators import (approx, baskets, customers, forecast, geo, model, nearest, orders, payments,
                                   places, prices, products, reports, reviews, sellers, sentiment, spells,
                                   stats, track_record, waiting, what_if)
+from marketlens.plans.refresh import refresh_feature_tables, table_figures
 from marketlens.session import lake_dir, shared_dir
 from marketlens.sources.catalog import load_catalog, read_table
 from marketlens.sources.csv_export import export_csv_catalog
@@ -31,6 +32,10 @@ NUMERIC_TRAINING_COLUMNS = [
     "revenue", "freight_value"]
 
 
+# The forecast learns from deliveries before this moment and tells purchases from then on.
+FORECAST_FROM = "2023-04-01 00:00:00"
+
+
 def output_dir(spark: SparkSession, source_dir: str) -> str:
     """The lake folder for results built from ``source_dir``: its base name
     plus a short digest of the full path, so results of different sources
@@ -390,6 +395,19 @@ def review_text_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     return sentiment.sentiment_by_subject(sentiment.with_sentiment(labelled), catalog["order_items"])
 
 
+def late_delivery_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each order purchased since ``FORECAST_FROM`` is to arrive late,
+    as told at its purchase. How good the forecast was is written beside that
+    of a constant share, as ``late_delivery_forecast_quality``."""
+    features = materialize(forecast.purchase_features(load_catalog(spark, source_dir)), spark,
+                           "purchase_features", source_dir)
+    told = forecast.late_delivery_forecast(features, FORECAST_FROM)
+    told = write_table(told, spark, "late_delivery_forecast", source_dir)
+    write_table(forecast.forecast_quality(told, features, FORECAST_FROM), spark,
+                "late_delivery_forecast_quality", source_dir)
+    return told
+
+
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid total against price plus freight per order."""
     return payments.order_payment_reconciliation(load_catalog(spark, source_dir))
@@ -463,6 +481,13 @@ def seller_lateness_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Sources
 
+def feature_tables_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six feature tables from one state of the raw tables, publish
+    them together, and count the rows and nulls of what readers now find."""
+    root = f"{output_dir(spark, source_dir)}/feature_tables"
+    return table_figures(refresh_feature_tables(spark, load_catalog(spark, source_dir), root))
+
+
 def catalog_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the nine tables as CSV folders under ``<output>/csv_export``,
     replacing an earlier export; one row per table with the rows written."""

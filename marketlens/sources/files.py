@@ -22,3 +22,10 @@ def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     path, fs = _opened(spark, folder)
     return sorted((status.getPath().getName(), status.isDirectory())
                   for status in fs.listStatus(path))
+
+
+def create_empty_file(spark: SparkSession, file: str) -> None:
+    """Create ``file``, which must not exist yet; other readers see it at once
+    or not at all."""
+    path, fs = _opened(spark, file)
+    fs.create(path, False).close()
