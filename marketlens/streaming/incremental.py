@@ -3,23 +3,18 @@ reviews arrive in batches.
 
 Each batch is applied once, identified by its id:
 
-1. the batch's rows are added to the received tables (``received/<table>``,
-   one folder per batch, numbered in the order of commits, whatever the
-   caller's ids are; a batch stopped before its commit leaves its number to
-   the next one, which replaces the folder),
-   partitioned by a hash bucket of order_id;
-2. the order ids the batch touches, with their buckets, are collected from
-   its three tables;
-3. the training features of just those orders are recomputed from all rows
-   received so far: the received tables are semi-joined to the touched ids
-   on (bucket, order_id), so dynamic partition pruning skips every bucket
-   the batch does not touch and a small batch reads a small part of the
-   history;
-4. the recomputed rows are upserted into the feature log by order_id, and
-   touched orders that no longer qualify are written as deletions;
-5. a commit marker records the batch. A batch already committed is skipped,
-   so replaying it changes nothing; a batch stopped before its marker is
-   simply run again.
+1. its rows are condensed to what the features need: the latest row of each
+   order, sums per order and seller of the lines, and each order's first
+   review. These merge with those of other batches by order_id, so a batch
+   costs what it holds, however long the history is;
+2. they are written to ``received/<table>``, one folder per batch, numbered in
+   the order of commits, whatever the caller's ids are;
+3. a commit marker records the batch. A batch already committed is skipped,
+   so replaying it changes nothing; one stopped before its marker leaves its
+   number to the next, which replaces its folders.
+
+Readers merge the rows of committed batches and see nothing of others.
+``compact`` writes the merged rows down for later reads to start from.
 
 An order row received again replaces the earlier one; lines and reviews
 accumulate as stored, so copies count again exactly as in the batch table.
@@ -29,32 +24,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketlens.operators.orders import TRAINING_COLUMNS, order_training
+from marketlens.functions.expressions import money
+from marketlens.operators.orders import order_training
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.schemas import TABLE_SCHEMAS
-from marketlens.streaming.batch_log import (DELETED, batch_ids, read_latest, read_log,
-                                            write_batch)
+from marketlens.streaming.batch_log import BATCH, batch_ids, compact_by, read_rows, write_batch
 
 TABLES = ("shop_orders", "order_items", "order_reviews")
 
-# Buckets of order_id in the received tables: a batch touching k orders reads
-# at most k of them.
-BUCKETS = 64
 
-
-def order_bucket(buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias("bucket")
+def condensed(name: str, rows: DataFrame) -> DataFrame:
+    """Fewer rows of table ``name`` that give the same features: one per order,
+    or per order and seller for lines. ``rows`` carry their batch."""
+    rows = rows.where(F.col("order_id").isNotNull())
+    if name == "order_items":
+        return rows.groupBy("order_id", "seller_id").agg(
+            F.sum("order_item_id").alias("order_item_id"), F.sum(money("price")).alias("price"),
+            F.sum(money("freight_value")).alias("freight_value"))
+    fields = [field for field in TABLE_SCHEMAS[name].names if field != "order_id"]
+    kept = (F.max(F.struct(BATCH, *fields)) if name == "shop_orders"
+            else F.min_by(F.struct(*fields), "row_ordinal"))
+    return rows.groupBy("order_id").agg(kept.alias("kept")).select("order_id", *(f"kept.{field}" for field in fields))
 
 
 class OrderFeatureTable:
     """The order training table under ``root``, updated batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
@@ -62,54 +61,29 @@ class OrderFeatureTable:
     def committed(self) -> list[int]:
         return batch_ids(self.spark, self._path("commits"))
 
-    def _received_log(self, name: str) -> DataFrame:
-        """Every received row of a table, with its batch and bucket; the
-        declared schema also covers a table that has received nothing yet."""
-        schema = T.StructType(TABLE_SCHEMAS[name].fields + [
-            T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-        return read_log(self.spark, self._path(f"received/{name}"), schema)
-
-    def _received(self, name: str, touched: DataFrame) -> DataFrame:
-        rows = self._received_log(name)
-        rows = rows.join(touched, ["bucket", "order_id"], "left_semi")
-        if name == "shop_orders":
-            latest = F.max_by(F.struct(*[c for c in TABLE_SCHEMAS[name].names
-                                          if c != "order_id"]), "batch")
-            return rows.groupBy("order_id").agg(latest.alias("_o")).select("order_id", "_o.*")
-        return rows.select(*TABLE_SCHEMAS[name].names)
-
     def apply(self, batch_id: int, shop_orders: DataFrame, order_items: DataFrame,
               order_reviews: DataFrame) -> bool:
         """Apply one batch; False when it was applied before."""
         done = self.committed()
         if batch_id in done:
             return False
-        number = len(done)
-        batch = {"shop_orders": shop_orders, "order_items": order_items,
-                 "order_reviews": order_reviews}
-        for name in TABLES:
-            # Rebalancing on the bucket writes about one file per bucket;
-            # adaptive execution splits a bucket that holds a hot order.
-            frame = (batch[name].select(*TABLE_SCHEMAS[name].names, order_bucket(self.buckets))
-                     .hint("rebalance", "bucket"))
-            write_batch(frame, self._path(f"received/{name}"), number, partition_by="bucket")
-        touched = None
-        for name in TABLES:
-            ids = (self._received_log(name).where(F.col("batch") == number).select("bucket", "order_id")
-                   .where(F.col("order_id").isNotNull()))
-            touched = ids if touched is None else touched.unionByName(ids)
-        touched = touched.distinct()
-        catalog = Catalog({name: self._received(name, touched) for name in TABLES})
-        features = order_training(catalog)
-        changes = (touched.select("order_id").join(features, "order_id", "left")
-                   .select(*TRAINING_COLUMNS,
-                           F.col("wait_time").isNull().alias(DELETED)))
-        write_batch(changes, self._path("features"), number)
+        for name, rows in zip(TABLES, (shop_orders, order_items, order_reviews)):
+            write_batch(condensed(name, rows.withColumn(BATCH, F.lit(len(done)))), self._path(f"received/{name}"), len(done))
         write_batch(self.spark.createDataFrame([(batch_id,)], "batch_id long"),
                     self._path("commits"), batch_id)
         return True
 
     def current(self) -> DataFrame:
         """The training table over every batch applied so far."""
-        return read_latest(self.spark, self._path("features"), ["order_id"]).select(
-            *TRAINING_COLUMNS)
+        done = len(self.committed())
+        if not done:
+            return order_training(Catalog({name: self.spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in TABLES}))
+        return order_training(Catalog({
+            name: condensed(name, read_rows(self.spark, self._path(f"received/{name}"), done - 1)) for name in TABLES}))
+
+    def compact(self) -> None:
+        """Merge the rows of all batches applied so far, for later reads to
+        start from."""
+        done = len(self.committed())
+        for name in TABLES if done else ():
+            compact_by(self.spark, self._path(f"received/{name}"), lambda rows: condensed(name, rows), done - 1)

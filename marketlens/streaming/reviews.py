@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import review_text, star_flag
 from marketlens.sources.schemas import ORDER_REVIEWS
-from marketlens.streaming.batch_log import read_latest, read_log, write_batch
+from marketlens.streaming.batch_log import compact_by, read_latest, read_rows, write_batch
 from marketlens.streaming.runner import start
 
 
@@ -86,11 +86,19 @@ def run_daily_review_stream(spark: SparkSession, landing: str, checkpoint: str,
     return start(writer, checkpoint, available_now, processing_time)
 
 
+def _added_up(partials: DataFrame) -> DataFrame:
+    """One row of counts per creation day."""
+    return partials.groupBy("review_day").agg(
+        *(F.sum(name).alias(name) for name in ("reviews", "score_sum", "score_n", "one_star", "five_star")))
+
+
+def compact_daily_reviews(spark: SparkSession, output: str) -> None:
+    """Add up the counts written so far, for later reads to start from."""
+    compact_by(spark, output, _added_up)
+
+
 def daily_reviews_table(spark: SparkSession, output: str) -> DataFrame:
     """Reviews, mean score and star counts per creation day so far."""
-    return (read_log(spark, output).groupBy("review_day")
-            .agg(F.sum("reviews").cast("bigint").alias("reviews"),
-                 F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_n"))
-                 .alias("mean_score"),
-                 F.sum("one_star").cast("bigint").alias("one_star"),
-                 F.sum("five_star").cast("bigint").alias("five_star")))
+    return _added_up(read_rows(spark, output)).select(
+        "review_day", "reviews", F.try_divide(F.col("score_sum").cast("double"), "score_n").alias("mean_score"),
+        "one_star", "five_star")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import orders, sellers
 from marketlens.sources.schemas import TABLE_SCHEMAS
 from marketlens.streaming.incremental import OrderFeatureTable
-from marketlens.streaming.reviews import (daily_reviews_table, first_reviews_table,
+from marketlens.streaming.reviews import (compact_daily_reviews, daily_reviews_table, first_reviews_table,
                                           run_daily_review_stream, run_first_review_stream)
 from marketlens.streaming.sales import run_seller_sales_stream, seller_sales_table
 from marketlens.testing.compare import compare_frames
@@ -50,9 +50,12 @@ def test_daily_review_stream_counts_copies_once_and_late_rows(spark):
     run_daily_review_stream(spark, landing, checkpoint, output)
     _land(spark, [_review("a", "o1", 1, None, 1, 1), _review("c", "o3", None, None, 1, 3)],
           "order_reviews", landing)
+    compact_daily_reviews(spark, output)
     run_daily_review_stream(spark, landing, checkpoint, output)
-    got = {r.review_day: tuple(r)[1:] for r in daily_reviews_table(spark, output).collect()}
-    assert got == {dt.date(2018, 1, 1): (2, 1.0, 1, 0), dt.date(2018, 1, 2): (1, 5.0, 0, 1)}
+    for _ in range(2):
+        got = {r.review_day: tuple(r)[1:] for r in daily_reviews_table(spark, output).collect()}
+        assert got == {dt.date(2018, 1, 1): (2, 1.0, 1, 0), dt.date(2018, 1, 2): (1, 5.0, 0, 1)}
+        compact_daily_reviews(spark, output)
 
 
 def test_seller_sales_stream_equals_batch(spark):
@@ -109,22 +112,44 @@ def test_incremental_removes_orders_that_stop_qualifying(spark):
 
 def test_incremental_batch_stopped_before_commit_is_redone(spark):
     from marketlens.streaming.batch_log import write_batch
-    from marketlens.streaming.incremental import order_bucket
+    from marketlens.streaming.incremental import condensed
 
     catalog = edge_catalog(spark)
     want = orders.order_training(catalog).toPandas()
     table = OrderFeatureTable(spark, tempfile.mkdtemp(prefix="incremental-"))
     # A run that stopped after writing some received rows of batch 0 (a
     # partial line table) and before its commit.
-    partial = catalog["order_items"].limit(2).select(
-        *TABLE_SCHEMAS["order_items"].names, order_bucket(table.buckets))
-    write_batch(partial, f"{table.root}/received/order_items", 0, partition_by="bucket")
-    assert table.committed() == []
+    partial = condensed("order_items", catalog["order_items"].limit(2))
+    write_batch(partial, f"{table.root}/received/order_items", 0)
+    assert table.committed() == [] and table.current().count() == 0
     assert table.apply(0, catalog["shop_orders"], catalog["order_items"],
                        catalog["order_reviews"])
     assert compare_frames(table.current().toPandas(), want) == []
 
 
+def test_incremental_readers_see_committed_batches_only(spark):
+    from marketlens.streaming.batch_log import write_batch
+    from marketlens.streaming.incremental import condensed
+
+    catalog = edge_catalog(spark)
+    table = OrderFeatureTable(spark, tempfile.mkdtemp(prefix="incremental-"))
+    items = catalog["order_items"]
+    table.apply(7, catalog["shop_orders"], items.where("order_item_id = 1"), catalog["order_reviews"])
+    before = table.current().toPandas()
+    # A batch that stopped before its commit, with every line once more.
+    write_batch(condensed("order_items", items), f"{table.root}/received/order_items", 1)
+    assert compare_frames(table.current().toPandas(), before) == []
+    table.compact()
+    assert compare_frames(table.current().toPandas(), before) == []
+    table.apply(8, catalog["shop_orders"].limit(0), items.where("order_item_id > 1"), catalog["order_reviews"].limit(0))
+    want = orders.order_training(catalog).toPandas()
+    for _ in range(2):
+        assert compare_frames(table.current().toPandas(), want) == []
+        table.compact()
+    folder = f"{table.root}/received/order_items"
+    assert len([name for name in os.listdir(folder) if name.startswith("latest-")]) == 2
+
+
 def test_stream_keeps_running_on_a_processing_time_trigger(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, checkpoint, output = f"{root}/in", f"{root}/ckpt", f"{root}/out"
