@@ -63,7 +63,9 @@ def write_typed_events(events: DataFrame, types: DataFrame, path: str) -> None:
     ``props``, and ``<path>/set_aside``: event_id, property and value of those
     that don't fit their column, and unreadable props with a null property.
 
-    ``types`` comes to the driver, as every property becomes a column.
+    ``types`` comes to the driver, as every property becomes a column, and so it
+    also fits into each task: values are compared where they are, as a property
+    that all events have would bring them all to one task.
     """
     found = {row.property: row.column_type for row in types.orderBy("property").collect()}
     kept = [name for name in events.columns if name not in {"props", "properties"}]
@@ -81,6 +83,6 @@ def write_typed_events(events: DataFrame, types: DataFrame, path: str) -> None:
     types = types.select("property", "column_type")
     values = events.select("event_id", F.explode("properties").alias("property", "value")).withColumn("kind", _kind(F.col("value")))
     fitting = (F.col("kind") == F.col("column_type")) | (F.col("kind") == "bigint") & (F.col("column_type") == "double")
-    conflicts = values.where("kind is not null").join(types, "property").where(~fitting).select("event_id", "property", F.to_json("value").alias("value"))
+    conflicts = values.where("kind is not null").join(F.broadcast(types), "property").where(~fitting).select("event_id", "property", F.to_json("value").alias("value"))
     unreadable = events.where("properties is null and props is not null").select("event_id", F.lit(None).cast("string").alias("property"), F.col("props").alias("value"))
     conflicts.union(unreadable).write.parquet(f"{path}/set_aside")

@@ -40,3 +40,16 @@ def test_property_types_and_what_does_not_fit(spark):
     aside = spark.read.parquet(f"{path}/set_aside").orderBy("event_id", F.col("property").asc_nulls_first()).collect()
     assert [tuple(row) for row in aside] == [(1, "k", "7"), (3, "n", '"1"'), (4, "t", '"yes"'), (5, None, "[1]"), (6, None, "5"), (7, None, ""),
                                              (9, None, '{"cut": 1'), (10, None, '{"a": 1} and more')]
+
+
+def test_values_set_aside_stay_in_their_tasks(spark):
+    events = with_properties(spark.range(400, numPartitions=4).selectExpr("id event_id", """if(id % 5 = 0, '{"k": "x"}', '{"k": 1}') props"""))
+    path = fresh_dir(spark, "properties")
+    threshold = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        write_typed_events(events, property_types(events).checkpoint(), path)
+    finally:
+        spark.conf.unset(threshold)
+    aside = spark.read.parquet(f"{path}/set_aside").groupBy(F.input_file_name()).count().collect()
+    assert [row["count"] for row in aside] == [20] * 4
