@@ -11,9 +11,10 @@ from marketlens.operators.orders import DELIVERED
 from marketlens.operators.products import english_categories
 
 # Sketch accuracy: a percentile is within 1/ACCURACY of the row count of its
-# exact position; distinct counts have this relative standard deviation.
+# exact position; distinct counts come from up to 2 ** DISTINCT_BITS registers,
+# which gives a relative standard deviation of 0.8%.
 PERCENTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+DISTINCT_BITS = 14
 
 
 def wait_time_percentiles_approx(catalog, quantiles=(0.1, 0.5, 0.9)) -> DataFrame:
@@ -37,15 +38,19 @@ def wait_time_percentiles_approx(catalog, quantiles=(0.1, 0.5, 0.9)) -> DataFram
 
 def distinct_buyers_per_seller_approx(catalog) -> DataFrame:
     """Approximate distinct persons (customer_unique_id) buying from each
-    seller, over lines of every status."""
+    seller, over lines of every status.
+
+    A sketch grows with its seller's buyers, so many small sellers take little
+    memory."""
     buyers = (catalog["shop_orders"].select("order_id", "customer_id")
               .join(catalog["customers"].select("customer_id", "customer_unique_id"),
                     "customer_id"))
     lines = (catalog["order_items"].where(F.col("seller_id").isNotNull())
              .select("order_id", "seller_id").join(buyers, "order_id"))
+    # Sketches skip empty strings, but an empty id is a person too.
+    buyer = F.concat(F.lit("="), "customer_unique_id")
     return lines.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("bigint")
-        .alias("buyers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(buyer, DISTINCT_BITS)).alias("buyers_estimate"))
 
 
 def category_median_price_approx(catalog) -> DataFrame:

@@ -166,6 +166,13 @@ def test_distinct_buyers_within_tolerance(spark, sf001):
         assert abs(got[seller] - n) <= (1 if n < 20 else 0.05 * n)
 
 
+def test_few_buyers_are_counted_exactly(spark):
+    rows = spark.range(10_000).selectExpr("string(id) order_id", "string(id) customer_id", "if(id < 20, '', string(id)) customer_unique_id",
+                                          "string(id % 20) seller_id")
+    got = approx.distinct_buyers_per_seller_approx({"shop_orders": rows, "customers": rows, "order_items": rows}).collect()
+    assert [row.buyers_estimate for row in got] == [500] * 20
+
+
 def test_multi_regression_matches_numpy(spark, sf001):
     terms = ["wait_time", "delay_vs_expected", "number_of_sellers", "distance_km"]
     table = orders.order_training(load_catalog(spark, sf001), with_distance=True).toPandas()
