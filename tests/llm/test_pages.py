@@ -1,7 +1,9 @@
 """Operators on web pages. All pages are made up."""
 
 import base64
+import collections
 import hashlib
+import random
 import time
 
 from marketlens.llm import main_text, url_filter, warc
@@ -72,6 +74,25 @@ def test_copies_of_a_page_keep_its_text(stored):
     assert sorted(row.text for row in among) == [text] * 6 + [text.replace("3", "9")]
 
 
+def test_text_beside_articles_tells_what_recurs(stored):
+    line = "all rights of this site are reserved by its many owners"
+    text = "this page tells of one thing and of nothing else at all"
+    rows = [(1, "http://a.b/1", f"<body><div>{line}</div><article>{text}</article>", "", ""), (2, "http://a.b/2", f"<body><div>{line}</div><div>{text}</div>", "", "")]
+    assert [row.text for row in main_text.extract_text(stored(rows, PAGES)).collect()] == [text] * 2
+
+
+def test_runs_that_recur_are_those_of_a_plain_count(spark):
+    random.seed(4)
+    texts = [" ".join(random.choices("ab", k=random.randrange(1, 14))) for _ in range(300)]
+    pages = [(f"h{n % 3}", False, [text], []) for n, text in enumerate(texts)]
+    holders = collections.defaultdict(set)
+    for host, _, (text,), _ in pages:
+        for run in main_text.word_runs([text])[0].view("int64").tolist():
+            holders[host, run].add(text)
+    found = main_text.repeated_runs(spark.createDataFrame(pages, "host string, known boolean, blocks array<string>, beside array<string>"))
+    assert sorted(map(tuple, found.collect())) == sorted(key for key, having in holders.items() if len(having) > 1)
+
+
 def test_longest_rule_decides(spark, stored):
     urls = {"http://www.Example.com/en/1?q": ("www.example.com/en/", "allow"), "https://a.example.com/en/": ("example.com/en/", "block"),
             "http://example.com/de/x#y": ("com/", "allow"), "http://x.net/fr/": ("net/fr/", "block"), "http://x.net/frx": (None, "allow"),
