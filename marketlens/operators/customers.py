@@ -24,9 +24,9 @@ def customer_training(catalog) -> DataFrame:
     """Purchases, spending, delivery waits and review scores of each person
     with an order.
 
-    Lines are summed per (order, seller) before they meet the orders. The
-    person's sellers are counted from those pairs in an aggregate of their own,
-    so the other figures need no distinct count.
+    Lines meet the orders as they are, since summing them up per order first
+    would move them twice. The person's sellers are counted in an aggregate of
+    their own, so the other figures need no distinct count.
     """
     orders = _orders_of_persons(catalog).select(
         "order_id", PERSON, "customer_state", "order_purchase_timestamp",
@@ -42,12 +42,10 @@ def customer_training(catalog) -> DataFrame:
         F.max("order_purchase_timestamp").alias("last_order"),
         F.avg("wait").alias("wait_time"),
         F.avg("review_score").alias("review_score"))
-    pairs = catalog["order_items"].groupBy("order_id", "seller_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(money("price")).alias("price"),
-        F.sum(money("freight_value")).alias("freight"))
-    spending = pairs.join(orders.select("order_id", PERSON), "order_id").groupBy(PERSON).agg(
-        F.sum("lines").alias("items_bought"), F.count_distinct("seller_id").alias("number_of_sellers"),
-        F.sum("price").cast("double").alias("revenue"), F.sum("freight").cast("double").alias("freight_value"))
+    lines = catalog["order_items"].select("order_id", "seller_id", "price", "freight_value")
+    spending = lines.join(orders.select("order_id", PERSON), "order_id").groupBy(PERSON).agg(
+        F.count(F.lit(1)).alias("items_bought"), F.count_distinct("seller_id").alias("number_of_sellers"),
+        F.sum(money("price")).cast("double").alias("revenue"), F.sum(money("freight_value")).cast("double").alias("freight_value"))
     return persons.join(spending, PERSON, "left").select(
         PERSON, "customer_state", "order_count", "first_order", "last_order",
         *(F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in ("items_bought", "number_of_sellers")),

@@ -10,15 +10,18 @@ from marketlens.operators.orders import first_reviews
 from marketlens.operators.products import english_categories
 
 
-def review_length(catalog) -> DataFrame:
-    """Distinct (review_id, length_review, review_score); the length counts
-    the code points of the message as stored, 0 when it is null."""
-    reviews = catalog["order_reviews"]
-    return reviews.select(
+def _lengths(catalog) -> DataFrame:
+    return catalog["order_reviews"].select(
         "review_id",
         F.length(F.coalesce("review_comment_message", F.lit(""))).cast("int")
         .alias("length_review"),
-        "review_score").distinct()
+        "review_score")
+
+
+def review_length(catalog) -> DataFrame:
+    """Distinct (review_id, length_review, review_score); the length counts
+    the code points of the message as stored, 0 when it is null."""
+    return _lengths(catalog).distinct()
 
 
 def review_categories(catalog) -> DataFrame:
@@ -27,7 +30,7 @@ def review_categories(catalog) -> DataFrame:
 
     Both sides are reduced to distinct pairs per order before the join, so the
     join emits distinct triples directly and the line-by-review fan-out is
-    never built.
+    never built. Reviews are dealt by order before that, so they move once.
     """
     categories = english_categories(catalog)
     order_categories = (catalog["order_items"].where(F.col("order_id").isNotNull())
@@ -35,7 +38,7 @@ def review_categories(catalog) -> DataFrame:
                         .join(categories, "product_id", "left")
                         .select("order_id", "category").distinct())
     order_reviews = (catalog["order_reviews"].where(F.col("order_id").isNotNull())
-                     .select("order_id", "review_id").distinct())
+                     .select("order_id", "review_id").repartition("order_id").distinct())
     return (order_categories.join(order_reviews, "order_id", "left")
             .select("review_id", "order_id",
                     F.col("category").alias("product_category_name")))
@@ -46,8 +49,9 @@ def review_training(catalog) -> DataFrame:
     id; a null review_id matches nothing. Unreviewed orders stay out of the
     join, where their null ids would all meet in one task."""
     categories = review_categories(catalog)
+    lengths = _lengths(catalog).where(F.col("review_id").isNotNull()).repartition("review_id").distinct()
     reviewed = (categories.where(F.col("review_id").isNotNull())
-                .join(review_length(catalog), "review_id", "left")
+                .join(lengths, "review_id", "left")
                 .select("review_id", "order_id", "product_category_name",
                         "length_review", "review_score"))
     unreviewed = categories.where(F.col("review_id").isNull()).select(

@@ -140,13 +140,19 @@ def seller_review_score(catalog) -> DataFrame:
 
 def _seller_order_blocks(catalog) -> DataFrame:
     """One row per (order, seller): stored lines, summed line numbers, price
-    and distinct lines (re-sent copies once)."""
+    and distinct lines (re-sent copies once).
+
+    Copies are combined first. What is left is dealt by order, as the join with
+    the orders needs it, and moves no more."""
     lines = _lines(catalog).where(F.col("order_id").isNotNull())
-    return lines.groupBy("order_id", "seller_id").agg(
+    distinct_lines = lines.groupBy("order_id", "seller_id", "order_item_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum("order_item_id").alias("item_sum"),
-        F.sum(money("price")).alias("amount"),
-        F.count_distinct("order_item_id").alias("n_distinct"))
+        F.sum(money("price")).alias("amount"))
+    return distinct_lines.repartition("order_id").groupBy("order_id", "seller_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.col("order_item_id") * F.col("n_lines")).alias("item_sum"),
+        F.sum("amount").alias("amount"),
+        F.count("order_item_id").alias("n_distinct"))
 
 
 def seller_training(catalog) -> DataFrame:
