@@ -45,7 +45,7 @@ def test_property_types_and_what_does_not_fit(spark):
 def test_values_set_aside_stay_in_their_tasks(spark):
     events = with_properties(spark.range(400, numPartitions=4).selectExpr("id event_id", """if(id % 5 = 0, '{"k": "x"}', '{"k": 1}') props"""))
     path = fresh_dir(spark, "properties")
-    threshold = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(threshold, "-1")
     try:
         write_typed_events(events, property_types(events).checkpoint(), path)

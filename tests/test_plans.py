@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from marketlens.operators import customers, reviews, sellers
 from marketlens.plans import jobs
+from marketlens.sources.catalog import load_catalog
 
 BATCH_JOBS = [
     "order_timedeltas", "order_first_review", "order_item_count", "order_distance",
@@ -39,3 +42,14 @@ def test_status_filter_and_columns_reach_the_scan(spark, sf0001):
 def test_line_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.order_item_count(spark, sf0001))
     assert "ReadSchema: struct<order_id:string,order_item_id:int>" in plan
+
+
+@pytest.mark.parametrize("build, most", [(sellers.seller_training, 7), (customers.customer_training, 11), (reviews.review_training, 16)])
+def test_rows_are_dealt_by_the_key_of_the_next_join(spark, sf0001, build, most):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = _plan(build(load_catalog(spark, sf0001)))
+    finally:
+        spark.conf.unset(threshold)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) <= most
