@@ -69,10 +69,10 @@ def syncmer_positions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, position long, hash long")
 
 
-FIELDS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+FIELDS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 ENDS = "part int, first_text string, last_text string"
-KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
 
 
 def record_batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
@@ -84,13 +84,10 @@ def record_batch(rows: list[tuple], fields: str) -> pa.RecordBatch:
 
 def compared(doc_id: int | None, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
     """The ``FIELDS`` of a document that ``following`` comes after."""
-    def hexed(values: np.ndarray) -> str:
-        return values.astype(">u4").tobytes().hex()
-
     half = len(text) // 2
     edited = (text[:len(text) - half] + following[:half]).encode()
     edited_mark = fingerprint(edited)
-    return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), hexed(mark), hexed(edited_mark),
+    return (doc_id, len(text), hashlib.sha256(edited).digest(), mark.astype(">u4").tobytes(), edited_mark.astype(">u4").tobytes(),
             likeness(mark, edited_mark), likeness(mark, next_mark))
 
 
@@ -136,6 +133,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     Documents are sorted across tasks, and each task compares its own. What is
     left is one document per task, which meets the next task's first in a join.
+    In between, hashes are stored as bytes, which take half the disk of the hex
+    text returned.
     """
     text = F.coalesce("text", F.lit(""))
     order = F.desc_nulls_last("doc_id"), F.desc("spot")
@@ -150,8 +149,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                                                 F.min("part").over(Window.partitionBy())).alias("next"))
     firsts = ends.select(F.col("part").alias("next"), F.col("first_text").alias("following"))
     met = ends.join(following, "part").join(firsts, "next").select("doc_id", "last_text", "following")
-    names = [field.split()[0] for field in FIELDS.split(", ")]
-    return found.where("part is null").select(*names).union(met.mapInArrow(compare_ends, FIELDS))
+    fields = [field.split() for field in FIELDS.split(", ")]
+    return (found.where("part is null").select(*(name for name, _ in fields)).union(met.mapInArrow(compare_ends, FIELDS))
+            .select(*(F.lower(F.hex(name)).alias(name) if kind == "binary" else name for name, kind in fields)))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

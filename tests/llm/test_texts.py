@@ -5,6 +5,8 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlens.llm import (decontamination, mixing, near_duplicates, quality, repeated_text, sharding,
                             syncmers, warc)
-from marketlens.llm.tables import numbered
+from marketlens.llm.tables import numbered, written
 
 DOCS = "doc_id long, text string, source string, Row string, `score.x` string"
 
@@ -153,6 +155,23 @@ def test_neighbours_meet_across_tasks(spark, stored):
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
+def test_fingerprints_are_stored_shorter_than_returned(stored, monkeypatch):
+    tables = []
+
+    def noted(df, name):
+        tables.append(written(df, name))
+        return tables[-1]
+
+    monkeypatch.setattr(syncmers, "written", noted)
+    random.seed(5)
+    texts = [" ".join(str(random.random()) for _ in range(60)) for _ in range(1000)]
+    found = syncmers.compare_with_edits(stored(list(enumerate(texts)), "doc_id long, text string")).collect()
+    returned = sum(len(row.edited_sha256 + row.fingerprint + row.edited_fingerprint) for row in found)
+    on_disk = sum(Path(unquote(urlparse(file).path)).stat().st_size for table in tables for file in table.inputFiles())
+    assert returned == 1000 * (64 + 2 * 8 * syncmers.KEPT)
+    assert on_disk < 0.65 * returned
+
+
 def test_anchors_depend_on_their_window_alone():
     text = made_up_texts()[-1].encode()
     at, found = syncmers.anchors(text)
